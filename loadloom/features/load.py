@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.features.settings import HOURS_PER_WEEK, target_name
 from loadloom.functions.missing import finite_or_null, is_finite
 from loadloom.functions.time import HOUR, SECOND, floor_divide, shifted, steps_between
-from loadloom.operators.gaps import interpolate
+from loadloom.operators.gaps import fill_gaps
 from loadloom.operators.grids import TimeGrid, densify
 from loadloom.operators.quantiles import group_quantiles
 from loadloom.operators.rows import spread
@@ -45,7 +45,7 @@ def hourly_feed(readings: DataFrame, grid: TimeGrid) -> DataFrame:
 def filled_series(hourly_load: DataFrame) -> DataFrame:
     """Every hour from each zone's first to its last, with interior gaps interpolated."""
     finite = spread(hourly_load, "zone_id").withColumn("load_mw", finite_or_null(F.col("load_mw")))
-    return interpolate(densify(finite, ZONE_SERIES, HOUR), ZONE_SERIES, "load_mw").drop("is_filled")
+    return fill_gaps(finite, ZONE_SERIES, "load_mw", HOUR).select(*ZONE_SERIES.columns, "load_mw")
 
 
 def with_load_lags(series: DataFrame) -> DataFrame:

@@ -34,13 +34,18 @@ def target_name(hours: int) -> str:
 
 @dataclass(frozen=True)
 class StudySettings:
-    """Everything that the feature steps need to know. It is saved with a fitted forecaster."""
+    """Everything that the feature steps need to know. It is saved with a fitted forecaster.
+
+    With ``open_ended``, the last hours of a zone are origins too, although their targets are not
+    known yet. That is the case for live forecasts.
+    """
 
     grid: TimeGrid = TimeGrid(utc(2021, 3, 23), utc(2025, 5, 31, 23))
     cities: tuple[str, ...] = MODEL_CITIES
     holiday_zone: str = "Europe/Paris"
     horizon: int = 24
     covariate_horizons: tuple[int, ...] = (1, 24)
+    open_ended: bool = False
 
     @property
     def target(self) -> str:

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.features import load
 from loadloom.features.settings import StudySettings
+from loadloom.functions.arrays import vector_of
 from loadloom.functions.calendar import date_parts
 from loadloom.functions.missing import finite_or_null
+from loadloom.functions.names import quoted
 from loadloom.functions.time import wall_clock
 from loadloom.operators.columns import Selector, glob, named
+from loadloom.operators.folds import Period
 from loadloom.operators.joins import MAX_BROADCAST_BYTES, join_future, side_by_side, widen
-from loadloom.operators.rows import Series
+from loadloom.operators.rows import Series, rebalance
+from loadloom.session import in_parallel
 from loadloom.sources.holidays import with_holiday_flag
+from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import CITY_SERIES, WEATHER_VARIABLES, ZONE_ORIGINS
+from loadloom.stages import load_fitted, save_fitted
 
+_TIME = ZONE_ORIGINS.time
 _BYTES_PER_FIELD = 8
 
 
@@ -38,31 +47,107 @@ def weather_features(
     return widen(on_grid, "city", settings.cities, "time_utc", "weather_", complete_only)
 
 
-def build_features(
-    hourly_load: DataFrame, weather: DataFrame, holidays: DataFrame, settings: StudySettings
-) -> DataFrame:
-    """Every origin of every zone with its features and, in the last column, its target.
+@dataclass(frozen=True)
+class FeatureTable:
+    """Every origin of every zone with its features and its target, kept in two parts.
 
-    Weather and calendar count as known in advance. An hour that a city lacks gives nulls rather
-    than costing all zones the origin. The covariates are one row per grid hour, so their size is
-    known beforehand; while it is small the wide rows never pass through a shuffle.
+    Weather and calendar, 134 of the 144 features, are the same for all zones. They are kept once
+    per hour in ``covariates``, which makes the part that grows, ``origins``, ten times smaller to
+    store and to scan. ``wide`` puts the two together.
     """
-    series = load.with_targets(load.filled_series(hourly_load), [settings.horizon])
-    series = load.with_load_features(load.mark_origins(series, settings.horizon))
-
-    sides = [weather_features(weather, settings), calendar_features(holidays, settings)]
-    covariates = side_by_side(sides, ["time_utc"], "right")
-    covariates = covariates.withColumnRenamed("time_utc", "prediction_time")
-    if settings.grid.size * len(covariates.columns) * _BYTES_PER_FIELD <= MAX_BROADCAST_BYTES:
-        covariates = F.broadcast(covariates)
-    hours = Series((), "prediction_time")
-    table = join_future(load.keep_origins(series), covariates, hours, settings.covariate_horizons)
-    return table.select(*ZONE_ORIGINS.columns, *feature_names(table, settings), settings.target)
-
 
-def feature_names(table: DataFrame, settings: StudySettings) -> list[str]:
-    """The columns of a feature table that a model may use."""
-    return (~named(*ZONE_ORIGINS.columns, settings.target)).names(table)
+    origins: DataFrame
+    covariates: DataFrame
+    settings: StudySettings
+
+    @classmethod
+    def build(
+        cls, hourly: DataFrame, weather: DataFrame, holidays: DataFrame, settings: StudySettings
+    ) -> FeatureTable:
+        """Derive the table from hourly load. Weather and calendar count as known in advance.
+
+        An hour that a city lacks gives nulls, rather than costing every zone that origin.
+        """
+        series = load.with_targets(load.filled_series(hourly), [settings.horizon])
+        series = load.mark_origins(series, 0 if settings.open_ended else settings.horizon)
+        origins = load.keep_origins(load.with_load_features(series))
+        origins = origins.select(*ZONE_ORIGINS.columns, *load.LOAD_FEATURES, settings.target)
+
+        sides = [weather_features(weather, settings), calendar_features(holidays, settings)]
+        known = side_by_side(sides, ["time_utc"], "right").withColumnRenamed("time_utc", _TIME)
+        hours = settings.origins.to_frame(hourly.sparkSession, _TIME)
+        covariates = join_future(hours, known, Series((), _TIME), settings.covariate_horizons)
+        return cls(origins, covariates, settings)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> FeatureTable:
+        """The table that ``write`` stored."""
+        settings = load_fitted(spark, f"{folder}/settings")
+        parts = [StoredTable(spark, f"{folder}/{name}") for name in ("origins", "covariates")]
+        return cls(*[part.read() for part in parts], settings)
+
+    def write(self, folder: str) -> FeatureTable:
+        """Store the table and read it back.
+
+        Origins are stored in time order, so a fold skips the row groups of other periods and the
+        rows of one batch share most of their hours.
+        """
+        spark = self.origins.sparkSession
+        by_time = rebalance(self.origins, _TIME).sortWithinPartitions(_TIME)
+        parts = {"origins": by_time, "covariates": self.covariates}
+        in_parallel(spark, lambda name: StoredTable(spark, f"{folder}/{name}").write(parts[name]), parts)
+        save_fitted(spark, f"{folder}/settings", self.settings)
+        return self.read(spark, folder)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The columns that a model may use."""
+        return (*load.LOAD_FEATURES, *self._covariate_names)
+
+    @property
+    def _covariate_names(self) -> list[str]:
+        return [name for name in self.covariates.columns if name != _TIME]
+
+    def during(self, period: Period) -> FeatureTable:
+        """The origins of one period."""
+        inside = period.condition(_TIME)
+        return FeatureTable(self.origins.where(inside), self.covariates.where(inside), self.settings)
+
+    def wide(self) -> DataFrame:
+        """One row per zone and origin with all features and, last, the target.
+
+        The grid bounds the size of the covariates. While that bound is small they are broadcast,
+        and the wide rows never pass through a shuffle.
+        """
+        covariates = self.covariates
+        n_cells = self.settings.grid.size * len(covariates.columns)
+        if n_cells * _BYTES_PER_FIELD <= MAX_BROADCAST_BYTES:
+            covariates = F.broadcast(covariates)
+        layout = [*ZONE_ORIGINS.columns, *self.features, self.settings.target]
+        return self.origins.join(covariates, _TIME, "left").selectExpr(*map(quoted, layout))
+
+    def weighted_cells(self) -> DataFrame:
+        """All feature values as ``(pos, col)``, with the ``weight`` and mean ``label`` of their rows.
+
+        A covariate appears once per hour, weighted by the number of origins at that hour.
+        """
+        label = F.col(self.settings.target)
+        own = self.origins.select(
+            F.posexplode(vector_of(load.LOAD_FEATURES)), F.lit(1).alias("weight"), label.alias("label")
+        )
+        hours = self.origins.groupBy(_TIME).agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
+        shared = self.covariates.select(_TIME, vector_of(self._covariate_names).alias("vector"))
+        shared = shared.join(hours, _TIME).select(F.posexplode("vector"), "weight", "label")
+        return own.unionByName(shared.withColumn("pos", F.col("pos") + len(load.LOAD_FEATURES)))
+
+    def kept_features(self) -> dict[str, tuple[str, ...]]:
+        """For each of the ``feature_groups``, the features that remain when it is dropped."""
+        fields = [*self.origins.schema, *self.covariates.schema]
+        features = named(*self.features)
+        return {
+            name: tuple(field.name for field in fields if (features - group).accepts(field))
+            for name, group in feature_groups(self.settings).items()
+        }
 
 
 def feature_groups(settings: StudySettings) -> dict[str, Selector]:
@@ -81,12 +166,3 @@ def feature_groups(settings: StudySettings) -> dict[str, Selector]:
         "future_24h": glob("*_future_24h"),
         "other_cities_weather": glob("weather_*") - glob(f"weather_*_{settings.cities[0]}_*"),
     }
-
-
-def kept_features(table: DataFrame, settings: StudySettings) -> dict[str, tuple[str, ...]]:
-    """For each feature group, the features of ``table`` that remain when it is dropped."""
-    features = named(*feature_names(table, settings))
-    return {
-        name: tuple((features - group).names(table))
-        for name, group in feature_groups(settings).items()
-    }

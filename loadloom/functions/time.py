@@ -29,6 +29,11 @@ def micros(value: timedelta | datetime) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def sql_instant(instant: datetime) -> str:
+    """An instant as an SQL constant that means the same in every session."""
+    return f"timestamp_micros({micros(instant)})"
+
+
 def floor_divide(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that goes down for negative numbers too, with no detour through doubles."""
     divisor = F.lit(divisor)

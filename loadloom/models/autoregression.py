@@ -17,11 +17,10 @@ from loadloom.features.settings import target_name
 from loadloom.functions.arrays import vector_of
 from loadloom.functions.time import HOUR, shifted
 from loadloom.models.ridge import dot, fit_ridge_per_group, linear_forecast
-from loadloom.models.search import table_of
 from loadloom.operators.columns import stack
 from loadloom.operators.folds import Fold, assign_folds
 from loadloom.operators.joins import side_by_side
-from loadloom.operators.rows import tail
+from loadloom.operators.rows import table_of, tail
 from loadloom.operators.windows import Rolling, with_lags, with_rolling
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import ZONE_ORIGINS, ZONE_SERIES
@@ -75,11 +74,12 @@ def forecast_per_zone(
 def forecast_directly(series: DataFrame, n_horizons: int, fold: Fold) -> DataFrame:
     """Fit one pooled model per horizon, all from the same sums, and forecast the test origins."""
     horizons = range(1, n_horizons + 1)
-    targets, origin = [target_name(hours) for hours in horizons], F.col("prediction_time")
+    targets = [target_name(hours) for hours in horizons]
     origins = _complete_origins(series, horizons)
-    models = fit_ridge_per_group(origins.where(fold.train.contains(origin)), [], INPUTS, targets, ALPHA)
+    train, test = (origins.where(part.condition("prediction_time")) for part in fold.roles.values())
+    models = fit_ridge_per_group(train, [], INPUTS, targets, ALPHA)
     each_target = F.posexplode(vector_of(targets)).alias("label_idx", "_target")
-    tested = origins.where(fold.test.contains(origin)).select(*ZONE_ORIGINS.columns, *INPUTS, each_target)
+    tested = test.select(*ZONE_ORIGINS.columns, *INPUTS, each_target)
     # One row per horizon is broadcast.
     forecasts = _with_forecast(tested.join(F.broadcast(models), "label_idx"), "_target")
     hours = (F.col("label_idx") + 1).alias("horizon_hours")

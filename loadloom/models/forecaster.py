@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.features.load import LOAD_FEATURES
 from loadloom.features.settings import StudySettings
-from loadloom.features.table import build_features, feature_names
-from loadloom.models.backtest import Candidate, Regressor, RegressorModel
-from loadloom.models.data import TrainingData
+from loadloom.features.table import FeatureTable
+from loadloom.functions.time import HOUR
+from loadloom.models.backtest import Candidate, RegressorModel, fit_regressor
+from loadloom.models.data import SharedFeatures, TrainingData
 from loadloom.models.inputs import require_inputs
 from loadloom.operators.folds import Period
 from loadloom.sources.load_exports import LINE_VERSION, hourly_load
@@ -26,17 +29,19 @@ FORECAST_INPUTS = {
 }
 
 
-def features_from(tables: Mapping[str, DataFrame], settings: StudySettings) -> DataFrame:
+def features_from(tables: Mapping[str, DataFrame], settings: StudySettings) -> FeatureTable:
     """The feature table of the raw tables that ``FORECAST_INPUTS`` names."""
     require_inputs(tables, FORECAST_INPUTS)
     load = hourly_load(tables["load_export_lines"], settings.grid)
-    return build_features(load, tables["city_weather"], tables["public_holidays"], settings)
+    return FeatureTable.build(load, tables["city_weather"], tables["public_holidays"], settings)
 
 
-def training_data(features: DataFrame, settings: StudySettings) -> TrainingData:
+def training_data(table: FeatureTable) -> TrainingData:
     """The rows of a feature table that can teach or test a model: those with a positive target."""
-    usable = features.where(F.col(settings.target) > 0)
-    return TrainingData(usable, ZONE_ORIGINS, tuple(feature_names(features, settings)), settings.target)
+    shared = SharedFeatures.if_small(table.covariates, ZONE_ORIGINS.time)
+    rows, features = (table.origins, LOAD_FEATURES) if shared else (table.wide(), table.features)
+    target = table.settings.target
+    return TrainingData(rows.where(F.col(target) > 0), ZONE_ORIGINS, features, target, shared)
 
 
 @dataclass(frozen=True)
@@ -48,13 +53,10 @@ class Forecaster:
     model: RegressorModel
 
     @classmethod
-    def fit(
-        cls, features: DataFrame, settings: StudySettings, candidate: Candidate, period: Period
-    ) -> Forecaster:
-        """Fit on the origins of a period, in a feature table that was built with ``settings``."""
-        data = training_data(features.where(period.contains(F.col(ZONE_ORIGINS.time))), settings)
-        model = Regressor(candidate, data.series, data.features, data.label).fit(data.rows)
-        return cls(settings, candidate, model)
+    def fit(cls, table: FeatureTable, candidate: Candidate, period: Period) -> Forecaster:
+        """Fit on the origins of a period, and keep the settings that the table was built with."""
+        model = fit_regressor(training_data(table), candidate, period)
+        return cls(table.settings, candidate, model)
 
     @property
     def inputs(self) -> dict[str, tuple[str, ...]]:
@@ -66,13 +68,19 @@ class Forecaster:
         """The settings of the feature steps and of the model."""
         return {"model": type(self.candidate).__name__, **asdict(self.candidate), **asdict(self.settings)}
 
+    def live_until(self, last_origin: datetime) -> Forecaster:
+        """The same model for origins up to a later hour, including those without a target yet."""
+        ahead = max(self.settings.horizon, *self.settings.covariate_horizons) * HOUR
+        grid = replace(self.settings.grid, end=last_origin + ahead)
+        return replace(self, settings=replace(self.settings, grid=grid, open_ended=True))
+
     def predict(self, tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
         """Build the features from the raw tables and forecast every origin of a period."""
         return self.predict_features(features_from(tables, self.settings), period)
 
-    def predict_features(self, features: DataFrame, period: Period) -> DataFrame:
+    def predict_features(self, table: FeatureTable, period: Period) -> DataFrame:
         """Forecast the origins of a period; ``load_mw`` is the target where that is known."""
-        scored = self.model.transform(features.where(period.contains(F.col(ZONE_ORIGINS.time))))
+        scored = self.model.transform(table.during(period).wide())
         return scored.select(
             *ZONE_ORIGINS.columns,
             F.col(self.settings.target).alias("load_mw"),

@@ -6,10 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.time import shifted, steps_between, utc
+from loadloom.functions.names import quoted
+from loadloom.functions.time import shifted, sql_instant, steps_between, utc
 from loadloom.operators.grids import TimeGrid
 
 ROLES = ("train", "test")
@@ -22,9 +23,10 @@ class Period:
     start: datetime = utc(1900, 1, 1)
     end: datetime = utc(9999, 1, 1)
 
-    def contains(self, instant: Column) -> Column:
-        """Whether the instant lies in the period."""
-        return (instant >= self.start) & (instant < self.end)
+    def condition(self, time: str) -> str:
+        """The SQL condition that the named column lies in the period."""
+        start, end = sql_instant(self.start), sql_instant(self.end)
+        return f"({quoted(time)} >= {start} AND {quoted(time)} < {end})"
 
 
 @dataclass(frozen=True)
@@ -105,15 +107,10 @@ def summarize_folds(spans: DataFrame, step: timedelta, folds: Sequence[Fold]) ->
 
 
 def _with_each_period(rows: DataFrame, folds: Sequence[Fold], roles: Sequence[str]) -> DataFrame:
-    periods = [
-        F.struct(
-            F.lit(fold.index).alias("fold_idx"),
-            F.lit(role).alias("fold_role"),
-            F.lit(period.start).alias("_start"),
-            F.lit(period.end).alias("_end"),
-        )
+    periods = ", ".join(
+        f"struct({fold.index}, '{role}', {sql_instant(period.start)}, {sql_instant(period.end)})"
         for fold in folds
         for role, period in fold.roles.items()
         if role in roles
-    ]
-    return rows.select("*", F.inline(F.array(*periods)))
+    )
+    return rows.selectExpr("*", f"inline(array({periods})) AS (fold_idx, fold_role, _start, _end)")

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadloom.functions.time import step_number
+from loadloom.operators.columns import aliased
+from loadloom.operators.grids import densify
 from loadloom.operators.rows import Series
 
 
-def with_known_neighbours(rows: DataFrame, window: WindowSpec, value: str) -> DataFrame:
-    """Add the row's ``_position`` and the nearest known points ``_before`` and ``_after`` it.
+def with_known_neighbours(
+    rows: DataFrame, window: WindowSpec, value: str, position: Column
+) -> DataFrame:
+    """Add the last known point so far as ``_before``, and the next one as ``_after``.
 
-    A point is a ``(position, value)`` struct, and ``_point`` is the row's own if it is known.
-    Offset functions that ignore nulls need one sort and linear time for both directions.
+    A point is a ``(position, value)`` struct. A lead that ignores nulls finds the next one in
+    linear time, where a frame that is open to the end would take quadratic time.
     """
-    point = F.struct(F.col("_position").alias("position"), F.col(value).alias("value"))
-    numbered = rows.withColumn("_position", F.row_number().over(window).cast("long"))
-    return numbered.withColumn("_point", F.when(F.col(value).isNotNull(), point)).withColumns(
+    point = F.struct(position.alias("position"), F.col(value).alias("value"))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_point", F.when(F.col(value).isNotNull(), point)).withColumns(
         {
-            "_before": F.expr("lag(_point) IGNORE NULLS").over(window),
+            "_before": F.last("_point", ignorenulls=True).over(so_far),
             "_after": F.expr("lead(_point) IGNORE NULLS").over(window),
         }
     )
@@ -34,14 +41,19 @@ def filled_columns(value: str, position: Column, before: Column, after: Column)
     }
 
 
-def interpolate(rows: DataFrame, series: Series, value: str) -> DataFrame:
-    """Fill nulls linearly by row position; those before the first or after the last value stay.
+def fill_gaps(rows: DataFrame, series: Series, value: str, step: timedelta) -> DataFrame:
+    """Add the absent steps of each series and fill the nulls between known values linearly.
 
-    A filled value has seen the next known one, which lies in its future; ``is_filled`` marks it.
+    ``is_present`` marks the original rows and ``raw_{value}`` keeps their value. A filled value has
+    seen the next known one, which lies in its future; ``is_filled`` marks it. Neighbours are found
+    before the rows are added, so one window does it all.
     """
-    filled = filled_columns(value, F.col("_position"), F.col("_before"), F.col("_after"))
-    placed = with_known_neighbours(rows, series.in_order, value)
-    return placed.withColumns(filled).select(*rows.columns, "is_filled")
+    position = step_number(F.col(series.time), step)
+    placed = with_known_neighbours(rows, series.in_order, value, position)
+    dense = densify(placed, series, step, "is_present", repeat=["_before", "_after"])
+    filled = filled_columns(value, position, F.col("_before"), F.col("_after"))
+    raw = F.col(value).alias(f"raw_{value}")
+    return dense.select(*series.columns, "is_present", raw, *aliased(filled))
 
 
 def null_runs(rows: DataFrame, series: Series, value: str, *measures: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -54,11 +55,16 @@ class TimeGrid:
 
 
 def densify(
-    rows: DataFrame, series: Series, step: timedelta, present_col: str | None = None
+    rows: DataFrame,
+    series: Series,
+    step: timedelta,
+    present_col: str | None = None,
+    repeat: Sequence[str] = (),
 ) -> DataFrame:
     """Add a row of nulls for every step that a series on a grid skips between its two ends.
 
-    Afterwards a shift by rows is a shift in time. ``present_col`` marks the original rows.
+    Afterwards a shift by rows is a shift in time. ``present_col`` marks the original rows, and
+    columns to ``repeat`` keep the value of the original row before.
     """
     time = F.col(series.time)
     to_next = F.coalesce(steps_between(time, F.lead(time).over(series.in_order), step), F.lit(1))
@@ -66,12 +72,13 @@ def densify(
         "_offset", F.explode(F.sequence(F.lit(0), F.col("_to_next") - 1, F.lit(1)))
     )
     is_original = F.col("_offset") == 0
-    values = [name for name in rows.columns if name not in series.columns]
+    values = [name for name in rows.columns if name not in (*series.columns, *repeat)]
     return repeated.select(
         *series.keys,
         shifted(time, step, F.col("_offset")).alias(series.time),
         *([is_original.alias(present_col)] if present_col else []),
         *[F.when(is_original, F.col(name)).alias(name) for name in values],
+        *repeat,
     )
 
 

@@ -38,17 +38,18 @@ def in_blocks(
     return result.where(F.col("_block") == floor_divide(position, block_rows)).drop("_block")
 
 
-def interpolate_long(
+def interpolate(
     rows: DataFrame, series: Series, value: str, slices: Slices | None = None
 ) -> DataFrame:
-    """The result of ``gaps.interpolate``, computed slice by slice.
+    """Fill nulls linearly by row position, and mark them; those at either end of a series stay.
 
     A run of nulls can be longer than any overlap, so each slice instead learns the nearest known
     points outside it from a summary of one row per slice.
     """
     sliced = (slices or Slices.of(rows, series.columns)).assign(rows)
     in_slice = Window.partitionBy(*series.keys, SLICE).orderBy(series.time)
-    placed = with_known_neighbours(sliced, in_slice, value)
+    numbered = sliced.withColumn("_position", F.row_number().over(in_slice).cast("long"))
+    placed = with_known_neighbours(numbered, in_slice, value, F.col("_position"))
     placed = join_slice_context(placed, _points_outside(placed, series), series.keys)
     before, after = F.coalesce("_before", "_far_before"), F.coalesce("_after", "_far_after")
     filled = filled_columns(value, F.col("_position"), before, after)

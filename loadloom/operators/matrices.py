@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Key = tuple[int | str, ...]
-Partials = Callable[[pa.RecordBatch], Iterable[tuple[Key, np.ndarray]]]
+Partial = tuple[Key, np.ndarray]
 
 _CELLS_PER_PIECE = 1 << 18
 _RECORDS_PER_BATCH = 64
@@ -49,7 +49,7 @@ def map_vectors(vector: Column, function: Callable[[np.ndarray], np.ndarray]) ->
 
 def reduce_arrays(
     rows: DataFrame,
-    partials: Partials,
+    partials: Callable[[pa.RecordBatch], Iterable[Partial]],
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> dict[Key, np.ndarray]:
     """Combine, key by key, the arrays that ``partials`` yields for each batch of rows.
@@ -177,8 +177,7 @@ def from_group_moments(
 def moments_of(rows: DataFrame, vector: Column) -> Moments | None:
     """The moments of a vector without nulls over all rows, or None if there are no rows."""
     found = from_group_moments(rows, [], vector, lambda moments: [moments.to_record()], _MOMENTS)
-    record = found.first()
-    return Moments.from_record(record.asDict()) if record else None
+    return next((Moments.from_record(record.asDict()) for record in found.collect()), None)
 
 
 def _group_members(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:

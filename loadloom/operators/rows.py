@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.storage import file_size
@@ -82,6 +83,13 @@ def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
 
 
+def table_of(spark: SparkSession, records: Sequence[dict]) -> DataFrame:
+    """A table of a few settings or names, with whole numbers as ``int``."""
+    table = spark.createDataFrame(pa.Table.from_pylist(records))
+    whole_numbers = [name for name, kind in table.dtypes if kind == "bigint"]
+    return table.withColumns({name: F.col(name).cast("int") for name in whole_numbers})
+
+
 def no_rows(like: DataFrame, **more_columns: str) -> DataFrame:
     """An empty table with the columns of ``like`` and further ones of the given types."""
     blanks = {name: F.lit(None).cast(data_type) for name, data_type in more_columns.items()}
@@ -94,10 +102,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by bytes, so a few well compressed megabytes would get a single core. Larger
     inputs are left alone.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _is_small(rows, cores) else rows
+
+
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal keys together for writing; adaptive execution splits a hot key."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _is_small(rows, cores) else rows.hint("rebalance", *keys)
+
+
+def _is_small(rows: DataFrame, cores: int) -> bool:
     files = rows.inputFiles()
     if not 0 < len(files) <= cores:
-        return rows
-    is_small = sum(file_size(spark, file) for file in files) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_small else rows
+        return False
+    return sum(file_size(rows.sparkSession, file) for file in files) < cores * _SMALL_BYTES_PER_CORE

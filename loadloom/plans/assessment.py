@@ -23,6 +23,13 @@ def backtest_diagnostics_report(
     return report.write_report(_all(spark, data_dir), MODEL, output or new_folder(spark, "report"))
 
 
+def backtest_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and forecast load of each model's last week in each fold, ready to chart."""
+    recent = report.last_week(_scorable(spark, data_dir), MODEL_AND_FOLD)
+    kept = ["forecast_id", *MODEL_AND_FOLD, "zone_id", LOAD.time]
+    return recent.unpivot(kept, [LOAD.observed, LOAD.predicted], "line_kind", "line_mw")
+
+
 def zone_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model in every zone, to find where forecasts fail."""
     return metrics.error_metrics(_scorable(spark, data_dir), [*MODEL, "zone_id"])

@@ -17,6 +17,16 @@ _MAPE = "avg(abs(y - p) / greatest(abs(y), pow(2, -52)))"
 _R2 = "CASE WHEN min(y) < max(y) THEN 1 - avg((y - p) ** 2) / var_pop(y) END"
 _TIES = "zone_id, prediction_time, forecast_id"
 
+BACKTEST_LAST_WEEK = f"""
+WITH {_SCORABLE},
+recent AS (
+    SELECT * FROM scorable
+    QUALIFY clock > max(clock) OVER (PARTITION BY model_name, fold_idx) - INTERVAL 168 HOUR
+)
+SELECT forecast_id, model_name, fold_idx, zone_id, prediction_time,
+       unnest(['load_mw', 'predicted_load_mw']) AS line_kind, unnest([y, p]) AS line_mw
+FROM recent"""
+
 ZONE_ERROR_METRICS = f"""
 WITH {_SCORABLE}
 SELECT model_name, zone_id, count(*) AS n_rows, {_MAPE} AS mape, avg((y - p) ** 2) AS mse,

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.encoders.selection import score_features
-from loadloom.features import load, table
+from loadloom.encoders.selection import regression_scores, report_scores, variance_of
+from loadloom.features import load
 from loadloom.features.settings import STUDY
-from loadloom.functions.arrays import array_literal
+from loadloom.features.table import FeatureTable, calendar_features, weather_features
 from loadloom.functions.calendar import circular_parts, date_parts
 from loadloom.functions.time import HOUR, SECOND, WEEK, step_number, wall_clock
 from loadloom.models.forecaster import FORECAST_INPUTS, features_from
-from loadloom.operators.columns import aliased, stack
+from loadloom.operators.columns import aliased
 from loadloom.operators.folds import Fold, assign_folds, summarize_folds, yearly_folds
 from loadloom.operators.grids import densify, expand_spans, origin_spans
 from loadloom.operators.joins import future_name, join_future
-from loadloom.operators.rows import head, tail
-from loadloom.plans.series import read_hourly_feed
+from loadloom.operators.rows import head, table_of, tail
+from loadloom.plans.series import hourly_feed_table
 from loadloom.sources import weather
 from loadloom.sources.holidays import with_holiday_flag
 from loadloom.sources.store import StoredTable
@@ -45,7 +46,7 @@ def read_forecast_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFr
 
 def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's hourly grid with its date parts and holiday flag."""
-    return table.calendar_features(read_table(spark, data_dir, "public_holidays"), STUDY)
+    return calendar_features(read_table(spark, data_dir, "public_holidays"), STUDY)
 
 
 def local_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def circular_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model cities' weather side by side, for the hours that all of them have."""
     panel = read_table(spark, data_dir, "city_weather")
-    return table.weather_features(panel, STUDY, complete_only=True)
+    return weather_features(panel, STUDY, complete_only=True)
 
 
 def future_weather_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def future_weather_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load at every origin and at each of the 24 hours after it."""
-    series = load.filled_series(read_hourly_feed(spark, data_dir))
+    series = load.filled_series(hourly_feed_table(spark, data_dir))
     series = load.with_targets(series, range(1, STUDY.horizon + 1))
     return load.keep_origins(load.mark_origins(series, STUDY.horizon))
 
@@ -100,7 +101,7 @@ def point_in_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's first 1,000 origins with their raw load and target, as a repeatable preview."""
-    hours = densify(read_hourly_feed(spark, data_dir), ZONE_SERIES, HOUR)
+    hours = densify(hourly_feed_table(spark, data_dir), ZONE_SERIES, HOUR)
     hours = load.mark_origins(load.with_targets(hours, [STUDY.horizon]), STUDY.horizon)
     first = head(load.keep_origins(hours), ZONE_ORIGINS, PREVIEW_ORIGINS, "origin_no")
     return first.select(*ZONE_ORIGINS.columns, "origin_no", "load_mw", STUDY.target)
@@ -108,43 +109,53 @@ def origin_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every zone's filled series with its lags and rolling statistics."""
-    return load.with_load_features(load.filled_series(read_hourly_feed(spark, data_dir)))
+    return load.with_load_features(load.filled_series(hourly_feed_table(spark, data_dir)))
 
 
 def recent_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load features of each zone's last 100 hours as name and value rows, ready to chart."""
-    series = load.filled_series(read_hourly_feed(spark, data_dir))
+    series = load.filled_series(hourly_feed_table(spark, data_dir))
     with_lookback = tail(series, ZONE_SERIES, RECENT_HOURS + load.LOOKBACK_HOURS)
     recent = tail(load.with_load_features(with_lookback), ZONE_SERIES, RECENT_HOURS)
     return recent.unpivot(ZONE_SERIES.columns, load.LOAD_FEATURES, "feature_name", "feature_value")
 
 
+def store_features(spark: SparkSession, data_dir: str, output: str | None = None) -> FeatureTable:
+    """Build the feature table from the raw tables and store it."""
+    table = features_from(read_forecast_inputs(spark, data_dir), STUDY)
+    return table.write(output or new_folder(spark, "features"))
+
+
 def feature_table_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the table that models learn from: 144 features and the target per zone and origin."""
-    stored = StoredTable(spark, output or new_folder(spark, "features"))
-    return stored.write(_features(spark, data_dir))
+    return store_features(spark, data_dir, output).wide()
 
 
 def feature_group_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features remain when each named group is dropped, and how complete they are."""
-    features = _features(spark, data_dir)
-    names = table.feature_names(features, STUDY)
-    counts = features.agg(F.expr(f"array({', '.join(f'count({name})' for name in names)}) AS counts"))
-    groups = {
-        group: {"kept": array_literal(kept, "string")}
-        for group, kept in table.kept_features(features, STUDY).items()
-    }
-    kept = stack(counts, ["counts"], "dropped_cols", groups)
-    kept = kept.withColumn("feature_name", F.explode("kept"))
-    n_known = F.map_from_arrays(array_literal(names, "string"), "counts")[F.col("feature_name")]
-    return kept.select("dropped_cols", "feature_name", n_known.alias("n_known"))
+    table = features_from(read_forecast_inputs(spark, data_dir), STUDY)
+    known = table.weighted_cells().where(F.col("col").isNotNull())
+    counts = known.groupBy("pos").agg(F.sum("weight").alias("n_known"))
+    kept = [
+        {"dropped_cols": group, "feature_name": name, "pos": position}
+        for group, names in table.kept_features().items()
+        for position, name in enumerate(table.features)
+        if name in names
+    ]
+    return table_of(spark, kept).join(counts, "pos", "left").fillna({"n_known": 0}).drop("pos")
 
 
 def select_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature by variance and by an F test against the target; mark the best 20."""
-    features = _features(spark, data_dir).where(F.col(STUDY.target) > 0)
-    names = table.feature_names(features, STUDY)
-    return score_features(features, names, STUDY.target, N_SELECTED_FEATURES)
+    table = store_features(spark, data_dir)
+    table = replace(table, origins=table.origins.where(F.col(STUDY.target) > 0))
+    scores = regression_scores(table.weighted_cells(), variance_of(table.origins, STUDY.target))
+    return report_scores(scores, table.features, N_SELECTED_FEATURES)
+
+
+def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of each zone that have a week of history behind them and a day ahead of them."""
+    return expand_spans(_origin_spans(spark, data_dir), HOUR, "prediction_time")
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +167,7 @@ def yearly_fold_assignment(
     spark: SparkSession, data_dir: str, folds: Sequence[Fold] | None = None
 ) -> DataFrame:
     """Assign origins to the caller's folds; by default one per year, trained on all before."""
-    origins = expand_spans(_origin_spans(spark, data_dir), HOUR, "prediction_time")
+    origins = prediction_grid(spark, data_dir)
     assigned = assign_folds(origins, "prediction_time", folds or yearly_folds(TEST_YEARS, WEEK))
     return assigned.select(F.col("fold_idx").alias("test_year"), *ZONE_ORIGINS.columns, "fold_role")
 
@@ -169,7 +180,3 @@ def _origin_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "load_readings")
     on_grid = readings.where(STUDY.grid.contains(F.col("time_utc")))
     return origin_spans(on_grid, ZONE_SERIES, WEEK, STUDY.horizon * HOUR)
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features_from(read_forecast_inputs(spark, data_dir), STUDY)

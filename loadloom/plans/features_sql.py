@@ -205,7 +205,8 @@ scores AS (
     FROM imputed GROUP BY feature_name HAVING count(*) >= 3
 )
 SELECT *, f_score IS NOT NULL
-          AND row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature_name) <= 20 AS is_selected
+          AND row_number() OVER (
+              ORDER BY round(ln(1 + f_score), 9) DESC NULLS LAST, feature_name) <= 20 AS is_selected
 FROM scores"""
 
 # Gives each row its ``fold_idx`` and ``fold_role``; the role is null outside the fold.

@@ -11,7 +11,7 @@ from loadloom.features.settings import STUDY
 from loadloom.functions.time import utc_hour
 from loadloom.models import autoregression
 from loadloom.operators.folds import assign_folds
-from loadloom.plans.series import read_hourly_feed
+from loadloom.plans.series import hourly_feed_table
 from loadloom.sources.store import StoredTable
 from loadloom.storage import materialize, new_folder
 
@@ -65,4 +65,4 @@ def lag_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.filled_series(read_hourly_feed(spark, data_dir))
+    return load.filled_series(hourly_feed_table(spark, data_dir))

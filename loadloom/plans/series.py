@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from loadloom.features import load
 from loadloom.features.settings import STUDY
 from loadloom.functions.time import HOUR
-from loadloom.operators.gaps import interpolate, null_runs
+from loadloom.operators.gaps import fill_gaps, null_runs
 from loadloom.operators.grids import densify, resample
-from loadloom.operators.long_series import in_blocks, interpolate_long
+from loadloom.operators.long_series import in_blocks, interpolate
 from loadloom.operators.ordering import Slices, with_position
 from loadloom.operators.rows import Series
 from loadloom.operators.windows import Rolling, with_lags, with_rolling
@@ -24,22 +24,20 @@ ROW_LAGS = {"lag_1": 1, "lag_2": 2, "lag_3": 3, "lag_24": 24, "lag_168": 168, "l
 ROW_FRAMES = (24, 168)
 
 
-def read_hourly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's current load on the study's hourly grid."""
     return load.hourly_feed(read_table(spark, data_dir, "load_readings"), STUDY.grid)
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each zone's feed on the hourly grid, fill its gaps linearly and flag what was filled."""
-    hours = densify(read_hourly_feed(spark, data_dir), ZONE_SERIES, HOUR, "has_reading")
-    raw = F.col("load_mw").alias("raw_load_mw")
-    hours = hours.select(*ZONE_SERIES.columns, "has_reading", raw, "load_mw")
-    return interpolate(hours, ZONE_SERIES, "load_mw")
+    hours = fill_gaps(hourly_feed_table(spark, data_dir), ZONE_SERIES, "load_mw", HOUR)
+    return hours.withColumnRenamed("is_present", "has_reading")
 
 
 def missing_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stretch of hours without a load, with the loads on either side of it."""
-    hours = densify(read_hourly_feed(spark, data_dir), ZONE_SERIES, HOUR, "has_reading")
+    hours = densify(hourly_feed_table(spark, data_dir), ZONE_SERIES, HOUR, "has_reading")
     n_absent = F.count_if(~F.col("has_reading")).alias("n_absent")
     return null_runs(hours, ZONE_SERIES, "load_mw", n_absent).withColumnsRenamed(
         {
@@ -79,7 +77,7 @@ def reading_rolling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill null readings by row position, across runs of any length."""
     series, slices = _own_resolution(spark, data_dir)
-    return interpolate_long(series, ZONE_SERIES, "load_mw", slices)
+    return interpolate(series, ZONE_SERIES, "load_mw", slices)
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

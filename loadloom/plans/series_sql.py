@@ -47,6 +47,9 @@ filled AS (
 FEED_HOURS = f"{CURRENT_READINGS}, known AS (SELECT * FROM readings WHERE {ON_GRID}), {DENSE_HOURS}"
 FILLED_FEED = f"{FEED_HOURS}, {INTERPOLATED}"
 
+HOURLY_FEED_TABLE = f"""
+WITH {CURRENT_READINGS} SELECT zone_id, time_utc, load_mw FROM readings WHERE {ON_GRID}"""
+
 HOURLY_GAP_FILL = f"""
 WITH {FILLED_FEED}
 SELECT zone_id, time_utc, has_reading, raw_load_mw, load_mw, is_filled FROM filled"""

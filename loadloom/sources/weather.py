@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.missing import finite_or_null
 from loadloom.functions.names import folder_name
 from loadloom.operators.joins import attach
-from loadloom.operators.rows import latest, union_all
+from loadloom.operators.rows import latest, rebalance, union_all
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import CITY_SERIES, WEATHER_VARIABLES
 
@@ -81,7 +81,7 @@ def ingest_weather(responses: DataFrame, cities: DataFrame, output: str) -> Stor
         judged = attach(judged, finished, ["city"], "left").where(F.col("_is_finished").isNull())
     rows = current_weather(judged).withColumn("city_folder", folder_name(F.col("city")))
     run = len(weather.parts()) + 1
-    weather.put_part(run, rows.hint("rebalance", "city_folder"), ["city_folder"])
+    weather.put_part(run, rebalance(rows, "city_folder"), ["city_folder"])
     return weather
 
 

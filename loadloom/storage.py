@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +32,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt."""
+    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt.
+
+    The copy is scratch: the folder made for it here is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
+    file_system, scratch = _locate(spark, path)
+    file_system.deleteOnExit(scratch)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for several passes. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _locate(spark, folder)
