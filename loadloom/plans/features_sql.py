@@ -218,6 +218,9 @@ IN_FOLDS = f"""
         FOR i IN [0, 1, 2, 3, 4]
     ]) AS fold_role"""
 
+PREDICTION_GRID = f"""
+WITH {FEED_HOURS} SELECT zone_id, time_utc AS prediction_time FROM hours WHERE is_origin"""
+
 FOLD_SUMMARY = f"""
 WITH {FEED_HOURS}
 SELECT fold_idx, fold_role, zone_id, count(*) AS n_origins, min(time_utc) AS first_origin,

@@ -28,6 +28,7 @@ _VERBATIM_CSV = {
     "lineSep": "\n",
     "quote": "'",
     "escape": "'",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
