@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.storage import file_size
@@ -96,7 +96,7 @@ def no_rows(like: DataFrame, **more_columns: str) -> DataFrame:
     return like.withColumns(blanks).where(F.lit(False))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Share the rows of a small input among all cores by ``keys``, ahead of heavy work per row.
 
     Spark sizes tasks by bytes, so a few well compressed megabytes would get a single core. Larger
@@ -106,7 +106,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if _is_small(rows, cores) else rows
 
 
-def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+def rebalance(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Bring rows with equal keys together for writing; adaptive execution splits a hot key."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if _is_small(rows, cores) else rows.hint("rebalance", *keys)

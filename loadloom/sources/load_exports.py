@@ -11,6 +11,7 @@ from loadloom.operators.grids import TimeGrid
 from loadloom.operators.rows import latest, spread
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS, ZONE_SERIES
+from loadloom.storage import materialize
 
 # How the name of a load export starts and ends.
 EXPORT_PREFIX = "Total Load - Day Ahead"
@@ -21,7 +22,7 @@ LINE_VERSION = ("exported_at", "file_id", "line_no")
 MALFORMED = ("bad_shape", "bad_time", "bad_number")
 
 _THREE_QUOTED_FIELDS = r'\A"[^"]*+","[^"]*+","[^"]*+"\z'
-_LINES_PER_FILE = 1_000_000
+_LINES_PER_PIECE, _LINES_PER_FILE = 10_000, 1_000_000
 _VERBATIM_CSV = {
     "header": "true",
     "multiLine": "true",
@@ -72,7 +73,8 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     """
     portable = F.regexp_replace("file_name", r"[^A-Za-z0-9 ().-]", "_")
     short = F.regexp_replace(portable, r"\A(.{100}).+(.{20})\z", "$1_$2")
-    landed = lines.withColumns({"exported_at": F.unix_micros("exported_at"), "name": short})
+    pieces = spread(lines, "file_id", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    landed = pieces.withColumns({"exported_at": F.unix_micros("exported_at"), "name": short})
     writer = landed.write.options(**_VERBATIM_CSV, maxRecordsPerFile=_LINES_PER_FILE)
     writer.partitionBy("name").csv(folder)
 
@@ -91,14 +93,19 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 def parse_lines(lines: DataFrame, grid: TimeGrid) -> DataFrame:
     """Add ``time_utc``, ``load_mw`` and ``reason``, the first reason not to use the line, if any."""
     text = F.col("line_text")
-    # A generator keeps Spark from copying the parsing into every filter that follows.
+    split = spread(lines, "file_id", "line_no").withColumns(
+        {
+            "_span": F.substring_index(F.substring_index(text, '"', 2), '"', -1),
+            "_load": F.substring_index(F.substring_index(text, '"', -2), '"', 1),
+        }
+    )
     fields = F.struct(
         text.rlike(_THREE_QUOTED_FIELDS).alias("_is_shaped"),
-        parse_span_start(F.substr(F.substring_index(text, '"', 2), F.lit(2))).alias("time_utc"),
-        F.substring_index(F.substring_index(text, '"', -2), '"', 1).alias("_load"),
+        parse_span_start(F.col("_span")).alias("time_utc"),
+        parse_plain_number(F.col("_load")).alias("load_mw"),
     )
-    parsed = spread(lines, "file_id", "line_no").select("*", F.inline(F.array(fields)))
-    parsed = parsed.withColumn("load_mw", parse_plain_number(F.col("_load")))
+    # A generator keeps Spark from copying the parsing into every filter that follows.
+    parsed = split.select("*", F.inline(F.array(fields)))
     reason = (
         F.when(~is_export_name(F.col("file_name")), "ignored_file")
         .when(F.col("line_no") == 1, "header")
@@ -107,7 +114,7 @@ def parse_lines(lines: DataFrame, grid: TimeGrid) -> DataFrame:
         .when(F.col("load_mw").isNull() & ~F.col("_load").isin(*PLACEHOLDERS), "bad_number")
         .when(~grid.contains(F.col("time_utc")), "off_grid")
     )
-    return parsed.withColumn("reason", reason).drop("_is_shaped", "_load")
+    return parsed.withColumn("reason", reason).drop("_span", "_load", "_is_shaped")
 
 
 def winning_lines(parsed: DataFrame) -> DataFrame:
@@ -125,9 +132,13 @@ def hourly_load(lines: DataFrame, grid: TimeGrid) -> DataFrame:
 def ingest_exports(lines: DataFrame, grid: TimeGrid, output: str) -> DataFrame:
     """Store ``hourly_load`` and the malformed lines under ``output``; return the stored load."""
     spark = lines.sparkSession
-    malformed = parse_lines(lines, grid).where(F.col("reason").isin(*MALFORMED))
-    StoredTable(spark, f"{output}/quarantine").write(malformed.select(*lines.columns, "reason"))
-    return StoredTable(spark, f"{output}/hourly_load").write(hourly_load(lines, grid))
+    is_malformed = F.col("reason").isin(*MALFORMED)
+    # The text is parsed once, and carried further only where it is needed as evidence.
+    parsed = parse_lines(lines, grid).where(is_malformed | F.col("reason").isNull())
+    parsed = materialize(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))), "lines")
+    malformed = parsed.where(is_malformed).select(*lines.columns, "reason")
+    StoredTable(spark, f"{output}/quarantine").write(malformed)
+    return StoredTable(spark, f"{output}/hourly_load").write(winning_lines(parsed).drop(*LINE_VERSION))
 
 
 def audit_lines(lines: DataFrame, grid: TimeGrid) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.missing import finite_or_null
 from loadloom.functions.names import folder_name
+from loadloom.functions.time import utc_date
 from loadloom.operators.joins import attach
 from loadloom.operators.rows import latest, rebalance, union_all
 from loadloom.sources.store import StoredTable
@@ -80,8 +81,8 @@ def ingest_weather(responses: DataFrame, cities: DataFrame, output: str) -> Stor
         finished = weather.read().select("city", F.lit(True).alias("_is_finished")).distinct()
         judged = attach(judged, finished, ["city"], "left").where(F.col("_is_finished").isNull())
     rows = current_weather(judged).withColumn("city_folder", folder_name(F.col("city")))
-    run = len(weather.parts()) + 1
-    weather.put_part(run, rebalance(rows, "city_folder"), ["city_folder"])
+    by_city_and_year = rebalance(rows, "city_folder", F.year(utc_date(F.col("time_utc"))))
+    weather.put_part(len(weather.parts()) + 1, by_city_and_year, ["city_folder"])
     return weather
 
 
