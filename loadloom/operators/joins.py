@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import and_
@@ -74,21 +74,23 @@ def _attach_single_row(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.withColumn("_record", record).select("*", "_record.*").drop("_record")
 
 
-def with_group_sums(
+def group_sums(
     rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Column], salt_by: Sequence[str]
-) -> DataFrame:
-    """Give every row its group's sums, for groups that are both countless and of any size.
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform that gives these rows their group's sums, for countless groups of any size.
 
     Each group is salted by the ``salt_by`` columns, so the only window runs over one subtotal per
     salt value and the join back is spread over as many keys.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), SALT_VALUES))
-    subtotals = salted.groupBy(*keys, "_salt").agg(
-        *[F.sum(term).alias(name) for name, term in terms.items()]
-    )
+    salt = F.pmod(F.xxhash64(*salt_by), SALT_VALUES).alias("_salt")
+    subtotals = rows.groupBy(*keys, salt).agg(*[F.sum(terms[name]).alias(name) for name in terms])
     group = Window.partitionBy(*keys)
     totals = subtotals.withColumns({name: F.sum(name).over(group) for name in terms})
-    return join_null_safe(salted, totals, [*keys, "_salt"]).drop("_salt")
+
+    def add_sums(same_rows: DataFrame) -> DataFrame:
+        return join_null_safe(same_rows.select("*", salt), totals, [*keys, "_salt"]).drop("_salt")
+
+    return add_sums
 
 
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:

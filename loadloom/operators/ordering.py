@@ -18,6 +18,7 @@ from loadloom.operators.joins import join_null_safe
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 1_000_000
+SLICES_PER_CORE = 8
 MAX_SLICES = 1 << 14
 PROBES_PER_SLICE = 32
 
@@ -38,7 +39,7 @@ class Slices:
         """Find even cuts the way a range partitioner does, from a bounded number of probes."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(2 * cores, n_rows / ROWS_PER_SLICE), MAX_SLICES)
+        wanted = min(max(SLICES_PER_CORE * cores, n_rows / ROWS_PER_SLICE), MAX_SLICES)
         n_slices = 1 << math.ceil(math.log2(wanted))
         share = min(1.0, n_slices * PROBES_PER_SLICE / max(n_rows, 1))
         probes = rows.select(F.struct(*columns).alias("key")).sample(share, seed=0)
@@ -51,16 +52,16 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, found by a binary search with one projection per step."""
-        key = F.struct(*self.columns)
-        cuts_type = ArrayType(rows.select(key).schema[0].dataType)
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumns({"_key": F.struct(*self.columns), SLICE: F.lit(0)})
+        cuts_type = ArrayType(rows.schema["_key"].dataType)
+        descend = F.expr(f"2 * {SLICE} + int(_key >= get(_midpoints, {SLICE}))")
         stride = len(self.cuts) + 1
         while stride > 1:
-            midpoints = ",".join(self.cuts[stride // 2 - 1 :: stride])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type), F.col(SLICE))
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + (key >= midpoint).cast("int"))
+            midpoints = F.lit(f"[{','.join(self.cuts[stride // 2 - 1 :: stride])}]")
+            rows = rows.withColumn("_midpoints", F.from_json(midpoints, cuts_type))
+            rows = rows.withColumn(SLICE, descend)
             stride //= 2
-        return rows
+        return rows.drop("_key", "_midpoints")
 
 
 def join_slice_context(sliced: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:

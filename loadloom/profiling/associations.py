@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.missing import value_or_null
 from loadloom.operators.columns import NUMBERS, TEXTS, Selector
-from loadloom.operators.joins import with_group_sums
+from loadloom.operators.joins import group_sums
 from loadloom.operators.rows import spread
 
 
@@ -34,10 +34,10 @@ def associations(rows: DataFrame) -> DataFrame:
     """
     pairs, values = _column_pairs(rows, TEXTS, "string")
     count = F.col("count")
-    table = values.groupBy("pair", "left", "right").count()
+    table = occupied = values.groupBy("pair", "left", "right").count()
     for side, other in (("left", "right"), ("right", "left")):
         margins = {f"{side}_total": count, f"{side}_cells": F.lit(1)}
-        table = with_group_sums(table, ["pair", side], margins, salt_by=[other])
+        table = table.transform(group_sums(occupied, ["pair", side], margins, salt_by=[other]))
     margin_product = F.col("left_total").cast("double") * F.col("right_total")
     found = table.groupBy("pair").agg(
         F.sum(count).alias("n_rows"),
