@@ -39,7 +39,7 @@ LOAD = ForecastColumns()
 def with_fold_label(
     summary: DataFrame, keys: Sequence[str], first_number: int, columns: ForecastColumns = LOAD
 ) -> DataFrame:
-    """Turn the time ranges of a few summary rows per fold into ``#1 - 2023-02-11 to 2023-07-28``."""
+    """Label each fold from its summary rows' time ranges: ``#1 - 2023-02-11 to 2023-07-28``."""
     fold = Window.partitionBy(*keys)
     first = utc_date(F.min("_first_time").over(fold)).cast("string")
     last = utc_date(F.max("_last_time").over(fold)).cast("string")

@@ -42,7 +42,8 @@ def weather_features(
 ) -> DataFrame:
     """The grid's hours with one column ``weather_{variable}_{city}`` per variable and city."""
     on_grid = weather.where(settings.grid.contains(F.col("time_utc"))).select(
-        *CITY_SERIES.columns, *[finite_or_null(F.col(name)).alias(name) for name in WEATHER_VARIABLES]
+        *CITY_SERIES.columns,
+        *[finite_or_null(F.col(name)).alias(name) for name in WEATHER_VARIABLES],
     )
     return widen(on_grid, "city", settings.cities, "time_utc", "weather_", complete_only)
 
@@ -95,7 +96,9 @@ class FeatureTable:
         spark = self.origins.sparkSession
         by_time = rebalance(self.origins, _TIME).sortWithinPartitions(_TIME)
         parts = {"origins": by_time, "covariates": self.covariates}
-        in_parallel(spark, lambda name: StoredTable(spark, f"{folder}/{name}").write(parts[name]), parts)
+        in_parallel(
+            spark, lambda name: StoredTable(spark, f"{folder}/{name}").write(parts[name]), parts
+        )
         save_fitted(spark, f"{folder}/settings", self.settings)
         return self.read(spark, folder)
 
@@ -111,7 +114,8 @@ class FeatureTable:
     def during(self, period: Period) -> FeatureTable:
         """The origins of one period."""
         inside = period.condition(_TIME)
-        return FeatureTable(self.origins.where(inside), self.covariates.where(inside), self.settings)
+        origins, covariates = self.origins.where(inside), self.covariates.where(inside)
+        return FeatureTable(origins, covariates, self.settings)
 
     def wide(self) -> DataFrame:
         """One row per zone and origin with all features and, last, the target.
@@ -127,15 +131,19 @@ class FeatureTable:
         return self.origins.join(covariates, _TIME, "left").selectExpr(*map(quoted, layout))
 
     def weighted_cells(self) -> DataFrame:
-        """All feature values as ``(pos, col)``, with the ``weight`` and mean ``label`` of their rows.
+        """All feature values as ``(pos, col)``, with their rows' ``weight`` and mean ``label``.
 
         A covariate appears once per hour, weighted by the number of origins at that hour.
         """
         label = F.col(self.settings.target)
         own = self.origins.select(
-            F.posexplode(vector_of(load.LOAD_FEATURES)), F.lit(1).alias("weight"), label.alias("label")
+            F.posexplode(vector_of(load.LOAD_FEATURES)),
+            F.lit(1).alias("weight"),
+            label.alias("label"),
+        )
+        hours = self.origins.groupBy(_TIME).agg(
+            F.count("*").alias("weight"), F.avg(label).alias("label")
         )
-        hours = self.origins.groupBy(_TIME).agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
         shared = self.covariates.select(_TIME, vector_of(self._covariate_names).alias("vector"))
         shared = shared.join(hours, _TIME).select(F.posexplode("vector"), "weight", "label")
         return own.unionByName(shared.withColumn("pos", F.col("pos") + len(load.LOAD_FEATURES)))

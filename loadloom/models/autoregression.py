@@ -62,13 +62,16 @@ def forecast_per_zone(
     """Fit and store a model per zone, and forecast the zone's last origins, which it never saw."""
     target, origin = target_name(horizon), F.col("prediction_time")
     last_known = F.max(F.when(F.col("load_mw").isNotNull(), F.col("time_utc")))
-    first_tested = shifted(last_known.over(Window.partitionBy("zone_id")), HOUR, 1 - horizon - n_tested)
+    last_origin = shifted(last_known.over(Window.partitionBy("zone_id")), HOUR, -horizon)
+    first_tested = shifted(last_origin, HOUR, 1 - n_tested)
     origins = _complete_origins(series.withColumn("_first_tested", first_tested), [horizon])
     train = origins.where(origin < shifted(F.col("_first_tested"), HOUR, -horizon))
     models = fit_ridge_per_group(train, ["zone_id"], INPUTS, [target], ALPHA)
     models = weights.write(models.where(F.col("n_train") >= MIN_ZONE_ROWS))
     tested = origins.where(origin >= F.col("_first_tested")).join(models, "zone_id")
-    return _with_forecast(tested, target).select(*ZONE_ORIGINS.columns, "load_mw", "predicted_load_mw")
+    return _with_forecast(tested, target).select(
+        *ZONE_ORIGINS.columns, "load_mw", "predicted_load_mw"
+    )
 
 
 def forecast_directly(series: DataFrame, n_horizons: int, fold: Fold) -> DataFrame:
@@ -100,7 +103,9 @@ def forecast_recursively(series: DataFrame, n_horizons: int) -> DataFrame:
 
     extended = F.aggregate(F.sequence(F.lit(1), F.lit(n_horizons)), F.col("_loads"), one_hour_on)
     zones = last_week.join(models.where(F.col("n_train") >= MIN_ZONE_ROWS), "zone_id")
-    steps = zones.select(*ZONE_ORIGINS.columns, F.posexplode(F.slice(extended, -n_horizons, n_horizons)))
+    steps = zones.select(
+        *ZONE_ORIGINS.columns, F.posexplode(F.slice(extended, -n_horizons, n_horizons))
+    )
     return steps.selectExpr(
         "zone_id", "pos + 1 AS horizon_hours", "prediction_time", "col AS predicted_load_mw"
     )
@@ -116,7 +121,8 @@ def compare_feature_steps(
     """
     keys, inputs = ["min_lag_hours", "window_hours"], ["recent", "week_before", "level"]
     pairs = list(product(min_lags, windows))
-    lags = {f"_lag_{lag}": lag for lag in min_lags} | {"week_before": LOOKBACK_HOURS, "target": -horizon}
+    lags = {f"_lag_{lag}": lag for lag in min_lags}
+    lags |= {"week_before": LOOKBACK_HOURS, "target": -horizon}
     medians = {f"_median_{lag}_{size}": Rolling.median(f"_lag_{lag}", size) for lag, size in pairs}
     described = with_rolling(with_lags(series, ZONE_SERIES, "load_mw", lags), ZONE_SERIES, medians)
     origins = materialize(assign_folds(described.dropna(), "time_utc", [fold]), "origins")
@@ -127,11 +133,14 @@ def compare_feature_steps(
     }
     rows = stack(origins, ["fold_role", "week_before", "target"], "candidate", variants)
     train, test = rows.where("fold_role = 'train'"), rows.where("fold_role = 'test'")
-    models = materialize(fit_ridge_per_group(train, ["candidate"], inputs, ["target"], ALPHA), "weights")
+    models = materialize(
+        fit_ridge_per_group(train, ["candidate"], inputs, ["target"], ALPHA), "weights"
+    )
     # One row per candidate is broadcast.
     forecasts = test.join(F.broadcast(models), "candidate", "left")
     scores = forecasts.withColumn("forecast", linear_forecast(inputs)).groupBy("candidate")
     scores = scores.agg(F.count("*").alias("n_test"), r2("target", "forecast").alias("test_r2"))
     listed = [{"candidate": number, **dict(zip(keys, pair))} for number, pair in enumerate(pairs)]
-    board = side_by_side([table_of(series.sparkSession, listed), models, scores], ["candidate"], "left")
+    candidates = table_of(series.sparkSession, listed)
+    board = side_by_side([candidates, models, scores], ["candidate"], "left")
     return board.select(*keys, "n_train", "n_test", "test_r2").fillna(0, ["n_train", "n_test"])

@@ -66,7 +66,11 @@ class Forecaster:
     @property
     def parameters(self) -> dict[str, Any]:
         """The settings of the feature steps and of the model."""
-        return {"model": type(self.candidate).__name__, **asdict(self.candidate), **asdict(self.settings)}
+        return {
+            "model": type(self.candidate).__name__,
+            **asdict(self.candidate),
+            **asdict(self.settings),
+        }
 
     def live_until(self, last_origin: datetime) -> Forecaster:
         """The same model for origins up to a later hour, including those without a target yet."""

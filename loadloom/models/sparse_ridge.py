@@ -15,7 +15,7 @@ from loadloom.encoders.numbers import FEATURES
 from loadloom.functions.arrays import array_literal
 from loadloom.functions.names import column
 from loadloom.models.ridge import dot
-from loadloom.operators.matrices import Key, reduce_arrays
+from loadloom.operators.matrices import Partial, reduce_arrays
 from loadloom.stages import FittedStage, NoTrainingRows, Stage
 from loadloom.storage import materialize
 
@@ -74,12 +74,15 @@ class SparseRidge(Stage):
     def _fit(self, rows: DataFrame) -> SparseRidgeModel:
         size = 1 + self.n_numbers + sum(self.widths.values())
         if size > MAX_WEIGHTS:
-            raise ValueError(f"{size} weights are too many; give the widest columns to StringEncoder")
+            raise ValueError(
+                f"{size} weights are too many; give the widest columns to StringEncoder"
+            )
         entries = materialize(self._upper_entries(rows, size), "normal-equations")
         n_entries = entries.count()
         if not n_entries:
             raise NoTrainingRows("Ridge regression needs at least one row")
-        sum_over = _in_memory(entries) if n_entries <= self.max_local_entries else _on_spark(entries)
+        fits_in_memory = n_entries <= self.max_local_entries
+        sum_over = _in_memory(entries) if fits_in_memory else _on_spark(entries)
         return SparseRidgeModel(self.n_numbers, self.widths, _solve(sum_over, size, self.alpha))
 
     def _upper_entries(self, rows: DataFrame, size: int) -> DataFrame:
@@ -91,12 +94,15 @@ class SparseRidge(Stage):
             F.array_append(row["_values"], column(self.label).cast("double")).alias("_values"),
         )
         first, second = np.triu_indices(2 + self.n_numbers + len(self.widths))
-        places = F.arrays_zip(array_literal(first, "int").alias("a"), array_literal(second, "int").alias("b"))
+        places = F.arrays_zip(
+            array_literal(first, "int").alias("a"), array_literal(second, "int").alias("b")
+        )
         a, b = F.col("a"), F.col("b")
         products = extended.select("*", F.inline(places)).select(
             slots[a].alias("row"), slots[b].alias("column"), (values[a] * values[b]).alias("value")
         )
-        return products.where("value != 0").groupBy("row", "column").agg(F.sum("value").alias("value"))
+        by_entry = products.where("value != 0").groupBy("row", "column")
+        return by_entry.agg(F.sum("value").alias("value"))
 
 
 def _in_memory(entries: DataFrame) -> Callable[[EntrySum], np.ndarray]:
@@ -107,7 +113,7 @@ def _in_memory(entries: DataFrame) -> Callable[[EntrySum], np.ndarray]:
 
 def _on_spark(entries: DataFrame) -> Callable[[EntrySum], np.ndarray]:
     def sum_over(function: EntrySum) -> np.ndarray:
-        def partials(batch: pa.RecordBatch) -> Iterator[tuple[Key, np.ndarray]]:
+        def partials(batch: pa.RecordBatch) -> Iterator[Partial]:
             yield (), function(*(values.to_numpy() for values in batch.columns))
 
         return reduce_arrays(entries, partials)[()]

@@ -37,6 +37,8 @@ def fit_automatic(
     The vectors are stored once, because each of the later stages makes a pass over them.
     """
     vectorizer = TableVectorizer(spare=(label, *ids)).fit(train)
-    vectors = materialize(vectorizer.transform(spread(train, *ids)).select(FEATURES, label), "vectors")
+    vectors = materialize(
+        vectorizer.transform(spread(train, *ids)).select(FEATURES, label), "vectors"
+    )
     rest = Pipeline(stages=[MeanImputer(), Standardizer(), estimator or Ridge(label)]).fit(vectors)
     return PipelineModel([vectorizer, *rest.stages])

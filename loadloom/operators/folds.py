@@ -56,9 +56,7 @@ def rolling_folds(
     """
     first_test = origins.size - n_folds * test_size
     if n_folds < 1 or test_size < 1 or gap < 0 or first_test <= gap:
-        raise ValueError(
-            f"{origins.size} origins do not hold {n_folds} tests of {test_size} after a gap of {gap}"
-        )
+        raise ValueError(f"{origins.size} origins cannot hold these {n_folds} folds")
     folds = []
     for index in range(n_folds):
         test_start = first_test + index * test_size
@@ -92,8 +90,12 @@ def summarize_folds(spans: DataFrame, step: timedelta, folds: Sequence[Fold]) ->
     This is arithmetic on one row per series; the origins themselves are never listed.
     """
     first, last = F.col("first_origin"), F.col("last_origin")
-    lowest = F.greatest(F.lit(0), -steps_between(F.col("_start"), first, step))
-    highest = F.least(steps_between(first, last, step), -steps_between(F.col("_end"), first, step) - 1)
+
+    def n_origins_before(bound: str) -> Column:
+        return -steps_between(F.col(bound), first, step)
+
+    lowest = F.greatest(F.lit(0), n_origins_before("_start"))
+    highest = F.least(steps_between(first, last, step), n_origins_before("_end") - 1)
     keys = [name for name in spans.columns if name not in ("first_origin", "last_origin")]
     overlaps = _with_each_period(spans, folds, ROLES).where(lowest <= highest)
     return overlaps.select(

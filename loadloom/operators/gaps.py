@@ -31,7 +31,9 @@ def with_known_neighbours(
     )
 
 
-def filled_columns(value: str, position: Column, before: Column, after: Column) -> dict[str, Column]:
+def filled_columns(
+    value: str, position: Column, before: Column, after: Column
+) -> dict[str, Column]:
     """The value with a null replaced by the line between two points, and ``is_filled``."""
     rise = (after["value"] - before["value"]) * (position - before["position"])
     on_line = before["value"] + rise / (after["position"] - before["position"])

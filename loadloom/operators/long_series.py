@@ -31,7 +31,8 @@ def in_blocks(
     """
     position = F.col(series.time)
     needed_by = F.sequence(
-        floor_divide(position - lookahead, block_rows), floor_divide(position + lookback, block_rows)
+        floor_divide(position - lookahead, block_rows),
+        floor_divide(position + lookback, block_rows),
     )
     blocks = rows.withColumn("_block", F.explode(needed_by))
     result = operator(blocks, Series((*series.keys, "_block"), series.time))

@@ -133,7 +133,7 @@ class Moments:
     def from_record(cls, record: dict) -> Moments:
         """The inverse of ``to_record``."""
         mean = np.frombuffer(record["mean"])
-        return cls(record["n"], mean, np.frombuffer(record["scatter"]).reshape(len(mean), len(mean)))
+        return cls(record["n"], mean, np.frombuffer(record["scatter"]).reshape(len(mean), -1))
 
 
 def from_group_moments(
@@ -169,8 +169,12 @@ def from_group_moments(
             moments = reduce(add, map(Moments.from_record, records))
             yield from (key | record for record in finish(moments))
 
-    partial = _map_records(rows.select(*keys, vector.alias("_vector")), partial_records, partial_type)
-    together = partial.repartition(*keys).sortWithinPartitions(*keys) if keys else partial.repartition(1)
+    vectors = rows.select(*keys, vector.alias("_vector"))
+    per_task = _map_records(vectors, partial_records, partial_type)
+    if keys:
+        together = per_task.repartition(*keys).sortWithinPartitions(*keys)
+    else:
+        together = per_task.repartition(1)
     return _map_records(together, result_records, result_type)
 
 
@@ -180,7 +184,9 @@ def moments_of(rows: DataFrame, vector: Column) -> Moments | None:
     return next((Moments.from_record(record.asDict()) for record in found.collect()), None)
 
 
-def _group_members(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+def _group_members(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[tuple, np.ndarray]]:
     positions = np.arange(len(batch))
     if not keys:
         yield (), positions
@@ -192,13 +198,17 @@ def _group_members(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple
 
 
 def _map_records(
-    rows: DataFrame, records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: StructType
+    rows: DataFrame,
+    records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    schema: StructType,
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: _to_batches(records_of(batches), arrow_schema), schema)
 
 
-def _to_batches(records: Iterable[dict], schema: pa.Schema | None = None) -> Iterator[pa.RecordBatch]:
+def _to_batches(
+    records: Iterable[dict], schema: pa.Schema | None = None
+) -> Iterator[pa.RecordBatch]:
     for some in batched(records, _RECORDS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(some, schema)
 

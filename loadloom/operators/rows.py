@@ -109,7 +109,9 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 def rebalance(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Bring rows with equal keys together for writing; adaptive execution splits a hot key."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _is_small(rows, cores) else rows.hint("rebalance", *keys)
+    if _is_small(rows, cores):
+        return rows.repartition(cores, *keys)
+    return rows.hint("rebalance", *keys)
 
 
 def _is_small(rows: DataFrame, cores: int) -> bool:

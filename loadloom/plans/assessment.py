@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.diagnostics import horizons, intervals, lorenz, metrics, reliability, report, residuals
+from loadloom.diagnostics import (
+    horizons,
+    intervals,
+    lorenz,
+    metrics,
+    reliability,
+    report,
+    residuals,
+)
 from loadloom.diagnostics.columns import LOAD
 from loadloom.sources.tables import current_forecasts, current_readings, read_table
 from loadloom.storage import new_folder

@@ -66,7 +66,7 @@ WINDOW whole AS (PARTITION BY model_name), w AS (PARTITION BY model_name ORDER B
 
 
 def _curves(keys: str, last: int) -> str:
-    """From ``ranked`` rows with a ``score`` to ``ginis``, and ``curves`` at points 0 to ``last``."""
+    """From ``ranked`` rows with a ``score`` to ``ginis`` and to ``curves`` of so many steps."""
     return f"""
 points AS (
     SELECT {keys}, row_number() OVER w AS k, count(*) OVER whole AS n,
@@ -75,7 +75,9 @@ points AS (
     WINDOW whole AS (PARTITION BY {keys}), w AS (PARTITION BY {keys} ORDER BY score, {_TIES})
     QUALIFY sum(y) OVER whole <> 0
 ),
-segments AS (SELECT *, lead(height) OVER (PARTITION BY {keys} ORDER BY k) AS next_height FROM points),
+segments AS (
+    SELECT *, lead(height) OVER (PARTITION BY {keys} ORDER BY k) AS next_height FROM points
+),
 ginis AS (
     SELECT {keys}, n, 1 - coalesce(sum(height + next_height), 0) / n AS gini_index
     FROM segments GROUP BY {keys}, n

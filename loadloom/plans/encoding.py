@@ -51,7 +51,8 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill everyone's missing numbers with the means of the staff with a salary, and flag them."""
     numbers, names = _numbers(spark, data_dir)
     imputer = MeanImputer().fit(_with_salary(numbers))
-    kept, flagged = list(compress(names, imputer.is_kept)), list(compress(names, imputer.is_flagged))
+    kept = list(compress(names, imputer.is_kept))
+    flagged = list(compress(names, imputer.is_flagged))
     flag_at = [len(kept) + flagged.index(name) if name in flagged else None for name in kept]
     return _per_feature(
         imputer.transform(numbers),
@@ -62,7 +63,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spline_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand everyone's numbers into seven cubic B-splines each, on knots from the training range."""
+    """Expand everyone's numbers into seven cubic B-splines each, over the training range."""
     numbers, names = _numbers(spark, data_dir)
     expander = SplineExpander().fit(_with_salary(numbers))
     splines = [
@@ -118,7 +119,9 @@ def forecast_profile_pca(spark: SparkSession, data_dir: str) -> DataFrame:
         reduced = PrincipalComponents(N_COMPONENTS).fit(profiles).transform(profiles)
     except NoTrainingRows:
         reduced = no_rows(profiles)
-    return reduced.select("issue_id", *[_element(k).alias(f"pc_{k + 1}") for k in range(N_COMPONENTS)])
+    return reduced.select(
+        "issue_id", *[_element(k).alias(f"pc_{k + 1}") for k in range(N_COMPONENTS)]
+    )
 
 
 def _with_salary(employees: DataFrame) -> DataFrame:
@@ -138,7 +141,8 @@ def _element(position: Column | int) -> Column:
 def _per_feature(encoded: DataFrame, names: Sequence[str], *results: Column) -> DataFrame:
     """One row per employee and name, with results that may use the name's position ``pos``."""
     each_name = F.posexplode(array_literal(names, "string")).alias("pos", "column_name")
-    return encoded.select(EMPLOYEE_ID, FEATURES, each_name).select(EMPLOYEE_ID, "column_name", *results)
+    named_rows = encoded.select(EMPLOYEE_ID, FEATURES, each_name)
+    return named_rows.select(EMPLOYEE_ID, "column_name", *results)
 
 
 def _complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ SELECT employee_id, chosen.column_name, coalesce(width, 0)::INT AS n_categories,
        hot_idx::INT AS hot_idx
 FROM chosen LEFT JOIN widths USING (column_name)
 LEFT JOIN categories
-  ON categories.column_name = chosen.column_name AND categories.raw IS NOT DISTINCT FROM chosen.raw"""
+  ON categories.column_name = chosen.column_name
+ AND categories.raw IS NOT DISTINCT FROM chosen.raw"""
 
 STANDARD_SCALE = f"""
 WITH {_LEARNED}

@@ -23,7 +23,6 @@ from loadloom.operators.rows import head, table_of, tail
 from loadloom.plans.series import hourly_feed_table
 from loadloom.sources import weather
 from loadloom.sources.holidays import with_holiday_flag
-from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import (
     CITY_SERIES,
     WEATHER_VARIABLES,

@@ -72,7 +72,9 @@ GROUP BY time_utc"""
 WIDE_WEATHER_TABLE = f"{_WEATHER_BY_HOUR} HAVING count(DISTINCT city) = {len(MODEL_CITIES)}"
 
 _WEATHER_AHEAD = ", ".join(
-    f"in_{hours}h.{name} AS {name}_future_{hours}h" for name in WEATHER_VARIABLES for hours in (1, 24)
+    f"in_{hours}h.{name} AS {name}_future_{hours}h"
+    for name in WEATHER_VARIABLES
+    for hours in (1, 24)
 )
 FUTURE_WEATHER_COVARIATES = f"""
 WITH weather AS ({WEATHER_INGEST})

@@ -33,7 +33,9 @@ def naive_backtest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_residuals(materialize(residuals, "residuals"), ["fold_idx", "hour_of_day"])
 
 
-def ridge_backtest_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ridge_backtest_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Backtest a linear model on lags over five folds, and store its weights in ``output``."""
     weights = StoredTable(spark, output or new_folder(spark, "fold-weights"))
     series, folds = _series(spark, data_dir), STUDY.backtest_folds()
@@ -49,7 +51,9 @@ def zone_ridge_forecast(spark: SparkSession, data_dir: str, output: str | None =
 
 def direct_multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the whole next day at every held-out origin, with one model per horizon."""
-    return autoregression.forecast_directly(_series(spark, data_dir), STUDY.horizon, STUDY.holdout())
+    return autoregression.forecast_directly(
+        _series(spark, data_dir), STUDY.horizon, STUDY.holdout()
+    )
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ EMPLOYEE_ID = "employee_id"
 _TYPED_CELL = "struct<kind: string, number_value: double, date_value: date, text_value: string>"
 
 
-def table_profile_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def table_profile_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store and return counts and summary statistics for every column."""
     report = StoredTable(spark, output or new_folder(spark, "profile"))
     return report.write(profile_columns(_without_ids(spark, data_dir)))
@@ -80,7 +82,10 @@ def _typed_cells(cleaned: DataFrame) -> DataFrame:
                 kind = "date"
             case _:
                 kind = "text"
-        slots = [column(field.name) if slot == kind else F.lit(None) for slot in ("number", "date", "text")]
+        slots = [
+            column(field.name) if slot == kind else F.lit(None)
+            for slot in ("number", "date", "text")
+        ]
         values[field.name] = F.struct(F.lit(kind), *slots)
     typed = cells(cleaned, [EMPLOYEE_ID], values, _TYPED_CELL)
     return typed.select(EMPLOYEE_ID, "column_name", "value.*")

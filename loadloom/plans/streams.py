@@ -25,15 +25,20 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep lags and the daily median current, revising every row that a late reading touches."""
-    return _replay(load_feed.LAG_FEATURES, spark, data_dir, output).drop("reading_id", "received_at")
+    stored = _replay(load_feed.LAG_FEATURES, spark, data_dir, output)
+    return stored.drop("reading_id", "received_at")
 
 
-def stream_weather_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_weather_decode(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Decode weather responses as they land, and archive the rows of each exactly once."""
     return _replay(weather_feed.WEATHER_ARCHIVE, spark, data_dir, output)
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_forecast_errors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track forecast accuracy per zone and day as forecasts and measurements arrive."""
     return _replay(load_feed.FORECAST_ERRORS, spark, data_dir, output)
 

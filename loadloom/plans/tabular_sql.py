@@ -23,7 +23,8 @@ WITH scored AS (
     GROUP BY basket_id, fraud_flag
 ),
 ranked AS (
-    SELECT *, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
+    SELECT *,
+           rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
     FROM scored
 )
 SELECT count(*) FILTER (fraud_flag = 1) AS n_fraud, count(*) FILTER (fraud_flag = 0) AS n_honest,

@@ -57,7 +57,7 @@ def top_values(rows: DataFrame, count: int = 10) -> DataFrame:
 
 
 def outliers(rows: DataFrame, ids: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """The numeric cells more than ``reach`` inter-quartile ranges outside their column's quartiles."""
+    """The numeric cells more than ``reach`` inter-quartile ranges outside the quartiles."""
     values = number_cells(rows, ids)
     quartiles = group_quantiles(values, ["column_name"], "value", {"q1": 0.25, "q3": 0.75})
     q1, q3 = F.col("q1"), F.col("q3")

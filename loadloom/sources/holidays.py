@@ -29,11 +29,15 @@ def french_holidays(spark: SparkSession, first_year: int, last_year: int) -> Dat
     holidays = []
     for year in range(first_year, last_year + 1):
         holidays += [(date(year, *day), name) for name, day in FIXED_HOLIDAYS.items()]
-        holidays += [(easter(year) + timedelta(days), name) for name, days in EASTER_HOLIDAYS.items()]
+        holidays += [
+            (easter(year) + timedelta(days), name) for name, days in EASTER_HOLIDAYS.items()
+        ]
     return spark.createDataFrame(holidays, SCHEMAS["public_holidays"])
 
 
-def with_holiday_flag(rows: DataFrame, day: Column, holidays: DataFrame, flag_col: str) -> DataFrame:
+def with_holiday_flag(
+    rows: DataFrame, day: Column, holidays: DataFrame, flag_col: str
+) -> DataFrame:
     """Add whether ``day`` is a holiday.
 
     Distinct dates number at most 366 a year, so they are broadcast whatever the size of ``rows``.

@@ -91,7 +91,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, grid: TimeGrid) -> DataFrame:
-    """Add ``time_utc``, ``load_mw`` and ``reason``, the first reason not to use the line, if any."""
+    """Add ``time_utc``, ``load_mw`` and the first ``reason`` not to use the line, if any."""
     text = F.col("line_text")
     split = spread(lines, "file_id", "line_no").withColumns(
         {
@@ -135,10 +135,12 @@ def ingest_exports(lines: DataFrame, grid: TimeGrid, output: str) -> DataFrame:
     is_malformed = F.col("reason").isin(*MALFORMED)
     # The text is parsed once, and carried further only where it is needed as evidence.
     parsed = parse_lines(lines, grid).where(is_malformed | F.col("reason").isNull())
-    parsed = materialize(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))), "lines")
+    evidence = F.when(is_malformed, F.col("line_text"))
+    parsed = materialize(parsed.withColumn("line_text", evidence), "lines")
     malformed = parsed.where(is_malformed).select(*lines.columns, "reason")
     StoredTable(spark, f"{output}/quarantine").write(malformed)
-    return StoredTable(spark, f"{output}/hourly_load").write(winning_lines(parsed).drop(*LINE_VERSION))
+    hourly = winning_lines(parsed).drop(*LINE_VERSION)
+    return StoredTable(spark, f"{output}/hourly_load").write(hourly)
 
 
 def audit_lines(lines: DataFrame, grid: TimeGrid) -> DataFrame:

@@ -43,7 +43,9 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been committed in {self.folder}")
         schema = StructType.fromJson(commit["schema"])
         wanted = commit["parts"].keys() if parts is None else set(map(str, parts))
-        paths = [f"{self.folder}/{path}" for name, path in commit["parts"].items() if name in wanted]
+        paths = [
+            f"{self.folder}/{path}" for name, path in commit["parts"].items() if name in wanted
+        ]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*paths).drop(_WRITE, _PART)
 

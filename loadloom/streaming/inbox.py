@@ -53,7 +53,9 @@ class StreamJob:
     apply: Callable[[Batch], None]
     result: str
 
-    def start(self, spark: SparkSession, inbox: str, output: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, inbox: str, output: str, every: str | None = None
+    ) -> StreamingQuery:
         """Follow ``{inbox}/{table}`` at an interval, or without one work off what is there."""
         streams = [
             spark.readStream.schema(SCHEMAS[name])
@@ -64,8 +66,8 @@ class StreamJob:
         ]
         writer = union_all(streams, fill_missing=True).writeStream
         writer = writer.foreachBatch(lambda rows, number: self.apply(Batch(number, rows, output)))
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
     def read_result(self, spark: SparkSession, output: str) -> DataFrame:
         """The job's result as it is stored now."""

@@ -11,7 +11,6 @@ from loadloom.functions.missing import finite_or_null
 from loadloom.functions.time import DAY, HOUR, is_on_step, shifted, step_number, utc_date
 from loadloom.operators.long_series import in_blocks
 from loadloom.operators.rows import Series
-from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import current_forecasts, current_readings
 from loadloom.streaming.inbox import Batch, StreamJob
 from loadloom.streaming.periods import (
@@ -61,7 +60,8 @@ def _features_by_time(hours: DataFrame, series: Series) -> DataFrame:
     """Range frames measure hours rather than rows, so absent hours need not be filled in."""
     window = series.in_order
     lags = {
-        name: F.max("load_mw").over(window.rangeBetween(-lag, -lag)) for name, lag in LOAD_LAGS.items()
+        name: F.max("load_mw").over(window.rangeBetween(-lag, -lag))
+        for name, lag in LOAD_LAGS.items()
     }
     day = F.sort_array(F.collect_list("load_mw").over(window.rangeBetween(1 - MEDIAN_HOURS, 0)))
     middle_two = F.get("_day", MEDIAN_HOURS // 2 - 1) + F.get("_day", MEDIAN_HOURS // 2)

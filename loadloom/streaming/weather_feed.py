@@ -27,7 +27,9 @@ def _archive(batch: Batch) -> None:
 
     quarantine.put_part(batch.number, fresh.where(F.col("reason").isNotNull()).drop("city"))
     rows = decode(fresh.where(F.col("reason").isNull()), "response_id", "city")
-    archive.put_part(batch.number, rows.select("response_id", "time_utc", "city", *WEATHER_VARIABLES))
+    archive.put_part(
+        batch.number, rows.select("response_id", "time_utc", "city", *WEATHER_VARIABLES)
+    )
 
 
 def _first_deliveries(entries: DataFrame) -> DataFrame:

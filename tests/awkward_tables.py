@@ -8,7 +8,7 @@ from itertools import count
 from pathlib import Path
 
 from loadloom.features.settings import MODEL_CITIES
-from loadloom.functions.time import HOUR, utc
+from loadloom.functions.time import utc
 from tests.helpers import INF, NAN, hour, write_table
 
 EXPORT = "Total Load - Day Ahead 2024.csv"
@@ -66,7 +66,13 @@ def _export_lines() -> list[tuple]:
     regular = [export_line(n, "-" if n % 41 == 0 else _load(n)) for n in range(230) if n % 29 != 5]
     files = [
         (1, 1, EXPORT, hour(300), regular),
-        (2, 1, "Total Load - Day Ahead é/%*.csv", hour(300), [export_line(7, 1), export_line(7, "")]),
+        (
+            2,
+            1,
+            "Total Load - Day Ahead é/%*.csv",
+            hour(300),
+            [export_line(7, 1), export_line(7, "")],
+        ),
         (3, 1, EXPORT, hour(299), [export_line(8, 2)]),
         (4, 2, EXPORT, hour(300), CORRUPT_LINES),
         (5, 2, EXPORT.upper(), hour(301), [export_line(1, 9)]),

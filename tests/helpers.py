@@ -61,7 +61,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; floating-point numbers within a tolerance."""
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [field.type.id for field in actual.schema] == [
+        field.type.id for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]

@@ -26,12 +26,16 @@ def large_groups():
     y = random.lognormal(size=30_000)
     p = y * random.lognormal(size=len(y))
     variants = {"smooth": p, "tied": np.where(p < 2, 1.0, p), "constant": 0 * p[:50], "one": p[:1]}
-    groups = [pd.DataFrame({"model": name, "y": y[: len(v)], "p": v}) for name, v in variants.items()]
+    groups = [
+        pd.DataFrame({"model": name, "y": y[: len(v)], "p": v}) for name, v in variants.items()
+    ]
     return pd.concat(groups, ignore_index=True)
 
 
 def test_error_metrics(spark):
-    [found] = rows_of(metrics.error_metrics(pairs(spark, [100, 200, 300], [110, 180, 300]), [], COLUMNS))
+    [found] = rows_of(
+        metrics.error_metrics(pairs(spark, [100, 200, 300], [110, 180, 300]), [], COLUMNS)
+    )
     assert found == pytest.approx((3, 0.2 / 3, 500 / 3, 0.975))
 
 
@@ -51,7 +55,9 @@ def test_lorenz_curve(spark, observed, gini, curve):
 
 def test_crossed_bounds_miss_but_have_a_width(spark):
     rows = frame(spark, "y double, low double, high double", [(1, 1, 2), (2, 0, 2), (3, 4, 2)])
-    assert rows_of(rows.agg(intervals.coverage(COLUMNS), intervals.mean_width(COLUMNS))) == [(0.6667, 1.7)]
+    assert rows_of(
+        rows.agg(intervals.coverage(COLUMNS), intervals.mean_width(COLUMNS))
+    ) == [(0.6667, 1.7)]
 
 
 def test_roc_auc_equals_counting_pairs(spark):
@@ -105,9 +111,15 @@ def test_series_sketches_are_close(spark):
 
 
 def test_the_view_of_an_earlier_origin(spark, awkward_dir):
-    tables = [read_table(spark, awkward_dir, name) for name in ("horizon_forecasts", "load_readings")]
+    tables = [
+        read_table(spark, awkward_dir, name) for name in ("horizon_forecasts", "load_readings")
+    ]
     view = horizons.forecast_view(*tables, at=hour(190), past_hours=2)
-    assert rows_of(view.groupBy("line_kind").count()) == [("forecast", 24), ("future", 24), ("past", 2)]
+    assert rows_of(view.groupBy("line_kind").count()) == [
+        ("forecast", 24),
+        ("future", 24),
+        ("past", 2),
+    ]
 
 
 def test_the_report_stores_every_chart_and_counts_what_it_left_out(spark, awkward_dir, tmp_path):

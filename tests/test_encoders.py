@@ -61,11 +61,15 @@ def test_cleaning_records_its_reasons_and_is_repeatable(spark):
     cleaned = model.transform(table)
     assert rows_of(cleaned) == [(None, None), (2, date(2023, 2, 1))]
     assert rows_of(cleaner.fit(cleaned).transform(cleaned)) == rows_of(cleaned)
-    assert rows_of(model.transform(frame(spark, schema, [(5, 6, 7.0, "x", "no date")]))) == [(6, None)]
+    assert rows_of(
+        model.transform(frame(spark, schema, [(5, 6, 7.0, "x", "no date")]))
+    ) == [(6, None)]
 
 
 def test_a_pipeline_of_stages_survives_saving(spark, tmp_path):
-    rows = [(n, None if n % 9 == 0 else n / 10, 1.0, "ab"[n % 2], math.sin(n / 10)) for n in range(60)]
+    rows = [
+        (n, None if n % 9 == 0 else n / 10, 1.0, "ab"[n % 2], math.sin(n / 10)) for n in range(60)
+    ]
     table = frame(spark, "id int, x double, same double, kind string, label double", rows)
     stages = [
         OneHotEncoder(("kind",)),
@@ -133,8 +137,12 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, small_
 def test_kernel_features_approximate_the_kernel(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     profiles = complete_profiles(data_dir)
-    kernel = np.exp(-squared_distances((profiles - profiles.mean(axis=0)) / profiles.std(axis=0)) / 24)
-    _, is_landmark, features = map(np.array, zip(*rows_of(encoding.kernel_features(spark, data_dir))))
+    kernel = np.exp(
+        -squared_distances((profiles - profiles.mean(axis=0)) / profiles.std(axis=0)) / 24
+    )
+    _, is_landmark, features = map(
+        np.array, zip(*rows_of(encoding.kernel_features(spark, data_dir)))
+    )
     errors = np.abs(features @ features.T - kernel)
     assert is_landmark.sum() == features.shape[1] == min(150, len(profiles))
     assert errors[is_landmark].max() < 0.001
@@ -151,7 +159,9 @@ def test_landmarks_follow_the_seed_but_not_the_row_order(spark):
 
 
 def test_job_title_encodings_keep_distances_and_variance(spark, small_dir, tmp_path):
-    _, titles, encodings = zip(*rows_of(encoding.encode_job_titles(spark, small_dir, str(tmp_path))))
+    _, titles, encodings = zip(
+        *rows_of(encoding.encode_job_titles(spark, small_dir, str(tmp_path)))
+    )
     found, full = np.array(encodings), tf_idf(titles)
     best_variance = np.square(np.linalg.svd(full - full.mean(axis=0), compute_uv=False)[:30]).sum()
     assert found.shape == (len(titles), 30)
@@ -169,13 +179,17 @@ def test_few_texts_are_encoded_without_loss_and_padded_with_zeros(spark, texts):
     found = matrix_of(StringEncoder("text").fit(table).transform(table), "id", "encoding")
     assert found.shape == (len(texts), 30)
     assert not found[:, 2:].any()
-    np.testing.assert_allclose(squared_distances(found), squared_distances(tf_idf(texts)), atol=1e-6)
+    np.testing.assert_allclose(
+        squared_distances(found), squared_distances(tf_idf(texts)), atol=1e-6
+    )
 
 
 def test_each_staff_column_takes_the_route_of_its_kind(spark, small_dir, tmp_path):
     found = encoding.vectorize_table(spark, small_dir, str(tmp_path))
     n = read_table(spark, small_dir, "employees").count()
-    routes = {row[0]: row[1:] for row in rows_of(found.groupBy("column_name", "route", "width").count())}
+    routes = {
+        row[0]: row[1:] for row in rows_of(found.groupBy("column_name", "route", "width").count())
+    }
     assert routes["grade"] == routes["form_version"] == ("number", 1, n)
     assert routes["hired_on"] == routes["badge_issued_on"] == ("date", 4, n)
     assert routes["employer"] == ("one_hot", 1, n)

@@ -26,7 +26,9 @@ def test_the_backtest_folds_of_the_study():
 
 
 def test_the_tuning_and_holdout_folds_of_the_study():
-    for fold, start in zip(STUDY.tuning_folds(), [utc(2024, 6, 29), utc(2024, 12, 14)], strict=True):
+    for fold, start in zip(
+        STUDY.tuning_folds(), [utc(2024, 6, 29), utc(2024, 12, 14)], strict=True
+    ):
         assert fold.train == Period(start - 17496 * HOUR, start - 24 * HOUR)
         assert fold.test == Period(start, start + 4032 * HOUR)
     assert STUDY.holdout() == Fold(0, Period(end=utc(2024, 12, 7)), Period(utc(2024, 12, 14)))
@@ -43,7 +45,10 @@ def test_inner_folds_stay_inside_the_training_period():
 @given(st.integers(1, 5), st.integers(1, 30), st.integers(0, 20), st.none() | st.integers(1, 99))
 def test_rolling_folds_tile_the_end_and_keep_their_gap(n_folds, test_size, gap, max_train_size):
     folds = rolling_folds(TimeGrid(hour(0), hour(199)), n_folds, test_size, gap, max_train_size)
-    assert [fold.test.end for fold in folds] == [*(fold.test.start for fold in folds[1:]), hour(200)]
+    assert [fold.test.end for fold in folds] == [
+        *(fold.test.start for fold in folds[1:]),
+        hour(200),
+    ]
     for fold in folds:
         assert fold.test.start - fold.train.end == gap * HOUR
         assert HOUR <= fold.train.end - fold.train.start <= (max_train_size or 200) * HOUR
@@ -58,7 +63,9 @@ def test_impossible_folds_are_refused():
 
 def test_the_summary_counts_what_is_assigned_even_for_bounds_off_the_grid(spark):
     folds = [Fold(7, Period(end=hour(2.5)), Period(hour(3.5), hour(6)))]
-    spans = frame(spark, "zone int, first_origin timestamp, last_origin timestamp", [(1, hour(1), hour(9))])
+    spans = frame(
+        spark, "zone int, first_origin timestamp, last_origin timestamp", [(1, hour(1), hour(9))]
+    )
     assigned = assign_folds(expand_spans(spans, HOUR, "time"), "time", folds)
     assert rows_of(assigned, "time", "fold_role") == [
         (hour(n), role) for n, role in [(1, "train"), (2, "train"), (4, "test"), (5, "test")]

@@ -71,7 +71,9 @@ def test_a_span_starts_at_a_utc_instant(spark):
 def test_folder_names_are_short_portable_and_distinct(spark):
     names = apply(spark, "string", ["é", "è", "", "a/b", "x" * 999], folder_name)
     assert len(set(names)) == 5
-    assert all(name.replace("-", "").isalnum() and name.isascii() and len(name) < 99 for name in names)
+    assert all(
+        name.replace("-", "").isalnum() and name.isascii() and len(name) < 99 for name in names
+    )
 
 
 def test_constant_arrays_are_exact_and_can_be_masked(spark):

@@ -24,11 +24,24 @@ from tests.helpers import frame, hour, rows_of
 def test_downloaded_files_become_a_filled_series(spark, tmp_path):
     source = tmp_path / "downloads" / "zone_id=7"
     source.mkdir(parents=True)
-    lines = ["header", *[export_line(n, load) for n, load in enumerate([57000, "N/A", "-", 54000, 1])]]
+    lines = [
+        "header",
+        *[export_line(n, load) for n, load in enumerate([57000, "N/A", "-", 54000, 1])],
+    ]
     (source / "Total Load - Day Ahead 2024 (1)+.csv").write_text("\r\n".join([*lines, "cut", ""]))
     (source / "notes.csv").write_text(f"header\n{export_line(1, 1)}\n")
     output = str(tmp_path / "out")
-    main(["ingest-load", "--source", str(source.parent), "--output", output, "--end", "2024-01-01T03"])
+    main(
+        [
+            "ingest-load",
+            "--source",
+            str(source.parent),
+            "--output",
+            output,
+            "--end",
+            "2024-01-01T03",
+        ]
+    )
 
     series = filled_series(StoredTable(spark, f"{output}/hourly_load").read())
     assert rows_of(series) == [(7, hour(n), 57000 - 1000 * n) for n in range(4)]
@@ -59,7 +72,9 @@ def test_merging_the_feed_in_any_order_gives_one_history(spark, awkward_dir, tmp
     history.write(load_exports.history_from_exports(lines, STUDY.grid))
     readings = read_table(spark, awkward_dir, "load_readings")
     for remainder in (1, 0, 1):
-        load_exports.merge_feed(history, readings.where(f"reading_id % 2 = {remainder}"), STUDY.grid)
+        load_exports.merge_feed(
+            history, readings.where(f"reading_id % 2 = {remainder}"), STUDY.grid
+        )
     assert rows_of(history.read().drop("reading_id")) == at_once
 
 
@@ -70,7 +85,9 @@ def test_weather_ingest_resumes_past_a_half_written_city(spark, tmp_path):
     output = tmp_path / "out"
 
     def run(responses, folder):
-        return weather.ingest_weather(frame(spark, "weather_responses", responses), cities, str(folder))
+        return weather.ingest_weather(
+            frame(spark, "weather_responses", responses), cities, str(folder)
+        )
 
     run(first, output)
     finished = {file: file.read_bytes() for file in (output / "weather").rglob("*.parquet")}
@@ -85,9 +102,14 @@ def test_weather_ingest_resumes_past_a_half_written_city(spark, tmp_path):
 
 
 def test_unusable_responses_are_set_aside_with_a_reason(spark, awkward_dir, tmp_path):
-    inputs = [f"--responses={awkward_dir}/weather_responses.parquet", f"--cities={awkward_dir}/cities.parquet"]
+    inputs = [
+        f"--responses={awkward_dir}/weather_responses.parquet",
+        f"--cities={awkward_dir}/cities.parquet",
+    ]
     main(["ingest-weather", *inputs, f"--output={tmp_path}"])
-    reasons = dict(rows_of(StoredTable(spark, f"{tmp_path}/quarantine").read(), "response_id", "reason"))
+    reasons = dict(
+        rows_of(StoredTable(spark, f"{tmp_path}/quarantine").read(), "response_id", "reason")
+    )
     assert reasons == {
         **dict.fromkeys([6, 7], "unlisted_city"),
         **dict.fromkeys([8, 9, 13, 14], "bad_bounds"),

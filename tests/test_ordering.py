@@ -25,7 +25,9 @@ def skewed():
 
 
 def groups_of(rows):
-    return {key: sorted(row[1:] for row in rows if row[0] == key) for key in {row[0] for row in rows}}
+    return {
+        key: sorted(row[1:] for row in rows if row[0] == key) for key in {row[0] for row in rows}
+    }
 
 
 def test_slices_split_a_hot_key_and_its_ties(spark, skewed):
@@ -51,14 +53,19 @@ def test_running_sums_are_right_for_any_cuts(spark, skewed, alter):
 def test_slice_by_position_without_keys(spark, skewed):
     found = slice_by_position(frame(spark, SCHEMA, skewed), [], ["value", "id"], 1500, 1503)
     in_order = sorted(row[1:] for row in skewed)
-    assert rows_of(found, "row_idx", "value", "id") == [(n, *in_order[n]) for n in (1500, 1501, 1502)]
+    assert rows_of(found, "row_idx", "value", "id") == [
+        (n, *in_order[n]) for n in (1500, 1501, 1502)
+    ]
 
 
 def test_group_quantiles_equal_a_sort(spark, skewed):
     percents = (0, 1, 25, 50, 95, 100)
     table = frame(spark, SCHEMA, [*skewed, ("hot", None, -1), ("no values", None, -2)])
     levels = {f"q{percent}": percent / 100 for percent in percents}
-    found = {row[0]: row[1:] for row in rows_of(quantiles.group_quantiles(table, ["key"], "value", levels))}
+    found = {
+        row[0]: row[1:]
+        for row in rows_of(quantiles.group_quantiles(table, ["key"], "value", levels))
+    }
     assert found == {
         key: tuple(members[((len(members) - 1) * percent + 50) // 100][0] for percent in percents)
         for key, members in groups_of(skewed).items()

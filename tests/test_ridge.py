@@ -43,7 +43,11 @@ def hours(small_dir):
 
 def test_groups_with_constant_collinear_or_single_rows(spark):
     x = np.arange(40.0)
-    groups = {"stuck": (0 * x + 4321.1, 0 * x + 7, x), "collinear": (x, 2 * x, x % 7), None: ([1], [2], [3])}
+    groups = {
+        "stuck": (0 * x + 4321.1, 0 * x + 7, x),
+        "collinear": (x, 2 * x, x % 7),
+        None: ([1], [2], [3]),
+    }
     rows = [(key, *row) for key, columns in groups.items() for row in zip(*columns)]
     table = frame(spark, "key string, a double, b double, y double", rows).repartition(5)
     models = rows_of(fit_ridge_per_group(table, ["key"], ["a", "b"], ["y"], 0.01))
@@ -56,13 +60,18 @@ def test_groups_with_constant_collinear_or_single_rows(spark):
 
 def test_pooled_backtest(spark, small_dir, hours):
     usable = hours[hours[-24] > 0].dropna(subset=LAGS)
-    found = {row[:2]: row[2:] for row in rows_of(linear_forecasts.ridge_backtest_scores(spark, small_dir))}
+    found = {
+        row[:2]: row[2:]
+        for row in rows_of(linear_forecasts.ridge_backtest_scores(spark, small_dir))
+    }
     assert len(found) == 10
     for fold in STUDY.backtest_folds():
         model = ridge(within(usable, fold.train)[LAGS], within(usable, fold.train)[-24])
         for role, period in fold.roles.items():
             y, p = within(usable, period)[-24], model(within(usable, period)[LAGS])
-            assert found[fold.index, role] == pytest.approx((len(y), np.mean(abs(y - p) / y), r2(y, p)))
+            assert found[fold.index, role] == pytest.approx(
+                (len(y), np.mean(abs(y - p) / y), r2(y, p))
+            )
 
 
 def test_forecast_per_zone(spark, small_dir, hours):
@@ -79,7 +88,9 @@ def test_forecast_per_zone(spark, small_dir, hours):
 
 def test_direct_forecast(spark, small_dir, hours):
     targets = list(range(-1, -25, -1))
-    train, test = (within(hours.dropna(subset=LAGS + targets), part) for part in HOLDOUT.roles.values())
+    train, test = (
+        within(hours.dropna(subset=LAGS + targets), part) for part in HOLDOUT.roles.values()
+    )
     found = rows_of(linear_forecasts.direct_multi_horizon_forecast(spark, small_dir))
     expected = np.stack([test[targets], ridge(train[LAGS], train[targets])(test[LAGS])], axis=-1)
     assert [row[2] for row in found] == list(range(1, 25)) * len(test)

@@ -21,7 +21,9 @@ SINGLE = Series((), "time")
 
 
 def hourly(spark, values):
-    return frame(spark, "time timestamp, value double", [(hour(n), v) for n, v in enumerate(values)])
+    return frame(
+        spark, "time timestamp, value double", [(hour(n), v) for n, v in enumerate(values)]
+    )
 
 
 def values_of(result, name):
@@ -76,7 +78,9 @@ def test_windows_in_blocks_equal_pandas(spark, long_rows, block_rows):
         return with_rolling(shifted, series, {"median": Rolling.median("value", 5)})
 
     numbered = with_position(frame(spark, SCHEMA, long_rows), ["zone"], ["time"])
-    found = long_series.in_blocks(numbered, Series(("zone",), "row_idx"), describe, 10, 3, block_rows)
+    found = long_series.in_blocks(
+        numbered, Series(("zone",), "row_idx"), describe, 10, 3, block_rows
+    )
     found = found.toArrow().sort_by([("zone", "ascending"), ("time", "ascending")])
     zones = pd.DataFrame(long_rows).sort_values([0, 1]).groupby(0)[2]
     np.testing.assert_array_equal(found["before"], zones.shift(10))

@@ -62,7 +62,9 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, awkward_dir, tmp_pat
         deliver(tmp_path, table, rows[len(rows) // 3 :])
 
     expected = run_sql(awkward_dir, RESULTS[stream])
-    assert_same_rows(catch_up(spark, stream, tmp_path).select(expected.column_names).toArrow(), expected)
+    assert_same_rows(
+        catch_up(spark, stream, tmp_path).select(expected.column_names).toArrow(), expected
+    )
     if stream == "weather":
         quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine").read()
         assert rows_of(quarantine, "response_id") == [(number,) for number in range(8, 15)]
@@ -70,7 +72,9 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, awkward_dir, tmp_pat
 
 def test_a_late_reading_revises_the_next_period_and_no_other(spark, tmp_path):
     far = PERIOD_START + 5 * PERIOD
-    deliver(tmp_path, "load_readings", [(1, 1, PERIOD_START, 5.0, hour(0)), (2, 1, far, 6.0, hour(0))])
+    deliver(
+        tmp_path, "load_readings", [(1, 1, PERIOD_START, 5.0, hour(0)), (2, 1, far, 6.0, hour(0))]
+    )
     before = set(catch_up(spark, "features", tmp_path).inputFiles())
     deliver(tmp_path, "load_readings", [(3, 1, PERIOD_START - 168 * HOUR, 4.0, hour(1))])
     features = catch_up(spark, "features", tmp_path)
