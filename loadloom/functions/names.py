@@ -20,3 +20,8 @@ def folder_name(text: Column) -> Column:
     """A short ASCII name for ``text``: a readable hint and a digest that keeps names apart."""
     hint = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(40))
     return F.concat_ws("-", hint, F.md5(text))
+
+
+def unescaped(path: Column) -> Column:
+    """A file name or path as Spark's ``_metadata`` gives it, without its percent escapes."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadloom.storage import file_size
 
-_SMALL_BYTES_PER_CORE = 4 << 20
+SMALL_BYTES_PER_CORE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(cores, *keys) if _is_small(rows, cores) else rows
 
 
-def rebalance(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring rows with equal keys together for writing; adaptive execution splits a hot key."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if _is_small(rows, cores):
@@ -118,4 +118,4 @@ def _is_small(rows: DataFrame, cores: int) -> bool:
     files = rows.inputFiles()
     if not 0 < len(files) <= cores:
         return False
-    return sum(file_size(rows.sparkSession, file) for file in files) < cores * _SMALL_BYTES_PER_CORE
+    return sum(file_size(rows.sparkSession, file) for file in files) < cores * SMALL_BYTES_PER_CORE

@@ -30,7 +30,7 @@ from loadloom.sources.tables import (
     ZONE_SERIES,
     read_table,
 )
-from loadloom.storage import new_folder
+from loadloom.storage import materialize, new_folder
 
 PREVIEW_ORIGINS = 1000
 RECENT_HOURS = 100
@@ -133,6 +133,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, output: str | None =
 def feature_group_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features remain when each named group is dropped, and how complete they are."""
     table = features_from(read_forecast_inputs(spark, data_dir), STUDY)
+    table = replace(table, origins=materialize(table.origins, "origins"))
     known = table.weighted_cells().where(F.col("col").isNotNull())
     counts = known.groupBy("pos").agg(F.sum("weight").alias("n_known"))
     kept = [

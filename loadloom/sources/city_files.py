@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.missing import finite_or_null
+from loadloom.functions.names import unescaped
 from loadloom.functions.time import from_epoch_nanos
 from loadloom.sources.tables import WEATHER_VARIABLES
 
@@ -26,7 +27,7 @@ def read_city_files(
     time_type = "bigint" if nanosecond_times else "timestamp"
     schema = ", ".join([f"time {time_type}", *[f"{name} float" for name in WEATHER_VARIABLES]])
     paths = [f"{folder}/weather_{city}.parquet" for city in (["*"] if cities is None else cities)]
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = unescaped(F.col("_metadata.file_path"))
     time = from_epoch_nanos(F.col("time")) if nanosecond_times else F.col("time")
     files = spark.read.schema(schema).parquet(*paths)
     return files.select(

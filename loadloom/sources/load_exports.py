@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.missing import PLACEHOLDERS, finite_or_null
+from loadloom.functions.names import unescaped
 from loadloom.functions.parsing import parse_plain_number, parse_span_start
 from loadloom.operators.grids import TimeGrid
+from loadloom.operators.joins import attach
 from loadloom.operators.rows import latest, spread
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS, ZONE_SERIES
@@ -44,25 +46,30 @@ def read_downloads(spark: SparkSession, folder: str, default_zone: int = 0) -> D
     """The numbered lines of export files exactly as they were downloaded into ``folder``.
 
     A file's zone is named by a ``zone_id=...`` folder above it, and its export time is when it
-    was last modified. Numbering needs a file in one piece; a download holds one zone and year.
+    was last modified. Large files are read in pieces: a first scan counts the lines of each piece,
+    which tells the second where that piece's numbers start.
     """
-    files = spark.read.text(
-        folder,
-        wholetext=True,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}",
-    )
+    names = f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}"
+    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names)
     path = F.col("_metadata.file_path")
     zone = F.regexp_extract(path, r"/zone_id=(-?\d+)/", 1).try_cast("long")
     lines = files.select(
         F.xxhash64(path).alias("file_id"),
         F.coalesce(zone, F.lit(default_zone)).alias("zone_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+    )
+    pieces = lines.groupBy("file_id", "_piece").agg(
+        F.count("*").alias("_n_lines"), F.max("line_no").alias("_last_id")
     )
-    numbered = lines.withColumns({"line_no": F.col("pos") + 1, "line_text": F.col("col")})
-    return numbered.drop("pos", "col")
+    last_line = F.sum("_n_lines").over(Window.partitionBy("file_id").orderBy("_piece"))
+    offsets = pieces.select("file_id", "_piece", (last_line - F.col("_last_id")).alias("_offset"))
+    line_no = (F.col("line_no") + F.col("_offset")).cast("int")
+    numbered = attach(lines, offsets, ["file_id", "_piece"]).withColumn("line_no", line_no)
+    return numbered.drop("_piece", "_offset")
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:

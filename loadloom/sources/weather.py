@@ -80,8 +80,10 @@ def ingest_weather(responses: DataFrame, cities: DataFrame, output: str) -> Stor
     if weather.exists():
         finished = weather.read().select("city", F.lit(True).alias("_is_finished")).distinct()
         judged = attach(judged, finished, ["city"], "left").where(F.col("_is_finished").isNull())
-    rows = current_weather(judged).withColumn("city_folder", folder_name(F.col("city")))
-    by_city_and_year = rebalance(rows, "city_folder", F.year(utc_date(F.col("time_utc"))))
+    rows = current_weather(judged).withColumns(
+        {"city_folder": folder_name(F.col("city")), "_year": F.year(utc_date(F.col("time_utc")))}
+    )
+    by_city_and_year = rebalance(rows, "city_folder", "_year").drop("_year")
     weather.put_part(len(weather.parts()) + 1, by_city_and_year, ["city_folder"])
     return weather
 

@@ -51,6 +51,17 @@ def test_downloaded_files_become_a_filled_series(spark, tmp_path):
     ]
 
 
+def test_a_download_that_is_read_in_pieces_keeps_its_line_numbers(spark, tmp_path):
+    for year in (2023, 2024):
+        text = "".join(f"{number}\n" for number in range(1, 2001))
+        (tmp_path / f"Total Load - Day Ahead {year}.csv").write_text(text)
+    in_pieces = spark.newSession()
+    in_pieces.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = load_exports.read_downloads(in_pieces, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 10
+    assert rows_of(lines, "line_no", "line_text") == [(n // 2, str(n // 2)) for n in range(2, 4002)]
+
+
 def test_landing_keeps_every_line_of_every_export_as_it_is(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "load_export_lines")
     load_exports.land_lines(lines, str(tmp_path / "landing"))

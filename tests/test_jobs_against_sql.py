@@ -24,7 +24,10 @@ def sql_of(name: str) -> str | None:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_job_equals_its_sql(spark, request, capsys, tables, name):
+def test_job_equals_its_sql(spark, request, capsys, monkeypatch, tables, name):
+    if tables == "awkward_dir":
+        # These runs take the plans that large inputs get.
+        monkeypatch.setattr("loadloom.operators.rows.SMALL_BYTES_PER_CORE", 0)
     data_dir = request.getfixturevalue(tables)
     result = JOBS[name](spark, data_dir)
     result.explain()
