@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS
 from loadloom.stages import load_fitted, save_fitted
 from loadloom.streaming import load_feed, weather_feed
+from loadloom.streaming.periods import Periods
 
 STREAMS = {
     "load": load_feed.CURRENT_LOAD,
@@ -94,6 +96,8 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep a stored table current from the Parquet files that arrive in INBOX/{table}."""
     job = STREAMS[arguments.stream]
+    if arguments.period_days:
+        job = replace(job, periods=Periods(arguments.period_days))
     job.start(spark, arguments.inbox, arguments.output, arguments.every).awaitTermination()
 
 
@@ -138,4 +142,5 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "inbox", "output")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="for example '5 minutes'; else stop when caught up")
+    stream.add_argument("--period-days", type=int, help="days per part of the stored tables")
     return parser

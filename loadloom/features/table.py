@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.features import load
@@ -14,10 +14,16 @@ from loadloom.functions.calendar import date_parts
 from loadloom.functions.missing import finite_or_null
 from loadloom.functions.names import quoted
 from loadloom.functions.time import wall_clock
-from loadloom.operators.columns import Selector, glob, named
-from loadloom.operators.folds import Period
-from loadloom.operators.joins import MAX_BROADCAST_BYTES, join_future, side_by_side, widen
-from loadloom.operators.rows import Series, rebalance
+from loadloom.operators.columns import Selector, aliased, glob, named
+from loadloom.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    future_name,
+    future_names,
+    join_future,
+    side_by_side,
+    widen,
+)
+from loadloom.operators.rows import Series, rebalance, union_all
 from loadloom.session import in_parallel
 from loadloom.sources.holidays import with_holiday_flag
 from loadloom.sources.store import StoredTable
@@ -41,20 +47,19 @@ def weather_features(
     weather: DataFrame, settings: StudySettings, complete_only: bool = False
 ) -> DataFrame:
     """The grid's hours with one column ``weather_{variable}_{city}`` per variable and city."""
-    on_grid = weather.where(settings.grid.contains(F.col("time_utc"))).select(
-        *CITY_SERIES.columns,
-        *[finite_or_null(F.col(name)).alias(name) for name in WEATHER_VARIABLES],
-    )
-    return widen(on_grid, "city", settings.cities, "time_utc", "weather_", complete_only)
+    on_grid = weather.where(settings.grid.contains(F.col("time_utc")))
+    finite = {name: finite_or_null(F.col(name)) for name in WEATHER_VARIABLES}
+    panel = on_grid.select(*CITY_SERIES.columns, *aliased(finite))
+    return widen(panel, "city", settings.cities, "time_utc", "weather_", complete_only)
 
 
 @dataclass(frozen=True)
 class FeatureTable:
     """Every origin of every zone with its features and its target, kept in two parts.
 
-    Weather and calendar, 134 of the 144 features, are the same for all zones. They are kept once
-    per hour in ``covariates``, which makes the part that grows, ``origins``, ten times smaller to
-    store and to scan. ``wide`` puts the two together.
+    Weather and calendar, which give 134 of the 144 features, are the same for all zones. They are
+    kept once per hour in ``covariates``, which makes the part that grows, ``origins``, ten times
+    smaller to store and to scan. ``wide`` puts the two together.
     """
 
     origins: DataFrame
@@ -75,9 +80,7 @@ class FeatureTable:
         origins = origins.select(*ZONE_ORIGINS.columns, *load.LOAD_FEATURES, settings.target)
 
         sides = [weather_features(weather, settings), calendar_features(holidays, settings)]
-        known = side_by_side(sides, ["time_utc"], "right").withColumnRenamed("time_utc", _TIME)
-        hours = settings.origins.to_frame(hourly.sparkSession, _TIME)
-        covariates = join_future(hours, known, Series((), _TIME), settings.covariate_horizons)
+        covariates = side_by_side(sides, ["time_utc"], "full").withColumnRenamed("time_utc", _TIME)
         return cls(origins, covariates, settings)
 
     @classmethod
@@ -95,27 +98,24 @@ class FeatureTable:
         """
         spark = self.origins.sparkSession
         by_time = rebalance(self.origins, _TIME).sortWithinPartitions(_TIME)
-        parts = {"origins": by_time, "covariates": self.covariates}
-        in_parallel(
-            spark, lambda name: StoredTable(spark, f"{folder}/{name}").write(parts[name]), parts
-        )
+        parts = {f"{folder}/origins": by_time, f"{folder}/covariates": self.covariates}
+        in_parallel(spark, lambda path: StoredTable(spark, path).write(parts[path]), parts)
         save_fitted(spark, f"{folder}/settings", self.settings)
         return self.read(spark, folder)
 
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that a model may use."""
-        return (*load.LOAD_FEATURES, *self._covariate_names)
+        covariates = future_names(self._covariate_names, self.settings.covariate_horizons)
+        return (*load.LOAD_FEATURES, *covariates)
 
     @property
     def _covariate_names(self) -> list[str]:
         return [name for name in self.covariates.columns if name != _TIME]
 
-    def during(self, period: Period) -> FeatureTable:
-        """The origins of one period."""
-        inside = period.condition(_TIME)
-        origins, covariates = self.origins.where(inside), self.covariates.where(inside)
-        return FeatureTable(origins, covariates, self.settings)
+    def where(self, condition: Column | str) -> FeatureTable:
+        """The origins that meet a condition on their keys, load features or target."""
+        return replace(self, origins=self.origins.where(condition))
 
     def wide(self) -> DataFrame:
         """One row per zone and origin with all features and, last, the target.
@@ -123,39 +123,38 @@ class FeatureTable:
         The grid bounds the size of the covariates. While that bound is small they are broadcast,
         and the wide rows never pass through a shuffle.
         """
-        covariates = self.covariates
+        covariates, horizons = self.covariates, self.settings.covariate_horizons
         n_cells = self.settings.grid.size * len(covariates.columns)
         if n_cells * _BYTES_PER_FIELD <= MAX_BROADCAST_BYTES:
             covariates = F.broadcast(covariates)
+        joined = join_future(self.origins, covariates, Series((), _TIME), horizons)
         layout = [*ZONE_ORIGINS.columns, *self.features, self.settings.target]
-        return self.origins.join(covariates, _TIME, "left").selectExpr(*map(quoted, layout))
+        return joined.selectExpr(*map(quoted, layout))
 
     def weighted_cells(self) -> DataFrame:
         """All feature values as ``(pos, col)``, with their rows' ``weight`` and mean ``label``.
 
-        A covariate appears once per hour, weighted by the number of origins at that hour.
+        A covariate appears once per hour, weighted by the number of origins that it serves.
         """
         label = F.col(self.settings.target)
-        own = self.origins.select(
-            F.posexplode(vector_of(load.LOAD_FEATURES)),
-            F.lit(1).alias("weight"),
-            label.alias("label"),
-        )
-        hours = self.origins.groupBy(_TIME).agg(
-            F.count("*").alias("weight"), F.avg(label).alias("label")
-        )
-        shared = self.covariates.select(_TIME, vector_of(self._covariate_names).alias("vector"))
-        shared = shared.join(hours, _TIME).select(F.posexplode("vector"), "weight", "label")
-        return own.unionByName(shared.withColumn("pos", F.col("pos") + len(load.LOAD_FEATURES)))
+        own = F.posexplode(vector_of(load.LOAD_FEATURES))
+        parts = [self.origins.select(own, F.lit(1).alias("weight"), label.alias("label"))]
+
+        hours = self.origins.groupBy(_TIME)
+        hours = hours.agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
+        vectors = self.covariates.select(_TIME, vector_of(self._covariate_names).alias("vector"))
+        for number, horizon in enumerate(self.settings.covariate_horizons):
+            ahead = join_future(hours, vectors, Series((), _TIME), [horizon])
+            cells = ahead.select(F.posexplode(future_name("vector", horizon)), "weight", "label")
+            first = len(load.LOAD_FEATURES) + number * len(self._covariate_names)
+            parts.append(cells.withColumn("pos", F.col("pos") + first))
+        return union_all(parts)
 
     def kept_features(self) -> dict[str, tuple[str, ...]]:
         """For each of the ``feature_groups``, the features that remain when it is dropped."""
-        fields = [*self.origins.schema, *self.covariates.schema]
-        features = named(*self.features)
-        return {
-            name: tuple(field.name for field in fields if (features - group).accepts(field))
-            for name, group in feature_groups(self.settings).items()
-        }
+        wide, features = self.wide(), named(*self.features)
+        groups = feature_groups(self.settings)
+        return {name: tuple((features - group).names(wide)) for name, group in groups.items()}
 
 
 def feature_groups(settings: StudySettings) -> dict[str, Selector]:

@@ -38,10 +38,11 @@ def features_from(tables: Mapping[str, DataFrame], settings: StudySettings) -> F
 
 def training_data(table: FeatureTable) -> TrainingData:
     """The rows of a feature table that can teach or test a model: those with a positive target."""
-    shared = SharedFeatures.if_small(table.covariates, ZONE_ORIGINS.time)
-    rows, features = (table.origins, LOAD_FEATURES) if shared else (table.wide(), table.features)
-    target = table.settings.target
-    return TrainingData(rows.where(F.col(target) > 0), ZONE_ORIGINS, features, target, shared)
+    target, horizons = table.settings.target, table.settings.covariate_horizons
+    usable = table.where(F.col(target) > 0)
+    if shared := SharedFeatures.if_small(table.covariates, ZONE_ORIGINS.time, horizons):
+        return TrainingData(usable.origins, ZONE_ORIGINS, LOAD_FEATURES, target, shared)
+    return TrainingData(usable.wide(), ZONE_ORIGINS, usable.features, target)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class Forecaster:
 
     def predict_features(self, table: FeatureTable, period: Period) -> DataFrame:
         """Forecast the origins of a period; ``load_mw`` is the target where that is known."""
-        scored = self.model.transform(table.during(period).wide())
+        scored = self.model.transform(table.where(period.condition(ZONE_ORIGINS.time)).wide())
         return scored.select(
             *ZONE_ORIGINS.columns,
             F.col(self.settings.target).alias("load_mw"),

@@ -130,6 +130,11 @@ def future_name(name: str, hours: int) -> str:
     return f"{name}_future_{hours}h"
 
 
+def future_names(names: Sequence[str], horizons: Sequence[int]) -> tuple[str, ...]:
+    """The columns that ``join_future`` adds, in order."""
+    return tuple(future_name(name, hours) for hours in horizons for name in names)
+
+
 def join_future(
     origins: DataFrame, covariates: DataFrame, series: Series, horizons: Sequence[int]
 ) -> DataFrame:

@@ -147,8 +147,7 @@ def feature_group_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature by variance and by an F test against the target; mark the best 20."""
-    table = store_features(spark, data_dir)
-    table = replace(table, origins=table.origins.where(F.col(STUDY.target) > 0))
+    table = store_features(spark, data_dir).where(F.col(STUDY.target) > 0)
     scores = regression_scores(table.weighted_cells(), variance_of(table.origins, STUDY.target))
     return report_scores(scores, table.features, N_SELECTED_FEATURES)
 

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loadloom.operators.rows import union_all
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS, read_table
+from loadloom.storage import latest_json, publish_json
+from loadloom.streaming.periods import Periods
 
 # The column that says when a row of each table arrived.
 ARRIVAL_COLUMNS = {
@@ -30,6 +32,7 @@ class Batch:
     number: int
     tagged_rows: DataFrame
     output: str
+    periods: Periods
 
     def rows(self, name: str) -> DataFrame:
         """The new rows of one input table."""
@@ -52,11 +55,13 @@ class StreamJob:
     inputs: tuple[str, ...]
     apply: Callable[[Batch], None]
     result: str
+    periods: Periods = Periods(days=28)
 
     def start(
         self, spark: SparkSession, inbox: str, output: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow ``{inbox}/{table}`` at an interval, or without one work off what is there."""
+        self._fix_layout(spark, f"{output}/_layout")
         streams = [
             spark.readStream.schema(SCHEMAS[name])
             .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
@@ -65,7 +70,9 @@ class StreamJob:
             for name in self.inputs
         ]
         writer = union_all(streams, fill_missing=True).writeStream
-        writer = writer.foreachBatch(lambda rows, number: self.apply(Batch(number, rows, output)))
+        writer = writer.foreachBatch(
+            lambda rows, number: self.apply(Batch(number, rows, output, self.periods))
+        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
@@ -88,3 +95,11 @@ class StreamJob:
                 table.where(is_due).write.mode("append").parquet(f"{inbox}/{name}")
             self.start(spark, inbox, output).awaitTermination()
         return self.read_result(spark, output)
+
+    def _fix_layout(self, spark: SparkSession, folder: str) -> None:
+        """Record the length of the periods at the first start, and hold later starts to it."""
+        layout, recorded = {"period_days": self.periods.days}, latest_json(spark, folder)
+        if recorded is None:
+            publish_json(spark, folder, layout)
+        elif recorded != layout:
+            raise ValueError(f"The tables were written with {recorded}, not with {layout}")

@@ -11,49 +11,47 @@ from loadloom.functions.missing import finite_or_null
 from loadloom.functions.time import DAY, HOUR, is_on_step, shifted, step_number, utc_date
 from loadloom.operators.long_series import in_blocks
 from loadloom.operators.rows import Series
-from loadloom.sources.tables import current_forecasts, current_readings
+from loadloom.sources.tables import HORIZON_COLUMNS, current_forecasts, current_readings
 from loadloom.streaming.inbox import Batch, StreamJob
-from loadloom.streaming.periods import (
-    period_of,
-    period_of_day,
-    touched_periods,
-    upsert,
-    with_predecessors,
-)
 
 LATE_AFTER = DAY
 MEDIAN_HOURS = 24
 
 
 def _upsert_load(batch: Batch) -> None:
-    upsert(batch.table("load"), batch.rows("load_readings"), "time_utc", current_readings)
+    readings = batch.rows("load_readings")
+    batch.periods.upsert(batch.table("load"), readings, "time_utc", current_readings)
 
 
 def _update_health(batch: Batch) -> None:
     """Copies of a reading share its time, so a redelivery meets the original in its own period."""
     seen, readings = batch.table("seen_readings"), batch.rows("load_readings")
-    periods = upsert(seen, readings, "time_utc", lambda rows: rows.dropDuplicates(["reading_id"]))
-    days = seen.read(periods).groupBy("zone_id", utc_date(F.col("time_utc")).alias("day_utc"))
+    touched = batch.periods.upsert(
+        seen, readings, "time_utc", lambda rows: rows.dropDuplicates(["reading_id"])
+    )
+    days = seen.read(touched).groupBy("zone_id", utc_date(F.col("time_utc")).alias("day_utc"))
     health = days.agg(
         F.count("*").alias("n_readings"),
         F.count_if(finite_or_null(F.col("load_mw")).isNull()).alias("n_missing"),
         F.count_if(F.col("received_at") > shifted(F.col("time_utc"), LATE_AFTER)).alias("n_late"),
         F.max("received_at").alias("last_received_at"),
     )
-    batch.table("health").replace_parts(periods, health, period_of_day(F.col("day_utc")))
+    batch.table("health").replace_parts(touched, health, batch.periods.of_day(F.col("day_utc")))
 
 
 def _update_features(batch: Batch) -> None:
     """A reading changes the week after it. The table keeps each winner beside its features."""
     hourly = batch.rows("load_readings").where(is_on_step(F.col("time_utc"), HOUR))
     stored = batch.table("features")
-    periods = touched_periods(hourly, "time_utc", reach=LOOKBACK_HOURS * HOUR)
+    periods, week = batch.periods, LOOKBACK_HOURS * HOUR
+    revised = periods.extended(periods.touched_by(hourly, "time_utc"), week)
     if stored.exists():
-        hourly = stored.read(with_predecessors(periods)).select(hourly.columns).unionByName(hourly)
+        earlier = stored.read(periods.extended(revised, -week))
+        hourly = earlier.select(hourly.columns).unionByName(hourly)
     winners = current_readings(hourly).withColumn("_hour", step_number(F.col("time_utc"), HOUR))
     features = in_blocks(winners, Series(("zone_id",), "_hour"), _features_by_time, LOOKBACK_HOURS)
-    period = period_of(F.col("time_utc"))
-    stored.replace_parts(periods, features.where(period.isin(periods)).drop("_hour"), period)
+    period = periods.of(F.col("time_utc"))
+    stored.replace_parts(revised, features.where(period.isin(revised)).drop("_hour"), period)
 
 
 def _features_by_time(hours: DataFrame, series: Series) -> DataFrame:
@@ -74,11 +72,12 @@ def _update_errors(batch: Batch) -> None:
     """A join of two streams cannot take back a match, so the touched days are scored anew."""
     new_readings, new_forecasts = map(batch.rows, ("load_readings", "horizon_forecasts"))
     load, forecasts, errors = map(batch.table, ("load", "forecasts", "errors"))
-    periods = upsert(load, new_readings, "time_utc", current_readings)
-    origin_periods = upsert(forecasts, new_forecasts, "prediction_time", current_forecasts)
-    periods |= {period + ahead for period in origin_periods for ahead in (0, 1)}
-    pairs = matched_pairs(forecasts.read(with_predecessors(periods)), load.read(periods))
-    errors.replace_parts(periods, errors_by_day(pairs), period_of_day(F.col("day_utc")))
+    periods, horizon = batch.periods, max(HORIZON_COLUMNS) * HOUR
+    measured = periods.upsert(load, new_readings, "time_utc", current_readings)
+    issued = periods.upsert(forecasts, new_forecasts, "prediction_time", current_forecasts)
+    revised = measured | periods.extended(issued, horizon)
+    pairs = matched_pairs(forecasts.read(periods.extended(revised, -horizon)), load.read(revised))
+    errors.replace_parts(revised, errors_by_day(pairs), periods.of_day(F.col("day_utc")))
 
 
 CURRENT_LOAD = StreamJob(("load_readings",), _upsert_load, "load")

@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.time import floor_divide, shifted, step_number
+from loadloom.functions.time import DAY, floor_divide, step_number
 from loadloom.sources.store import StoredTable
 
-PERIOD = timedelta(weeks=4)
 
-
-def period_of(instant: Column) -> Column:
-    """The number of the period that holds an instant."""
-    return step_number(instant, PERIOD)
-
-
-def period_of_day(day: Column) -> Column:
-    """The number of the period that holds a UTC date; periods consist of whole days."""
-    return floor_divide(F.unix_date(day), PERIOD.days)
-
-
-def touched_periods(rows: DataFrame, time: str, reach: timedelta = timedelta(0)) -> set[int]:
-    """The periods of the rows' times and of up to ``reach`` later: thirteen a year at most."""
-    if reach > PERIOD:
-        raise ValueError(f"A row cannot reach further than one period of {PERIOD}")
-    ends = F.array(period_of(F.col(time)), period_of(shifted(F.col(time), reach)))
-    return {period for (period,) in rows.select(F.explode(ends)).distinct().collect()}
-
-
-def with_predecessors(periods: Collection[int]) -> set[int]:
-    """The periods and the one before each, which holds what their first rows look back on."""
-    return {*periods, *(period - 1 for period in periods)}
-
-
-def upsert(
-    table: StoredTable, batch: DataFrame, time: str, resolve: Callable[[DataFrame], DataFrame]
-) -> set[int]:
-    """Replace the touched periods by ``resolve`` of their stored and new rows, and name them."""
-    periods = touched_periods(batch, time)
-    both = table.read(periods).unionByName(batch) if table.exists() else batch
-    table.replace_parts(periods, resolve(both), period_of(F.col(time)))
-    return periods
+@dataclass(frozen=True)
+class Periods:
+    """Numbered stretches of whole UTC days. The more rows a day has, the shorter they should be."""
+
+    days: int
+
+    def of(self, instant: Column) -> Column:
+        """The period that holds an instant."""
+        return step_number(instant, self.days * DAY)
+
+    def of_day(self, day: Column) -> Column:
+        """The period that holds a UTC date."""
+        return floor_divide(F.unix_date(day), self.days)
+
+    def touched_by(self, rows: DataFrame, time: str) -> set[int]:
+        """The periods of some rows, whose number the calendar bounds."""
+        return {period for (period,) in rows.select(self.of(F.col(time))).distinct().collect()}
+
+    def extended(self, periods: Collection[int], reach: timedelta) -> set[int]:
+        """The periods and those within ``reach`` after them, or before them if it is negative."""
+        n_periods = reach / (self.days * DAY)
+        offsets = range(min(math.floor(n_periods), 0), max(math.ceil(n_periods), 0) + 1)
+        return {period + offset for period in periods for offset in offsets}
+
+    def upsert(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        time: str,
+        resolve: Callable[[DataFrame], DataFrame],
+    ) -> set[int]:
+        """Replace the touched periods by ``resolve`` of their old and new rows, and name them."""
+        touched = self.touched_by(rows, time)
+        both = table.read(touched).unionByName(rows) if table.exists() else rows
+        table.replace_parts(touched, resolve(both), self.of(F.col(time)))
+        return touched

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loadloom.sources.tables import WEATHER_VARIABLES
 from loadloom.sources.weather import decode, defect
 from loadloom.streaming.inbox import Batch, StreamJob
-from loadloom.streaming.periods import upsert
 
 
 def _archive(batch: Batch) -> None:
@@ -20,8 +19,8 @@ def _archive(batch: Batch) -> None:
     responses, number = batch.rows("weather_responses"), F.lit(batch.number).cast("long")
     ledger, quarantine, archive = map(batch.table, ("ledger", "quarantine", "archive"))
     entries = responses.select("response_id", "fetched_at", number.alias("batch"))
-    periods = upsert(ledger, entries, "fetched_at", _first_deliveries)
-    first_here = ledger.read(periods).where(F.col("batch") == number).select("response_id")
+    touched = batch.periods.upsert(ledger, entries, "fetched_at", _first_deliveries)
+    first_here = ledger.read(touched).where(F.col("batch") == number).select("response_id")
     fresh = responses.dropDuplicates(["response_id"]).join(first_here, "response_id", "left_semi")
     fresh = fresh.withColumns({"city": F.lower("city_name"), "reason": defect()})
 

@@ -36,3 +36,10 @@ def test_job_equals_its_sql(spark, request, capsys, monkeypatch, tables, name):
     expected = run_sql(data_dir, sql_of(name))
     assert expected.num_rows > 0
     assert_same_rows(result.toArrow(), expected, TOLERANCES.get(name, 1e-9))
+
+
+def test_the_time_range_and_the_needed_columns_reach_the_scan(spark, small_dir, capsys):
+    JOBS["fold_summary"](spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(time_utc" in plan
+    assert "ReadSchema: struct<zone_id:bigint,time_utc:timestamp>" in plan

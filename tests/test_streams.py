@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadloom.cli import STREAMS, main
-from loadloom.functions.time import EPOCH, HOUR
+from loadloom.functions.time import DAY, EPOCH, HOUR
 from loadloom.plans import streams_sql
 from loadloom.sources.store import StoredTable
-from loadloom.streaming.periods import PERIOD
+from loadloom.streaming.periods import Periods
 from tests import awkward_tables
 from tests.helpers import arrow_table, assert_same_rows, hour, rows_of, run_sql
 
@@ -29,7 +29,7 @@ RESULTS = {
     "errors": streams_sql.STREAM_FORECAST_ERRORS,
     "weather": streams_sql.STREAM_WEATHER_DECODE,
 }
-PERIOD_START = EPOCH + 700 * PERIOD
+PERIOD_START = EPOCH + 700 * 28 * DAY
 
 
 def deliver(inbox, table, rows):
@@ -38,8 +38,8 @@ def deliver(inbox, table, rows):
     pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def catch_up(spark, stream, folder):
-    main(["stream", stream, "--inbox", str(folder), "--output", f"{folder}/out"])
+def catch_up(spark, stream, folder, *options):
+    main(["stream", stream, "--inbox", str(folder), "--output", f"{folder}/out", *options])
     return STREAMS[stream].read_result(spark, f"{folder}/out")
 
 
@@ -70,16 +70,23 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, awkward_dir, tmp_pat
         assert rows_of(quarantine, "response_id") == [(number,) for number in range(8, 15)]
 
 
-def test_a_late_reading_revises_the_next_period_and_no_other(spark, tmp_path):
-    far = PERIOD_START + 5 * PERIOD
+def test_a_late_reading_revises_the_next_week_and_nothing_else(spark, tmp_path):
+    far = PERIOD_START + 30 * DAY
     deliver(
         tmp_path, "load_readings", [(1, 1, PERIOD_START, 5.0, hour(0)), (2, 1, far, 6.0, hour(0))]
     )
-    before = set(catch_up(spark, "features", tmp_path).inputFiles())
+    before = set(catch_up(spark, "features", tmp_path, "--period-days=1").inputFiles())
     deliver(tmp_path, "load_readings", [(3, 1, PERIOD_START - 168 * HOUR, 4.0, hour(1))])
-    features = catch_up(spark, "features", tmp_path)
+    features = catch_up(spark, "features", tmp_path, "--period-days=1")
     assert rows_of(features, "load_mw", "load_mw_lag_1w") == [(4.0, None), (5.0, 4.0), (6.0, None)]
     assert len(before & set(features.inputFiles())) == 1
+    with pytest.raises(ValueError, match="period_days"):
+        catch_up(spark, "features", tmp_path, "--period-days=2")
+
+
+def test_periods_extend_as_far_as_a_row_can_reach():
+    assert Periods(3).extended({10}, 7 * DAY) == {10, 11, 12, 13}
+    assert Periods(28).extended({10, 20}, -DAY) == {9, 10, 19, 20}
 
 
 def test_a_withdrawn_load_takes_back_its_score(spark, tmp_path):
