@@ -11,17 +11,23 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from loadloom.features.settings import STUDY
+from loadloom.diagnostics.columns import ForecastColumns
+from loadloom.diagnostics.report import write_report
+from loadloom.features.settings import STUDY, StudySettings
+from loadloom.features.table import FeatureTable
+from loadloom.models import experiments
+from loadloom.models.experiments import MODELS
 from loadloom.models.forecaster import Forecaster
 from loadloom.operators.folds import Period
 from loadloom.operators.grids import TimeGrid
-from loadloom.plans.backtests import MODELS
 from loadloom.plans.catalog import JOBS
 from loadloom.plans.features import read_forecast_inputs, store_features
 from loadloom.session import build_session
 from loadloom.sources import load_exports, weather
+from loadloom.sources.city_files import read_city_files
+from loadloom.sources.holidays import french_holidays
 from loadloom.sources.store import StoredTable
-from loadloom.sources.tables import SCHEMAS
+from loadloom.sources.tables import SCHEMAS, ZONE_ORIGINS
 from loadloom.stages import load_fitted, save_fitted
 from loadloom.streaming import load_feed, weather_feed
 from loadloom.streaming.periods import Periods
@@ -70,6 +76,34 @@ def _ingest_load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_exports.ingest_exports(read(spark, arguments.source), grid, arguments.output)
 
 
+def _build_features(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the feature table of a folder of load downloads and weather_{city}.parquet files."""
+    grid = TimeGrid(arguments.start, arguments.end)
+    FeatureTable.build(
+        load_exports.hourly_load(load_exports.read_downloads(spark, arguments.source), grid),
+        read_city_files(spark, arguments.source, arguments.cities),
+        french_holidays(spark, grid.start.year, grid.end.year + 1),
+        StudySettings(grid, tuple(arguments.cities)),
+    ).write(arguments.output)
+
+
+def _backtest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Backtest a model on a stored feature table, and diagnose its forecasts."""
+    table = FeatureTable.read(spark, arguments.features)
+    forecasts = experiments.run_backtest(table, arguments.model, arguments.output)
+    columns = ForecastColumns(tie_break=tuple(ZONE_ORIGINS.columns))
+    sheet = write_report(forecasts, [], f"{arguments.output}/diagnostics", columns)
+    sheet.orderBy("fold_idx").show(truncate=False)
+
+
+def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Tune a model on a stored feature table by random search."""
+    table = FeatureTable.read(spark, arguments.features)
+    search = experiments.run_nested_search if arguments.nested else experiments.run_search
+    result = search(table, arguments.model, arguments.output, arguments.candidates, arguments.seed)
+    result.orderBy("fold_idx" if arguments.nested else "rank_no").show()
+
+
 def _fit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Fit a forecaster and save it with its feature settings."""
     table, candidate = store_features(spark, arguments.data), MODELS[arguments.model]()
@@ -125,13 +159,25 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-weather", _ingest_weather, "responses", "cities", "output")
 
     ingest_load = add("ingest-load", _ingest_load, "source", "output")
-    ingest_load.add_argument("--start", type=_instant, default=STUDY.grid.start)
-    ingest_load.add_argument("--end", type=_instant, default=STUDY.grid.end)
     ingest_load.add_argument("--landed", action="store_true", help="SOURCE holds numbered lines")
 
+    build_features = add("build-features", _build_features, "source", "output")
+    build_features.add_argument("--cities", nargs="+", required=True, help="the largest first")
+    for options in (ingest_load, build_features):
+        options.add_argument("--start", type=_instant, default=STUDY.grid.start)
+        options.add_argument("--end", type=_instant, default=STUDY.grid.end)
+
+    backtest = add("backtest", _backtest, "features", "output")
+
+    search = add("search", _search, "features", "output")
+    search.add_argument("--candidates", type=int, default=experiments.N_CANDIDATES)
+    search.add_argument("--seed", type=int, default=0)
+    search.add_argument("--nested", action="store_true", help="search inside every backtest fold")
+
     fit = add("fit", _fit, "data", "forecaster")
-    fit.add_argument("--model", choices=MODELS, default="boosted")
     fit.add_argument("--before", type=_instant, default=Period().end, help="end of training")
+    for options in (backtest, search, fit):
+        options.add_argument("--model", choices=MODELS, default="boosted")
 
     add("describe", _describe, "forecaster")
 

@@ -47,7 +47,7 @@ def interpolate(
     A run of nulls can be longer than any overlap, so each slice instead learns the nearest known
     points outside it from a summary of one row per slice.
     """
-    sliced = (slices or Slices.of(rows, series.columns)).assign(rows)
+    sliced = (slices or Slices.of(rows, series.keys, [series.time])).assign(rows)
     in_slice = Window.partitionBy(*series.keys, SLICE).orderBy(series.time)
     numbered = sliced.withColumn("_position", F.row_number().over(in_slice).cast("long"))
     placed = with_known_neighbours(numbered, in_slice, value, F.col("_position"))

@@ -25,43 +25,44 @@ PROBES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Slices:
-    """Cut points in the order by ``columns``, as JSON records.
+    """Cut points in the order of a ``key``, as JSON records.
 
     The cuts only balance the work: any cuts give the same result. They are constants of the plan,
     so a retried task puts every row in the same slice again.
     """
 
-    columns: tuple[str, ...]
+    key: Column
     cuts: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Slices:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Find even cuts the way a range partitioner does, from a bounded number of probes."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(SLICES_PER_CORE * cores, n_rows / ROWS_PER_SLICE), MAX_SLICES)
         n_slices = 1 << math.ceil(math.log2(wanted))
         share = min(1.0, n_slices * PROBES_PER_SLICE / max(n_rows, 1))
-        probes = rows.select(F.struct(*columns).alias("key")).sample(share, seed=0)
+        # Groups may follow each other in any order, and a hash is the cheapest to compare.
+        key = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
+        probes = rows.select(key.alias("key")).sample(share, seed=0)
         in_order = probes.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         cuts = F.transform(
             F.sequence(F.lit(1), F.lit(n_slices - 1)),
             lambda cut: F.to_json(F.get("keys", (cut / n_slices * F.size("keys")).cast("int"))),
         )
-        return cls(tuple(columns), tuple(in_order.select(F.array_compact(cuts)).first()[0]))
+        return cls(key, tuple(in_order.select(F.array_compact(cuts)).first()[0]))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by a binary search with one projection per step."""
-        rows = rows.withColumns({"_key": F.struct(*self.columns), SLICE: F.lit(0)})
+        """Add each row's slice number, by a binary search that stays inside generated code."""
+        rows = rows.withColumns({"_key": self.key, SLICE: F.lit(0)})
         cuts_type = ArrayType(rows.schema["_key"].dataType)
-        descend = F.expr(f"2 * {SLICE} + int(_key >= get(_midpoints, {SLICE}))")
         stride = len(self.cuts) + 1
         while stride > 1:
             midpoints = F.lit(f"[{','.join(self.cuts[stride // 2 - 1 :: stride])}]")
-            rows = rows.withColumn("_midpoints", F.from_json(midpoints, cuts_type))
-            rows = rows.withColumn(SLICE, descend)
+            is_beyond = F.col("_key") >= F.get(F.from_json(midpoints, cuts_type), SLICE)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_beyond.cast("int"))
             stride //= 2
-        return rows.drop("_key", "_midpoints")
+        return rows.drop("_key")
 
 
 def join_slice_context(sliced: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +104,7 @@ def running_sums(
     ``order`` must tell the rows of a group apart, and terms must not be null. Pass ``slices``
     found on a cheaper table of the same shape if ``rows`` is costly to compute.
     """
-    sliced = (slices or Slices.of(rows, [*keys, *order])).assign(rows)
+    sliced = (slices or Slices.of(rows, keys, order)).assign(rows)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

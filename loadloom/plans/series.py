@@ -94,7 +94,7 @@ def _own_resolution(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slic
     """All current readings, and slices of their order found by scanning only the raw keys."""
     readings = read_table(spark, data_dir, "load_readings")
     series = current_readings(readings).select(*ZONE_SERIES.columns, "load_mw")
-    return series, Slices.of(readings, ZONE_SERIES.columns)
+    return series, Slices.of(readings, ZONE_SERIES.keys, [ZONE_SERIES.time])
 
 
 def _by_position(

@@ -32,7 +32,9 @@ def groups_of(rows):
 
 def test_slices_split_a_hot_key_and_its_ties(spark, skewed):
     table = frame(spark, SCHEMA, skewed)
-    sizes = rows_of(Slices.of(table, table.columns).assign(table).groupBy(SLICE).count(), "count")
+    sizes = rows_of(
+        Slices.of(table, ["key"], ["value", "id"]).assign(table).groupBy(SLICE).count(), "count"
+    )
     assert max(sizes)[0] < 2 * len(skewed) / len(sizes)
     assert len(sizes) >= 8
 
@@ -40,7 +42,7 @@ def test_slices_split_a_hot_key_and_its_ties(spark, skewed):
 @pytest.mark.parametrize("alter", [tuple, lambda cuts: cuts[::-1], lambda cuts: ()])
 def test_running_sums_are_right_for_any_cuts(spark, skewed, alter):
     table = frame(spark, SCHEMA, skewed)
-    slices = Slices.of(table, table.columns)
+    slices = Slices.of(table, ["key"], ["value", "id"])
     slices = replace(slices, cuts=alter(slices.cuts))
     summed = running_sums(table, ["key"], ["value", "id"], {"v": F.col("value")}, slices)
     expected = []
