@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import add
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 Key = tuple[int | str, ...]
 Partial = tuple[Key, np.ndarray]
 
+CORES_PER_SALT = 16
 _CELLS_PER_PIECE = 1 << 18
 _RECORDS_PER_BATCH = 64
 _OPEN_GROUPS = 4096
@@ -78,15 +79,27 @@ def reduce_arrays(
     def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _write_pieces(combined(_read_pieces(batches)).items())
 
-    pieces = rows.mapInArrow(in_task, _PIECES).repartition("key", "piece")
-    table = pieces.mapInArrow(across_tasks, _PIECES).toArrow()
-    in_order = sorted(_read_pieces(table.to_batches()), key=lambda item: item[0])
+    pieces = rows.mapInArrow(in_task, _PIECES)
+    for salt in _merge_salts(rows):
+        pieces = _regrouped(pieces, ["key", "piece"], salt).mapInArrow(across_tasks, _PIECES)
+    in_order = sorted(_read_pieces(pieces.toArrow().to_batches()), key=lambda item: item[0])
     return {
         tuple(json.loads(key)): np.concatenate([piece for _, piece in same_key], axis=-1)
         for key, same_key in groupby(in_order, key=lambda item: item[0][0])
     }
 
 
+def _merge_salts(rows: DataFrame) -> list[Column]:
+    """A salt per level of merging. A large cluster has too many tasks to merge in one level."""
+    n_salts = rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_SALT
+    return [F.spark_partition_id() % n_salts, F.lit(0)] if n_salts > 1 else [F.lit(0)]
+
+
+def _regrouped(partials: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    salted = partials.withColumn("_salt", salt).repartition(*keys, "_salt")
+    return salted.sortWithinPartitions(*keys, "_salt")
+
+
 def _write_pieces(pieces: Iterable[tuple[tuple[str, int], np.ndarray]]) -> Iterator[pa.RecordBatch]:
     records = (
         {"key": key, "piece": number, "shape": json.dumps(piece.shape), "cells": _to_bytes(piece)}
@@ -164,23 +177,28 @@ def from_group_moments(
                 yield dict(zip(keys, key)) | moments.to_record()
         yield from (dict(zip(keys, key)) | moments.to_record() for key, moments in totals.items())
 
-    def result_records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def merged_records(to_records: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for key, records in groupby(_to_records(batches), lambda row: {k: row[k] for k in keys}):
             moments = reduce(add, map(Moments.from_record, records))
-            yield from (key | record for record in finish(moments))
+            yield from (key | record for record in to_records(moments))
 
     vectors = rows.select(*keys, vector.alias("_vector"))
-    per_task = _map_records(vectors, partial_records, partial_type)
-    if keys:
-        together = per_task.repartition(*keys).sortWithinPartitions(*keys)
-    else:
-        together = per_task.repartition(1)
-    return _map_records(together, result_records, result_type)
+    partials = _map_records(vectors, partial_records, partial_type)
+    *first_salts, last_salt = _merge_salts(rows)
+    for salt in first_salts:
+        together = _regrouped(partials, keys, salt)
+        partials = _map_records(together, partial(merged_records, _unfinished), partial_type)
+    together = _regrouped(partials, keys, last_salt)
+    return _map_records(together, partial(merged_records, finish), result_type)
+
+
+def _unfinished(moments: Moments) -> list[dict]:
+    return [moments.to_record()]
 
 
 def moments_of(rows: DataFrame, vector: Column) -> Moments | None:
     """The moments of a vector without nulls over all rows, or None if there are no rows."""
-    found = from_group_moments(rows, [], vector, lambda moments: [moments.to_record()], _MOMENTS)
+    found = from_group_moments(rows, [], vector, _unfinished, _MOMENTS)
     return next((Moments.from_record(record.asDict()) for record in found.collect()), None)
 
 
