@@ -78,15 +78,16 @@ def load_fitted(spark: SparkSession, folder: str) -> Any:
 
 
 def _encode(value: Any, folder: str) -> Any:
-    subfolder = uuid.uuid4().hex if isinstance(value, (DataFrame, MLWritable)) else None
     match value:
         case _ if dataclasses.is_dataclass(value):
             fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
             return {"dataclass": _class_name(value), "fields": _encode(fields, folder)}
         case DataFrame():
+            subfolder = f"table-{uuid.uuid4().hex}"
             value.write.parquet(f"{folder}/{subfolder}")
             return {"table": subfolder}
         case MLWritable():
+            subfolder = f"model-{uuid.uuid4().hex}"
             value.save(f"{folder}/{subfolder}")
             return {"model": _class_name(value), "subfolder": subfolder}
         case np.ndarray():

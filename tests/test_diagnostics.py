@@ -7,10 +7,10 @@ import pytest
 from loadloom.diagnostics import horizons, intervals, lorenz, metrics, reliability, residuals
 from loadloom.diagnostics.columns import ForecastColumns
 from loadloom.plans import assessment
-from loadloom.profiling.summary import sketch_series
+from loadloom.plans.series import approx_load_profile
 from loadloom.sources.store import StoredTable
-from loadloom.sources.tables import ZONE_SERIES, read_table
-from tests.helpers import INF, NAN, frame, hour, rows_of
+from loadloom.sources.tables import read_table
+from tests.helpers import INF, NAN, frame, hour, rows_of, write_table
 
 COLUMNS = ForecastColumns("y", "p", "low", "high", tie_break=("id",))
 
@@ -32,6 +32,20 @@ def large_groups():
     return pd.concat(groups, ignore_index=True)
 
 
+@pytest.fixture(scope="module")
+def large_dir(spark, large_groups, tmp_path_factory):
+    rows = [
+        (n, model, 0, 1, hour(0), y, p, None, None) for n, model, y, p in large_groups.itertuples()
+    ]
+    unusable = [
+        (-1, "one", 0, 1, hour(0), NAN, 1.0, None, None),
+        (-2, "none", 0, 1, hour(0), 1.0, None, None, None),
+    ]
+    folder = tmp_path_factory.mktemp("large")
+    write_table(folder, "backtest_forecasts", rows + unusable)
+    return str(folder)
+
+
 def test_error_metrics(spark):
     [found] = rows_of(
         metrics.error_metrics(pairs(spark, [100, 200, 300], [110, 180, 300]), [], COLUMNS)
@@ -77,18 +91,17 @@ def test_unknown_kinds_of_diagram_are_refused(spark):
         residuals.residuals_by_period(spark.range(1), [], ["week"])
 
 
-def test_the_gini_estimate_keeps_its_bound(spark, large_groups):
-    found = lorenz.estimate_gini(spark.createDataFrame(large_groups), ["model"], columns=COLUMNS)
+def test_the_gini_estimate_keeps_its_bound(spark, large_groups, large_dir):
+    found = assessment.approx_gini(spark, large_dir)
     for row, (model, group) in zip(rows_of(found), large_groups.groupby("model"), strict=True):
         exact = 2 * (group.y * (group.p.rank() - 0.5)).sum() / len(group) / group.y.sum() - 1
-        assert row == (model, len(group), pytest.approx(exact, abs=1.5 / 1024))
+        assert row == (model, 0, len(group), pytest.approx(exact, abs=1.5 / 1024))
 
 
-def test_sketched_bins_are_exact_for_their_edges(spark, large_groups):
-    table = spark.createDataFrame(large_groups)
-    found = reliability.sketched_reliability_bins(table, ["model"], columns=COLUMNS).toPandas()
+def test_sketched_bins_are_exact_for_their_edges(spark, large_groups, large_dir):
+    found = assessment.approx_reliability(spark, large_dir).toPandas()
     for model, group in large_groups.groupby("model"):
-        bins, n = found[found.model == model].sort_values("bin_no"), len(group)
+        bins, n = found[found.model_name == model].sort_values("bin_no"), len(group)
         assert bins.bin_no.tolist() == list(range(1, 10))
         assert bins.upper_edge.iloc[-1] == group.p.max()
         place = np.searchsorted(bins.upper_edge, group.p) + 1
@@ -96,14 +109,16 @@ def test_sketched_bins_are_exact_for_their_edges(spark, large_groups):
             assert (group.p < row.upper_edge).sum() <= (row.bin_no / 9 + 0.001) * n + 1
             assert (group.p <= row.upper_edge).sum() >= (row.bin_no / 9 - 0.001) * n - 1
             assert row.n_rows == (place == row.bin_no).sum()
-            assert row.mean_y == pytest.approx(group.y[place == row.bin_no].mean(), nan_ok=True)
+            assert row.mean_load_mw == pytest.approx(
+                group.y[place == row.bin_no].mean(), nan_ok=True
+            )
 
 
-def test_series_sketches_are_close(spark):
+def test_series_sketches_are_close(spark, tmp_path):
     rows = [(1, hour(n % 20_000), float(n)) for n in range(30_000)]
     rows += [(2, hour(0), load) for load in (None, NAN, INF)]
-    table = frame(spark, "zone_id long, time_utc timestamp, load_mw double", rows)
-    large, empty = rows_of(sketch_series(table, ZONE_SERIES, "load_mw"))
+    write_table(tmp_path, "load_readings", [(n, *row, hour(0)) for n, row in enumerate(rows)])
+    large, empty = rows_of(approx_load_profile(spark, str(tmp_path)))
     assert large[:5] == (1, 30_000, 0, 0.0, 29_999.0)
     assert large[5] == pytest.approx(20_000, rel=0.05)
     assert large[6:] == pytest.approx((7_500, 15_000, 22_500), abs=300)

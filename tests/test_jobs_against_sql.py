@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,20 +23,36 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir"])
+def started(request, spark):
+    """The input folder, and the selected jobs running on it a few at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params for item in request.session.items if "started" in item.fixturenames
+    ]
+    names = [params["name"] for params in selected if params["started"] == request.param]
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "awkward_dir":
+            # These runs take the plans that large inputs get.
+            patch.setattr("loadloom.operators.rows.SMALL_BYTES_PER_CORE", 0)
+        yield data_dir, {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_job_equals_its_sql(spark, request, capsys, monkeypatch, tables, name):
-    if tables == "awkward_dir":
-        # These runs take the plans that large inputs get.
-        monkeypatch.setattr("loadloom.operators.rows.SMALL_BYTES_PER_CORE", 0)
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
+def test_job_equals_its_sql(started, capsys, name):
+    data_dir, runs = started
+    result, rows = runs[name].result()
+    expected = run_sql(data_dir, sql_of(name))
+    assert expected.num_rows > 0
+    assert_same_rows(rows, expected, TOLERANCES.get(name, 1e-9))
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    expected = run_sql(data_dir, sql_of(name))
-    assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected, TOLERANCES.get(name, 1e-9))
 
 
 def test_the_time_range_and_the_needed_columns_reach_the_scan(spark, small_dir, capsys):
