@@ -54,8 +54,9 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, by a binary search that stays inside generated code."""
-        rows = rows.withColumns({"_key": self.key, SLICE: F.lit(0)})
-        cuts_type = ArrayType(rows.schema["_key"].dataType)
+        cuts_type = ArrayType(rows.select(self.key).schema[0].dataType.toNullable())
+        # Cast once here, or every comparison would copy the key into the type of the cuts.
+        rows = rows.withColumns({"_key": self.key.cast(cuts_type.elementType), SLICE: F.lit(0)})
         stride = len(self.cuts) + 1
         while stride > 1:
             midpoints = F.lit(f"[{','.join(self.cuts[stride // 2 - 1 :: stride])}]")

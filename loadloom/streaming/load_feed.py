@@ -11,6 +11,7 @@ from loadloom.functions.missing import finite_or_null
 from loadloom.functions.time import DAY, HOUR, is_on_step, shifted, step_number, utc_date
 from loadloom.operators.long_series import in_blocks
 from loadloom.operators.rows import Series
+from loadloom.session import in_parallel
 from loadloom.sources.tables import HORIZON_COLUMNS, current_forecasts, current_readings
 from loadloom.streaming.inbox import Batch, StreamJob
 
@@ -70,11 +71,13 @@ def _features_by_time(hours: DataFrame, series: Series) -> DataFrame:
 
 def _update_errors(batch: Batch) -> None:
     """A join of two streams cannot take back a match, so the touched days are scored anew."""
-    new_readings, new_forecasts = map(batch.rows, ("load_readings", "horizon_forecasts"))
     load, forecasts, errors = map(batch.table, ("load", "forecasts", "errors"))
     periods, horizon = batch.periods, max(HORIZON_COLUMNS) * HOUR
-    measured = periods.upsert(load, new_readings, "time_utc", current_readings)
-    issued = periods.upsert(forecasts, new_forecasts, "prediction_time", current_forecasts)
+    upserts = [
+        (load, batch.rows("load_readings"), "time_utc", current_readings),
+        (forecasts, batch.rows("horizon_forecasts"), "prediction_time", current_forecasts),
+    ]
+    measured, issued = in_parallel(load.spark, lambda upsert: periods.upsert(*upsert), upserts)
     revised = measured | periods.extended(issued, horizon)
     pairs = matched_pairs(forecasts.read(periods.extended(revised, -horizon)), load.read(revised))
     errors.replace_parts(revised, errors_by_day(pairs), periods.of_day(F.col("day_utc")))
