@@ -46,8 +46,8 @@ def read_downloads(spark: SparkSession, folder: str, default_zone: int = 0) -> D
     """The numbered lines of export files exactly as they were downloaded into ``folder``.
 
     A file's zone is named by a ``zone_id=...`` folder above it, and its export time is when it
-    was last modified. Large files are read in pieces: a first scan counts the lines of each piece,
-    which tells the second where that piece's numbers start.
+    was last modified. Large files are read in pieces, and the line counts of the pieces tell where
+    the numbers of each start.
     """
     names = f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}"
     files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names)
@@ -62,6 +62,8 @@ def read_downloads(spark: SparkSession, folder: str, default_zone: int = 0) -> D
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_piece"),
     )
+    # A second scan could cut other pieces if the cluster has grown or shrunk in between.
+    lines = materialize(lines, "downloads")
     pieces = lines.groupBy("file_id", "_piece").agg(
         F.count("*").alias("_n_lines"), F.max("line_no").alias("_last_id")
     )
