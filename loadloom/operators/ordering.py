@@ -35,11 +35,17 @@ class Slices:
     cuts: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rows_per_slice: int = ROWS_PER_SLICE,
+    ) -> Slices:
         """Find even cuts the way a range partitioner does, from a bounded number of probes."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(SLICES_PER_CORE * cores, n_rows / ROWS_PER_SLICE), MAX_SLICES)
+        wanted = min(max(SLICES_PER_CORE * cores, n_rows / rows_per_slice), MAX_SLICES)
         n_slices = 1 << math.ceil(math.log2(wanted))
         share = min(1.0, n_slices * PROBES_PER_SLICE / max(n_rows, 1))
         # Groups may follow each other in any order, and a hash is the cheapest to compare.
