@@ -31,17 +31,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder inside the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
-    The copy is scratch: the folder made for it here is removed when the application ends.
-    """
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, where the loss of an executor cannot hurt."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    file_system, scratch = _locate(spark, path)
-    file_system.deleteOnExit(scratch)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
