@@ -48,6 +48,11 @@ def document_key() -> Column:
     )
 
 
+def id_of(key: Column) -> Column:
+    """The ``doc_id`` in a ``document_key``."""
+    return F.when(~key["lacks_id"], key["id"])
+
+
 def carry(columns: Columns = ("*",)) -> Column:
     """The caller's columns in one struct, where no working column can clash with them."""
     return F.struct(*columns).alias(CARRIED)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm import settings
-from loadloom.llm.documents import text_bytes
+from loadloom.llm.documents import BLANKS, text_bytes, whole_text
+from loadloom.llm.graph_search import GraphIndex
 from loadloom.llm.sharding import assign_shards
 from loadloom.llm.succession import with_next_document
 from loadloom.llm.token_counts import with_token_counts
+from loadloom.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
 from loadloom.llm.winnowing import Winnowing, as_text, likeness
 from loadloom.operators.rows import spread
 from loadloom.sources.tables import read_table
@@ -60,6 +62,18 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "positions")
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a network that has not seen the labels of the held-out third."""
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return with_toxicity(docs, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every text, and whether it overflows the model's context."""
     tokenizer = settings.tokenizer_file(settings.COUNTING_TOKENIZER, tokenizer_dir)
@@ -71,6 +85,26 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id among the near copies that it is linked to."""
+    components = settings.NEAR_DEDUP.components(_documents(spark, data_dir))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    cut = settings.PASSAGE_DEDUP.remove_repeats(_documents(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace(whole_text(), BLANKS, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest for those whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % settings.QUERY_ID_STEP == 0)
+    return GraphIndex.build(vectors).search(queries, settings.N_NEIGHBOURS)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -86,5 +120,14 @@ def bpe_round_trip(
     )
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from; the others are kept for judging it."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")

@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 
 from loadloom.llm.bpe import BytePairCodec, Vocabulary
 from loadloom.llm.mixing import Curriculum, schedules_in_turn
+from loadloom.llm.simhash import SimHashDedup
+from loadloom.llm.substring_dedup import SubstringDedup
 
 N_SHARDS = 40
 CONTEXT_TOKENS = 1024
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_50k.tiktoken"
+N_NEIGHBOURS = 10
+QUERY_ID_STEP = 100
+
+NEAR_DEDUP = SimHashDedup(shingle_words=3, max_distance=2)
+PASSAGE_DEDUP = SubstringDedup(window_words=20)
 
 # A source that fades, one that grows and one that peaks halfway, with mean weights of 3, 1 and 2.
 SCHEDULES = ((4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (1.5, 2.5, 1.5))
