@@ -40,9 +40,10 @@ def training_data(table: FeatureTable) -> TrainingData:
     """The rows of a feature table that can teach or test a model: those with a positive target."""
     target, horizons = table.settings.target, table.settings.covariate_horizons
     usable = table.where(F.col(target) > 0)
+    weather = frozenset(name for name in table.features if name.startswith("weather_"))
     if shared := SharedFeatures.if_small(table.covariates, ZONE_ORIGINS.time, horizons):
-        return TrainingData(usable.origins, ZONE_ORIGINS, LOAD_FEATURES, target, shared)
-    return TrainingData(usable.wide(), ZONE_ORIGINS, usable.features, target)
+        return TrainingData(usable.origins, ZONE_ORIGINS, LOAD_FEATURES, target, shared, weather)
+    return TrainingData(usable.wide(), ZONE_ORIGINS, usable.features, target, coarse=weather)
 
 
 @dataclass(frozen=True)

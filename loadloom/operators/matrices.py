@@ -52,12 +52,14 @@ def reduce_arrays(
     rows: DataFrame,
     partials: Callable[[pa.RecordBatch], Iterable[Partial]],
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    finish: Callable[[Key, np.ndarray], np.ndarray] | None = None,
 ) -> dict[Key, np.ndarray]:
     """Combine, key by key, the arrays that ``partials`` yields for each batch of rows.
 
     The keys and shapes must be set by a model, not by the amount of data, because the result is
     returned in memory. Each task combines its own arrays first. Large ones are then cut along
-    their last axis, so ``combine`` must treat the positions on that axis independently.
+    their last axis, so ``combine`` must treat the positions on that axis independently. With
+    ``finish``, arrays stay whole, and only what it makes of each total leaves the cluster.
     """
 
     def combined(items: Iterable[tuple]) -> dict:
@@ -71,17 +73,19 @@ def reduce_arrays(
         yield from _write_pieces(
             ((json.dumps(key), number), piece)
             for key, array in totals.items()
-            for number, piece in enumerate(
-                np.array_split(array, array.size // _CELLS_PER_PIECE + 1, axis=-1)
-            )
+            for number, piece in enumerate([array] if finish else _cut(array))
         )
 
-    def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _write_pieces(combined(_read_pieces(batches)).items())
+    def across_tasks(is_last: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = combined(_read_pieces(batches))
+        if is_last and finish:
+            totals = {at: finish(tuple(json.loads(at[0])), total) for at, total in totals.items()}
+        yield from _write_pieces(totals.items())
 
-    pieces = rows.mapInArrow(in_task, _PIECES)
-    for salt in _merge_salts(rows):
-        pieces = _regrouped(pieces, ["key", "piece"], salt).mapInArrow(across_tasks, _PIECES)
+    pieces, salts = rows.mapInArrow(in_task, _PIECES), _merge_salts(rows)
+    for salt in salts:
+        merge = partial(across_tasks, salt is salts[-1])
+        pieces = _regrouped(pieces, ["key", "piece"], salt).mapInArrow(merge, _PIECES)
     in_order = sorted(_read_pieces(pieces.toArrow().to_batches()), key=lambda item: item[0])
     return {
         tuple(json.loads(key)): np.concatenate([piece for _, piece in same_key], axis=-1)
@@ -89,6 +93,10 @@ def reduce_arrays(
     }
 
 
+def _cut(array: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(array, array.size // _CELLS_PER_PIECE + 1, axis=-1)
+
+
 def _merge_salts(rows: DataFrame) -> list[Column]:
     """A salt per level of merging. A large cluster has too many tasks to merge in one level."""
     n_salts = rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_SALT
