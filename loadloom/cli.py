@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from loadloom.diagnostics.columns import ForecastColumns
+from loadloom.diagnostics.horizons import review_origins
 from loadloom.diagnostics.report import write_report
 from loadloom.features.settings import STUDY, StudySettings
 from loadloom.features.table import FeatureTable
@@ -27,10 +28,10 @@ from loadloom.sources import load_exports, weather
 from loadloom.sources.city_files import read_city_files
 from loadloom.sources.holidays import french_holidays
 from loadloom.sources.store import StoredTable
-from loadloom.sources.tables import SCHEMAS, ZONE_ORIGINS
+from loadloom.sources.tables import SCHEMAS, ZONE_ORIGINS, read_table
+from loadloom.sources.upserts import Periods
 from loadloom.stages import load_fitted, save_fitted
 from loadloom.streaming import load_feed, weather_feed
-from loadloom.streaming.periods import Periods
 
 STREAMS = {
     "load": load_feed.CURRENT_LOAD,
@@ -69,6 +70,19 @@ def _ingest_weather(spark: SparkSession, arguments: argparse.Namespace) -> None:
     weather.ingest_weather(responses, cities, arguments.output)
 
 
+def _ingest_city_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store a folder of weather_{city}.parquet files, or those of some cities, as one table."""
+    rows = read_city_files(spark, arguments.source, arguments.cities).distinct()
+    StoredTable(spark, arguments.output).write(rows)
+
+
+def _review(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the forecasts at the zones and origins that a Parquet table lists, beside the load."""
+    tables = (read_table(spark, arguments.data, name) for name in ("horizon_forecasts", "load_readings"))
+    lines = review_origins(*tables, spark.read.parquet(arguments.origins))
+    StoredTable(spark, arguments.output).write(lines)
+
+
 def _ingest_load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn a folder of load exports into the hourly load table."""
     read = load_exports.read_landed if arguments.landed else load_exports.read_downloads
@@ -158,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest-weather", _ingest_weather, "responses", "cities", "output")
 
+    city_files = add("ingest-city-files", _ingest_city_files, "source", "output")
+    city_files.add_argument("--cities", nargs="+")
+
+    add("review", _review, "data", "origins", "output")
+
     ingest_load = add("ingest-load", _ingest_load, "source", "output")
     ingest_load.add_argument("--landed", action="store_true", help="SOURCE holds numbered lines")
 

@@ -23,5 +23,5 @@ def folder_name(text: Column) -> Column:
 
 
 def unescaped(path: Column) -> Column:
-    """A file name or path as Spark's ``_metadata`` gives it, without its percent escapes."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    """A file name or path without its percent escapes, or null if one of them is broken."""
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -94,10 +94,17 @@ def origin_spans(
 
 
 def expand_spans(spans: DataFrame, step: timedelta, time: str) -> DataFrame:
-    """One row per origin of each span that ``origin_spans`` found."""
+    """One row per origin of each span that ``origin_spans`` found.
+
+    Spans are tiny but yield many rows. They are dealt out to a fixed number of tasks, since
+    adaptive execution would judge by their bytes and give them all to one.
+    """
+    spark = spans.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     first, last = F.col("first_origin"), F.col("last_origin")
     offsets = F.explode(F.sequence(F.lit(0), steps_between(first, last, step)))
-    origins = spans.withColumn("_offset", offsets)
+    origins = spans.repartition(n_tasks, *spans.columns).withColumn("_offset", offsets)
     origins = origins.withColumn(time, shifted(first, step, F.col("_offset")))
     return origins.drop("first_origin", "last_origin", "_offset")
 

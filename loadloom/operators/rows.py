@@ -65,6 +65,16 @@ def row_at(rows: DataFrame, series: Series, instant: datetime) -> DataFrame:
     return found
 
 
+def rows_at(rows: DataFrame, series: Series, chosen: DataFrame) -> DataFrame:
+    """Each chosen series and instant with ``n_found`` rows there, and the row if it is just one."""
+    others = F.struct(*rows.drop(*series.columns).columns)
+    found = rows.join(chosen, series.columns, "left_semi").groupBy(*series.columns)
+    found = found.agg(F.count("*").alias("n_found"), F.first(others).alias("_row"))
+    wanted = chosen.select(*series.columns).distinct().join(found, series.columns, "left")
+    only = wanted.withColumn("_row", F.when(F.col("n_found") == 1, F.col("_row")))
+    return only.select(*series.columns, F.zeroifnull("n_found").alias("n_found"), "_row.*")
+
+
 def head(rows: DataFrame, series: Series, count: int, number_col: str = "row_no") -> DataFrame:
     """Each series' first rows, numbered from 1. Spark applies the limit before the shuffle."""
     numbered = rows.withColumn(number_col, F.row_number().over(series.in_order))

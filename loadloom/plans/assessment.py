@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from loadloom.diagnostics import (
     residuals,
 )
 from loadloom.diagnostics.columns import LOAD
-from loadloom.sources.tables import current_forecasts, current_readings, read_table
+from loadloom.functions.time import WEEK
+from loadloom.operators.grids import expand_spans, origin_spans
+from loadloom.sources.tables import ZONE_ORIGINS, current_forecasts, current_readings, read_table
 from loadloom.storage import new_folder
 
 MODEL = ("model_name",)
@@ -140,6 +144,14 @@ def horizon_forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return horizons.forecast_view(forecasts, read_table(spark, data_dir, "load_readings"))
 
 
+def chosen_origin_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review one origin a week from each zone's first, refusing those without just one forecast."""
+    forecasts = read_table(spark, data_dir, "horizon_forecasts")
+    spans = origin_spans(forecasts, ZONE_ORIGINS, warmup=timedelta(0), horizon=timedelta(0))
+    weekly = expand_spans(spans, WEEK, ZONE_ORIGINS.time)
+    return horizons.review_origins(forecasts, read_table(spark, data_dir, "load_readings"), weekly)
+
+
 def horizon_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error grows with the horizon; horizon 0 pools them all."""
     forecasts = current_forecasts(read_table(spark, data_dir, "horizon_forecasts"))

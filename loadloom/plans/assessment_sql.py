@@ -275,6 +275,30 @@ UNION ALL
 SELECT zone_id, 'forecast', time_utc, prediction_time, CASE WHEN isfinite(p) THEN p END
 FROM expected JOIN shown USING (zone_id, prediction_time)"""
 
+CHOSEN_ORIGIN_REVIEW = f"""
+WITH {_EXPECTED_LOADS},
+weekly AS (
+    SELECT zone_id, unnest(generate_series(min(prediction_time), max(prediction_time), to_hours(168)))
+           AS prediction_time
+    FROM horizon_forecasts GROUP BY zone_id
+),
+chosen AS (
+    SELECT zone_id, prediction_time, count(issue_id) AS n_found
+    FROM weekly LEFT JOIN horizon_forecasts USING (zone_id, prediction_time) GROUP BY ALL
+)
+SELECT zone_id, prediction_time, if(time_utc <= prediction_time, 'past', 'future') AS line_kind,
+       time_utc, load_mw
+FROM readings JOIN chosen USING (zone_id)
+WHERE n_found = 1 AND epoch_us(time_utc) % 3600000000 = 0
+  AND time_utc BETWEEN prediction_time - to_hours(168) AND prediction_time + to_hours(24)
+UNION ALL
+SELECT zone_id, prediction_time, 'forecast', time_utc, CASE WHEN isfinite(p) THEN p END
+FROM expected JOIN chosen USING (zone_id, prediction_time) WHERE n_found = 1
+UNION ALL
+SELECT zone_id, prediction_time, if(n_found = 0, 'no_forecast', 'several_forecasts'),
+       prediction_time, NULL
+FROM chosen WHERE n_found != 1"""
+
 MATCHED_PAIRS = f"""
 {_EXPECTED_LOADS},
 pairs AS (

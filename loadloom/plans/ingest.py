@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from loadloom.features.settings import STUDY
 from loadloom.functions.time import utc
 from loadloom.sources import load_exports, weather
-from loadloom.sources.store import StoredTable
+from loadloom.sources.city_files import land_city_files, read_city_files
 from loadloom.sources.tables import read_table
-from loadloom.storage import new_folder
+from loadloom.storage import new_folder, scratch_folder
 
 FIRST_RUN_CUTOFF = utc(2025, 6, 8)
 
@@ -39,6 +39,13 @@ def weather_ingest_resume(
     return weather.summarize_runs(weather.ingest_weather(responses, cities, output))
 
 
+def city_weather_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the weather as one file per city with nanosecond times, and read that folder back."""
+    landing = scratch_folder(spark, "city-files")
+    land_city_files(read_table(spark, data_dir, "city_weather"), landing)
+    return read_city_files(spark, landing).distinct()
+
+
 def load_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the export lines as CSV files and ingest that folder into the hourly load table."""
     landing = new_folder(spark, "exports")
@@ -54,9 +61,9 @@ def load_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_history_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the live feed into the stored history, starting that from the exports if need be."""
-    history = StoredTable(spark, output or new_folder(spark, "history"))
-    if not history.exists():
+    history = load_exports.open_history(spark, output or new_folder(spark, "history"))
+    if not history.stored.exists():
         lines = read_table(spark, data_dir, "load_export_lines")
-        history.write(load_exports.history_from_exports(lines, STUDY.grid))
+        history.upsert(load_exports.history_from_exports(lines, STUDY.grid))
     readings = read_table(spark, data_dir, "load_readings")
     return load_exports.merge_feed(history, readings, STUDY.grid).drop("reading_id")

@@ -99,6 +99,15 @@ SELECT file_id, status, count(*) AS n_lines, min(line_no) AS first_line_no
 FROM judged
 GROUP BY file_id, status"""
 
+_FINITE_VALUES = ", ".join(
+    f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in WEATHER_VARIABLES
+)
+
+CITY_WEATHER_FILES_INGEST = f"""
+SELECT DISTINCT city, time_utc, {_FINITE_VALUES}
+FROM city_weather
+WHERE year(timezone('UTC', time_utc)) BETWEEN 1678 AND 2261"""
+
 CURRENT_READINGS = """
 readings AS (
     SELECT zone_id, time_utc, reading_id, CASE WHEN isfinite(load_mw) THEN load_mw END AS load_mw,

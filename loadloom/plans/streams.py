@@ -25,8 +25,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep lags and the daily median current, revising every row that a late reading touches."""
-    stored = _replay(load_feed.LAG_FEATURES, spark, data_dir, output)
-    return stored.drop("reading_id", "received_at")
+    return _replay(load_feed.LAG_FEATURES, spark, data_dir, output)
 
 
 def stream_weather_decode(

@@ -1,16 +1,30 @@
-"""Weather kept as one Parquet file per city, the layout that single-machine scripts leave."""
+"""Weather kept as one Parquet file per city, the layout that single-machine scripts use.
+
+A file is called ``weather_{city}.parquet``, with percent escapes for what a name cannot hold. It
+has no city column, and its ``time`` is in nanoseconds, as pandas writes it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.missing import finite_or_null
 from loadloom.functions.names import unescaped
-from loadloom.functions.time import from_epoch_nanos
-from loadloom.sources.tables import WEATHER_VARIABLES
+from loadloom.functions.time import from_epoch_nanos, utc
+from loadloom.operators.rows import time_slice
+from loadloom.sources.tables import CITY_SERIES, WEATHER_VARIABLES
+from loadloom.sources.task_files import published
+
+# The whole years that 64 bits of nanoseconds can express.
+NANOSECOND_YEARS = (utc(1678, 1, 1), utc(2262, 1, 1))
 
 
 def read_city_files(
@@ -19,19 +33,45 @@ def read_city_files(
     cities: Sequence[str] | None = None,
     nanosecond_times: bool = True,
 ) -> DataFrame:
-    """The files ``weather_{city}.parquet`` as one table shaped like ``city_weather``.
+    """The weather files of a folder as one table shaped like ``city_weather``.
 
     Only the files of ``cities`` are opened if those are given. Spark has no nanosecond timestamp,
-    which is what pandas writes, so such a ``time`` column is read as an integer and converted.
+    so such a ``time`` column is read as an integer and converted.
     """
     time_type = "bigint" if nanosecond_times else "timestamp"
     schema = ", ".join([f"time {time_type}", *[f"{name} float" for name in WEATHER_VARIABLES]])
-    paths = [f"{folder}/weather_{city}.parquet" for city in (["*"] if cities is None else cities)]
-    path = unescaped(F.col("_metadata.file_path"))
+    files = spark.read.schema(schema).option("pathGlobFilter", "weather_*.parquet").parquet(folder)
+    stem = F.regexp_extract(unescaped(F.col("_metadata.file_name")), r"(?s)_(.*)\.parquet", 1)
     time = from_epoch_nanos(F.col("time")) if nanosecond_times else F.col("time")
-    files = spark.read.schema(schema).parquet(*paths)
-    return files.select(
-        F.regexp_extract(path, r".*/weather_([^/]+)\.parquet", 1).alias("city"),
+    rows = files.select(
+        F.coalesce(unescaped(stem), stem).alias("city"),
         time.alias("time_utc"),
         *[finite_or_null(F.col(name)).alias(name) for name in WEATHER_VARIABLES],
     )
+    return rows if cities is None else rows.where(F.col("city").isin(*cities))
+
+
+def land_city_files(weather: DataFrame, folder: str) -> None:
+    """Write the distinct rows within ``NANOSECOND_YEARS``. Tasks stream each city into its file."""
+    rows = time_slice(weather, "time_utc", *NANOSECOND_YEARS, closed="left").distinct()
+    by_city = rows.repartition("city").sortWithinPartitions(*CITY_SERIES.columns)
+    nanos = (F.unix_micros("time_utc") * 1000).alias("time")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        variables = dict.fromkeys(WEATHER_VARIABLES, pa.float32())
+        schema = pa.schema({"time": pa.timestamp("ns", "UTC"), **variables})
+        for city, runs in groupby(_runs_of_cities(batches), lambda run: run["city"][0].as_py()):
+            name = f"weather_{quote(city, safe='')}.parquet"
+            with published(folder, name) as stream, pq.ParquetWriter(stream, schema) as writer:
+                for run in runs:
+                    writer.write_batch(run.drop_columns("city").cast(schema))
+            yield pa.record_batch({"file": [name]})
+
+    files = by_city.select("city", nanos, *WEATHER_VARIABLES).mapInArrow(write, "file string")
+    files.write.format("noop").mode("append").save()
+
+
+def _runs_of_cities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["city"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))

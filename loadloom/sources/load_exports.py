@@ -13,6 +13,7 @@ from loadloom.operators.joins import attach
 from loadloom.operators.rows import latest, spread
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS, ZONE_SERIES
+from loadloom.sources.upserts import Periods, UpsertTable
 from loadloom.storage import materialize
 
 # How the name of a load export starts and ends.
@@ -182,12 +183,23 @@ def history_from_exports(lines: DataFrame, grid: TimeGrid) -> DataFrame:
     )
 
 
-def merge_feed(history: StoredTable, readings: DataFrame, grid: TimeGrid) -> DataFrame:
-    """Upsert the readings on the grid into a stored history, and return the new history.
+def open_history(spark: SparkSession, folder: str) -> UpsertTable:
+    """The hourly history that is, or will be, stored in a folder.
 
     The newer value wins, an export wins a tie, and tied readings go by id. As that is one total
     order, merging is repeatable and the order of batches does not matter.
     """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("_is_export", F.col("origin_kind") == "export")
+        version = ["as_of", "_is_export", "reading_id"]
+        return latest(ranked, ZONE_SERIES.columns, version).drop("_is_export")
+
+    return UpsertTable(StoredTable(spark, folder), Periods(days=364), "time_utc", newest)
+
+
+def merge_feed(history: UpsertTable, readings: DataFrame, grid: TimeGrid) -> DataFrame:
+    """Upsert the readings on the grid into a stored history, and return the new history."""
     feed = readings.where(grid.contains(F.col("time_utc"))).select(
         *ZONE_SERIES.columns,
         finite_or_null(F.col("load_mw")).alias("load_mw"),
@@ -195,7 +207,5 @@ def merge_feed(history: StoredTable, readings: DataFrame, grid: TimeGrid) -> Dat
         F.col("received_at").alias("as_of"),
         "reading_id",
     )
-    both = history.read().unionByName(feed)
-    ranked = both.withColumn("_is_export", F.col("origin_kind") == "export")
-    merged = latest(ranked, ZONE_SERIES.columns, ["as_of", "_is_export", "reading_id"])
-    return history.write(merged.drop("_is_export"))
+    history.upsert(feed)
+    return history.read()

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import time
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadloom.storage import latest_json, list_names, publish_json
+from loadloom.storage import OwnFolder, folder_size, latest_json, list_names, publish_json
 
 _COMMITS = "_commits"
 _WRITE = "table_write"
 _PART = "table_part"
 
+_OWN_WRITES: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table made of named parts, each a folder of Parquet files.
 
     Every write goes to a new folder and then commits a small list of the current parts. Nothing
-    is overwritten or deleted, so a job that stops halfway leaves the previous table readable, and
-    a write may be computed from the table it replaces. There must be one writer at a time.
+    is overwritten, so a job that stops halfway leaves the previous table readable, and a write
+    may be computed from the table it replaces. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -59,15 +64,43 @@ class StoredTable:
         location = self._write_files(rows, partition_by)
         self._commit(rows.schema, self._locations() | {str(name): location})
 
-    def replace_parts(self, names: Iterable[int], rows: DataFrame, part: Column) -> None:
-        """Replace the numbered parts by ``rows``, each of which goes to the part ``part`` gives."""
-        placed = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        location = self._write_files(placed, [_PART])
-        replaced = set(map(str, names))
-        locations = {name: path for name, path in self._locations().items() if name not in replaced}
-        for name in _values_of(_PART, list_names(self.spark, f"{self.folder}/{location}")):
-            locations[name] = f"{location}/{_PART}={name}"
-        self._commit(rows.schema, locations)
+    def add_layer(self, rows: DataFrame, stack: Column, replacing: Iterable[str] = ()) -> set[int]:
+        """Put a new part on top of each numbered ``stack`` that has rows, and name those stacks.
+
+        The parts in ``replacing`` go in the same commit. Files are sorted by their first column,
+        so that readers can skip row groups by it.
+        """
+        placed = rows.withColumn(_PART, stack).hint("rebalance", _PART)
+        location = self._write_files(placed.sortWithinPartitions(_PART, rows.columns[0]), [_PART])
+        stacks = _values_of(_PART, list_names(self.spark, f"{self.folder}/{location}"))
+        replaced = set(replacing)
+        kept = {name: path for name, path in self._locations().items() if name not in replaced}
+        added = {f"{number}@{location}": f"{location}/{_PART}={number}" for number in stacks}
+        self._commit(rows.schema, kept | added)
+        return set(map(int, stacks))
+
+    def layers(self) -> dict[int, list[str]]:
+        """The parts that ``add_layer`` has put on each stack, oldest first."""
+        stacks = defaultdict(list)
+        for name in self.parts():
+            stacks[int(name.partition("@")[0])].append(name)
+        return dict(stacks)
+
+    def sizes(self, parts: Iterable[str]) -> list[int]:
+        """The bytes that each of these parts takes."""
+        locations = self._locations()
+        return [folder_size(self.spark, f"{self.folder}/{locations[name]}") for name in parts]
+
+    def expire(self, retention: timedelta) -> None:
+        """Remove the writes of this run that no commit has needed for so long.
+
+        Those of earlier runs are left alone; ``unused_folders`` lists them.
+        """
+        own, now = _OWN_WRITES[self.folder], time.monotonic()
+        for path in own.keys() & self.unused_folders():
+            own[path].last_needed = min(own[path].last_needed, now)
+            if now - own[path].last_needed >= retention.total_seconds():
+                own.pop(path).remove()
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which a retention job may delete between writes."""
@@ -77,7 +110,8 @@ class StoredTable:
 
     def _write_files(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         location = f"{_WRITE}={max(self._write_numbers(), default=0) + 1}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{location}")
+        written = OwnFolder.write(rows, f"{self.folder}/{location}", partition_by)
+        _OWN_WRITES[self.folder][written.path] = written
         return location
 
     def _write_numbers(self) -> list[int]:

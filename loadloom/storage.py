@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FILES_MEASURED = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -103,6 +106,39 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def input_bytes(rows: DataFrame) -> float:
+    """About how many bytes the files behind some rows take, judging by a few of them."""
+    files = rows.inputFiles()
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    return sum(file_size(rows.sparkSession, file) * len(files) / len(measured) for file in measured)
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+@dataclass
+class OwnFolder:
+    """A folder of Parquet files that this run has made, and therefore may remove."""
+
+    spark: SparkSession
+    path: str
+    last_needed: float = math.inf
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, partition_by: Sequence[str]) -> OwnFolder:
+        """Write the rows to a new folder. This fails if the folder exists."""
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        return cls(rows.sparkSession, path)
+
+    def remove(self) -> None:
+        """Delete the folder with its files."""
+        file_system, path = _locate(self.spark, self.path)
+        file_system.delete(path, True)
+
+
 def _last_version(spark: SparkSession, folder: str) -> int:
     stems = [name.removesuffix(".json") for name in list_names(spark, folder)]
     return max((int(stem) for stem in stems if stem.isdigit()), default=0)

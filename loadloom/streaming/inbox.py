@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.operators.rows import union_all
+from loadloom.operators.rows import latest, union_all
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS, read_table
+from loadloom.sources.upserts import Periods, UpsertTable
 from loadloom.storage import latest_json, publish_json
-from loadloom.streaming.periods import Periods
 
 # The column that says when a row of each table arrived.
 ARRIVAL_COLUMNS = {
@@ -24,6 +25,43 @@ ARRIVAL_COLUMNS = {
 }
 MAX_BYTES_PER_BATCH = 64 << 30
 
+_REVISED_IN = "revised_in_batch"
+
+
+@dataclass(frozen=True)
+class KeptTable:
+    """A table that a job keeps by upserts: its folder, its time column and which row wins."""
+
+    name: str
+    time: str
+    resolve: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def derived(cls, name: str, time: str) -> KeptTable:
+        """A table with one row per zone and time, for ``Batch.revise``."""
+        return cls(name, time, partial(latest, keys=["zone_id", time], version=[_REVISED_IN]))
+
+
+@dataclass(frozen=True)
+class Output:
+    """The folder under which a job keeps its tables."""
+
+    spark: SparkSession
+    folder: str
+    periods: Periods
+
+    def stored(self, name: str) -> StoredTable:
+        """A table that is only appended to."""
+        return StoredTable(self.spark, f"{self.folder}/{name}")
+
+    def open(self, table: KeptTable) -> UpsertTable:
+        """A table that takes upserts."""
+        return UpsertTable(self.stored(table.name), self.periods, table.time, table.resolve)
+
+    def read(self, table: KeptTable) -> DataFrame:
+        """The current rows of such a table."""
+        return self.open(table).read().drop(_REVISED_IN)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -31,16 +69,15 @@ class Batch:
 
     number: int
     tagged_rows: DataFrame
-    output: str
-    periods: Periods
+    output: Output
 
     def rows(self, name: str) -> DataFrame:
         """The new rows of one input table."""
         return self.tagged_rows.where(F.col("_table") == name).select(f"{name}.*")
 
-    def table(self, name: str) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.tagged_rows.sparkSession, f"{self.output}/{name}")
+    def revise(self, derived: KeptTable, rows: DataFrame) -> None:
+        """Let these rows replace what earlier batches derived for their keys."""
+        self.output.open(derived).upsert(rows.withColumn(_REVISED_IN, F.lit(self.number).cast("long")))
 
 
 @dataclass(frozen=True)
@@ -54,7 +91,7 @@ class StreamJob:
 
     inputs: tuple[str, ...]
     apply: Callable[[Batch], None]
-    result: str
+    result: Callable[[Output], DataFrame]
     periods: Periods = Periods(days=28)
 
     def start(
@@ -69,16 +106,17 @@ class StreamJob:
             .select(F.lit(name).alias("_table"), F.struct("*").alias(name))
             for name in self.inputs
         ]
-        writer = union_all(streams, fill_missing=True).writeStream
-        writer = writer.foreachBatch(
-            lambda rows, number: self.apply(Batch(number, rows, output, self.periods))
-        )
+
+        def apply(rows: DataFrame, number: int) -> None:
+            self.apply(Batch(number, rows, Output(rows.sparkSession, output, self.periods)))
+
+        writer = union_all(streams, fill_missing=True).writeStream.foreachBatch(apply)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
     def read_result(self, spark: SparkSession, output: str) -> DataFrame:
         """The job's result as it is stored now."""
-        return StoredTable(spark, f"{output}/{self.result}").read()
+        return self.result(Output(spark, output, self.periods))
 
     def replay(
         self, spark: SparkSession, data_dir: str, inbox: str, output: str, n_deliveries: int

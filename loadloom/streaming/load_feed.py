@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,47 +16,51 @@ from loadloom.functions.time import DAY, HOUR, is_on_step, shifted, step_number,
 from loadloom.operators.long_series import in_blocks
 from loadloom.operators.rows import Series
 from loadloom.session import in_parallel
-from loadloom.sources.tables import HORIZON_COLUMNS, current_forecasts, current_readings
-from loadloom.streaming.inbox import Batch, StreamJob
+from loadloom.sources.tables import current_forecasts, current_readings
+from loadloom.streaming.inbox import Batch, KeptTable, StreamJob
+from loadloom.streaming.zone_days import ZoneDays
 
 LATE_AFTER = DAY
 MEDIAN_HOURS = 24
+LOOKBACK_DAYS = math.ceil(LOOKBACK_HOURS * HOUR / DAY)
+
+LOAD = KeptTable("load", "time_utc", current_readings)
+FORECASTS = KeptTable("forecasts", "prediction_time", current_forecasts)
+SEEN_READINGS = KeptTable("seen_readings", "time_utc", lambda rows: rows.dropDuplicates(["reading_id"]))
+HEALTH = KeptTable.derived("health", "day_utc")
+FEATURES = KeptTable.derived("features", "time_utc")
+ERRORS = KeptTable.derived("errors", "day_utc")
 
 
 def _upsert_load(batch: Batch) -> None:
-    readings = batch.rows("load_readings")
-    batch.periods.upsert(batch.table("load"), readings, "time_utc", current_readings)
+    batch.output.open(LOAD).upsert(batch.rows("load_readings"))
 
 
 def _update_health(batch: Batch) -> None:
-    """Copies of a reading share its time, so a redelivery meets the original in its own period."""
-    seen, readings = batch.table("seen_readings"), batch.rows("load_readings")
-    touched = batch.periods.upsert(
-        seen, readings, "time_utc", lambda rows: rows.dropDuplicates(["reading_id"])
-    )
-    days = seen.read(touched).groupBy("zone_id", utc_date(F.col("time_utc")).alias("day_utc"))
+    """Copies of a reading share its zone and time, so a redelivery meets the original on its day."""
+    seen, readings = batch.output.open(SEEN_READINGS), batch.rows("load_readings")
+    seen.upsert(readings)
+    touched = ZoneDays.of(readings, "time_utc", seen.periods)
+    days = touched.read(seen).groupBy("zone_id", utc_date(F.col("time_utc")).alias("day_utc"))
     health = days.agg(
         F.count("*").alias("n_readings"),
         F.count_if(finite_or_null(F.col("load_mw")).isNull()).alias("n_missing"),
         F.count_if(F.col("received_at") > shifted(F.col("time_utc"), LATE_AFTER)).alias("n_late"),
         F.max("received_at").alias("last_received_at"),
     )
-    batch.table("health").replace_parts(touched, health, batch.periods.of_day(F.col("day_utc")))
+    batch.revise(HEALTH, health)
 
 
 def _update_features(batch: Batch) -> None:
-    """A reading changes the week after it. The table keeps each winner beside its features."""
+    """A reading changes the week after it, and the features of that week need the one before."""
     hourly = batch.rows("load_readings").where(is_on_step(F.col("time_utc"), HOUR))
-    stored = batch.table("features")
-    periods, week = batch.periods, LOOKBACK_HOURS * HOUR
-    revised = periods.extended(periods.touched_by(hourly, "time_utc"), week)
-    if stored.exists():
-        earlier = stored.read(periods.extended(revised, -week))
-        hourly = earlier.select(hourly.columns).unionByName(hourly)
-    winners = current_readings(hourly).withColumn("_hour", step_number(F.col("time_utc"), HOUR))
+    load = batch.output.open(LOAD)
+    load.upsert(hourly)
+    revised = ZoneDays.of(hourly, "time_utc", load.periods).extended(LOOKBACK_DAYS)
+    winners = revised.extended(-LOOKBACK_DAYS).read(load).drop("reading_id", "received_at")
+    winners = winners.withColumn("_hour", step_number(F.col("time_utc"), HOUR))
     features = in_blocks(winners, Series(("zone_id",), "_hour"), _features_by_time, LOOKBACK_HOURS)
-    period = periods.of(F.col("time_utc"))
-    stored.replace_parts(revised, features.where(period.isin(revised)).drop("_hour"), period)
+    batch.revise(FEATURES, revised.keep(features.drop("_hour"), "time_utc"))
 
 
 def _features_by_time(hours: DataFrame, series: Series) -> DataFrame:
@@ -70,20 +78,28 @@ def _features_by_time(hours: DataFrame, series: Series) -> DataFrame:
 
 
 def _update_errors(batch: Batch) -> None:
-    """A join of two streams cannot take back a match, so the touched days are scored anew."""
-    load, forecasts, errors = map(batch.table, ("load", "forecasts", "errors"))
-    periods, horizon = batch.periods, max(HORIZON_COLUMNS) * HOUR
-    upserts = [
-        (load, batch.rows("load_readings"), "time_utc", current_readings),
-        (forecasts, batch.rows("horizon_forecasts"), "prediction_time", current_forecasts),
-    ]
-    measured, issued = in_parallel(load.spark, lambda upsert: periods.upsert(*upsert), upserts)
-    revised = measured | periods.extended(issued, horizon)
-    pairs = matched_pairs(forecasts.read(periods.extended(revised, -horizon)), load.read(revised))
-    errors.replace_parts(revised, errors_by_day(pairs), periods.of_day(F.col("day_utc")))
-
-
-CURRENT_LOAD = StreamJob(("load_readings",), _upsert_load, "load")
-FEED_HEALTH = StreamJob(("load_readings",), _update_health, "health")
-LAG_FEATURES = StreamJob(("load_readings",), _update_features, "features")
-FORECAST_ERRORS = StreamJob(("load_readings", "horizon_forecasts"), _update_errors, "errors")
+    """A join of two streams cannot take back a match, so the touched days are scored anew.
+
+    A touched day without pairs gets a row without scores, which hides any that it had.
+    """
+    load, forecasts = batch.output.open(LOAD), batch.output.open(FORECASTS)
+    measured, issued = batch.rows("load_readings"), batch.rows("horizon_forecasts")
+    upserts = [partial(load.upsert, measured), partial(forecasts.upsert, issued)]
+    in_parallel(batch.output.spark, call, upserts)
+
+    reached = F.explode(F.array("prediction_time", shifted(F.col("prediction_time"), DAY)))
+    times = measured.select("zone_id", "time_utc").union(issued.select("zone_id", reached))
+    revised = ZoneDays.of(times, "time_utc", load.periods)
+    errors = errors_by_day(matched_pairs(revised.extended(-1).read(forecasts), revised.read(load)))
+    days = revised.days.select("zone_id", F.expr("date_from_unix_date(int(_day)) AS day_utc"))
+    batch.revise(ERRORS, days.join(errors, days.columns, "left"))
+
+
+CURRENT_LOAD = StreamJob(("load_readings",), _upsert_load, lambda output: output.read(LOAD))
+FEED_HEALTH = StreamJob(("load_readings",), _update_health, lambda output: output.read(HEALTH))
+LAG_FEATURES = StreamJob(("load_readings",), _update_features, lambda output: output.read(FEATURES))
+FORECAST_ERRORS = StreamJob(
+    ("load_readings", "horizon_forecasts"),
+    _update_errors,
+    lambda output: output.read(ERRORS).where("n_pairs IS NOT NULL"),
+)

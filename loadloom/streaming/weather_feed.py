@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.sources.tables import WEATHER_VARIABLES
 from loadloom.sources.weather import decode, defect
-from loadloom.streaming.inbox import Batch, StreamJob
+from loadloom.streaming.inbox import Batch, KeptTable, StreamJob
 
 
 def _archive(batch: Batch) -> None:
@@ -17,9 +17,9 @@ def _archive(batch: Batch) -> None:
     that period of the ledger is consulted, and a repeated batch finds its own entries again.
     """
     responses, number = batch.rows("weather_responses"), F.lit(batch.number).cast("long")
-    ledger, quarantine, archive = map(batch.table, ("ledger", "quarantine", "archive"))
-    entries = responses.select("response_id", "fetched_at", number.alias("batch"))
-    touched = batch.periods.upsert(ledger, entries, "fetched_at", _first_deliveries)
+    quarantine, archive = map(batch.output.stored, ("quarantine", "archive"))
+    ledger = batch.output.open(KeptTable("ledger", "fetched_at", _first_deliveries))
+    touched = ledger.upsert(responses.select("response_id", "fetched_at", number.alias("batch")))
     first_here = ledger.read(touched).where(F.col("batch") == number).select("response_id")
     fresh = responses.dropDuplicates(["response_id"]).join(first_here, "response_id", "left_semi")
     fresh = fresh.withColumns({"city": F.lower("city_name"), "reason": defect()})
@@ -35,4 +35,6 @@ def _first_deliveries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("response_id", "fetched_at").agg(F.min("batch").alias("batch"))
 
 
-WEATHER_ARCHIVE = StreamJob(("weather_responses",), _archive, "archive")
+WEATHER_ARCHIVE = StreamJob(
+    ("weather_responses",), _archive, lambda output: output.stored("archive").read()
+)

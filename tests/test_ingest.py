@@ -13,7 +13,7 @@ from loadloom.features.settings import STUDY
 from loadloom.functions.time import utc, wall_clock
 from loadloom.plans import ingest
 from loadloom.sources import load_exports, weather
-from loadloom.sources.city_files import read_city_files
+from loadloom.sources.city_files import land_city_files, read_city_files
 from loadloom.sources.holidays import french_holidays, with_holiday_flag
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import WEATHER_VARIABLES, read_table
@@ -78,9 +78,9 @@ def test_a_second_load_ingest_leaves_the_same_table(spark, awkward_dir, tmp_path
 
 def test_merging_the_feed_in_any_order_gives_one_history(spark, awkward_dir, tmp_path):
     at_once = rows_of(ingest.load_history_upsert(spark, awkward_dir))
-    history = StoredTable(spark, str(tmp_path))
+    history = load_exports.open_history(spark, str(tmp_path))
     lines = read_table(spark, awkward_dir, "load_export_lines")
-    history.write(load_exports.history_from_exports(lines, STUDY.grid))
+    history.upsert(load_exports.history_from_exports(lines, STUDY.grid))
     readings = read_table(spark, awkward_dir, "load_readings")
     for remainder in (1, 0, 1):
         load_exports.merge_feed(
@@ -139,6 +139,22 @@ def test_city_files_with_nanosecond_times(spark, tmp_path):
     assert read_city_files(spark, str(tmp_path)).count() == 3
 
 
+def test_any_city_name_survives_being_a_file_name(spark, tmp_path):
+    cities = ["", " Évry ", "évry", "a/b:c", "50% +{x}*", "%41", "weather_x.parquet", "藍\n"]
+    times = [utc(1678, 1, 1), hour(0.001), utc(2261, 12, 31, 23)]
+    kept = [(city, time, 1.5, *[None] * 5) for city in cities for time in times]
+    beyond = [("évry", time, *[1.5] * 6) for time in (utc(1677, 12, 31), utc(2262, 1, 1))]
+    land_city_files(frame(spark, "city_weather", kept * 2 + beyond), f"{tmp_path}/in")
+    files = list((tmp_path / "in").iterdir())
+    assert [pq.read_schema(file).field("time").type.unit for file in files] == ["ns"] * len(cities)
+    (tmp_path / "in" / "notes.parquet").write_text("no weather")
+    assert rows_of(read_city_files(spark, f"{tmp_path}/in")) == sorted(kept)
+
+    folders = ["--source", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    main(["ingest-city-files", *folders, "--cities", "%41"])
+    assert rows_of(StoredTable(spark, f"{tmp_path}/out").read(), "city") == [("%41",)] * 3
+
+
 def test_holidays_go_by_the_local_date_and_never_double_a_row(spark):
     holidays = french_holidays(spark, 1997, 2021)
     assert holidays.where(F.col("holiday_date") == date(1997, 5, 8)).count() == 2

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from loadloom import storage
 from loadloom.sources.store import StoredTable
+from loadloom.sources.tables import current_readings
+from loadloom.sources.upserts import Periods, UpsertTable
 from loadloom.stages import load_fitted
-from tests.helpers import rows_of
+from tests.helpers import frame, hour, rows_of
 
 
 def test_scratch_tables_go_to_the_configured_shared_folder(spark):
@@ -36,15 +39,19 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
-def test_parts_are_replaced_without_touching_the_others(spark, tmp_path):
-    table, part = StoredTable(spark, str(tmp_path)), F.col("id") % 3
-    table.replace_parts([0, 1, 2], spark.range(3), part)
-    untouched = table.read([0]).inputFiles()
-    table.replace_parts([1, 2], spark.range(4, 5), part)
-    assert rows_of(table.read()) == [(0,), (4,)]
-    assert table.read([0]).inputFiles() == untouched
-    assert table.read([2]).columns == ["id"]
-    assert table.read([2]).isEmpty()
+def test_upserts_compact_small_layers_and_spare_the_large_one(spark, tmp_path):
+    (tmp_path / "table_write=1").mkdir()
+    stored = StoredTable(spark, str(tmp_path))
+    table = UpsertTable(stored, Periods(7), "time_utc", current_readings, retention=timedelta(0))
+    table.upsert(frame(spark, "load_readings", [(n, n, hour(0), n, hour(0)) for n in range(5000)]))
+    large = set(table.read().inputFiles())
+    for number in range(1, 6):
+        table.upsert(frame(spark, "load_readings", [(number, 0, hour(0), -number, hour(number % 5))]))
+
+    assert rows_of(table.read().where("zone_id < 2"), "zone_id", "load_mw") == [(0, -4), (1, 1)]
+    assert [len(layers) for layers in stored.layers().values()] == [3]
+    assert large < set(table.read().inputFiles())
+    assert stored.unused_folders() == [f"{tmp_path}/table_write=1"]
 
 
 def test_a_saved_model_cannot_name_foreign_code(spark, tmp_path):

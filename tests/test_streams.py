@@ -13,7 +13,7 @@ from loadloom.cli import STREAMS, main
 from loadloom.functions.time import DAY, EPOCH, HOUR
 from loadloom.plans import streams_sql
 from loadloom.sources.store import StoredTable
-from loadloom.streaming.periods import Periods
+from loadloom.sources.upserts import Periods
 from tests import awkward_tables
 from tests.helpers import arrow_table, assert_same_rows, hour, rows_of, run_sql
 
@@ -79,11 +79,25 @@ def test_a_late_reading_revises_the_next_week_and_nothing_else(spark, tmp_path):
     deliver(tmp_path, "load_readings", [(3, 1, PERIOD_START - 168 * HOUR, 4.0, hour(1))])
     features = catch_up(spark, "features", tmp_path, "--period-days=1")
     assert rows_of(features, "load_mw", "load_mw_lag_1w") == [(4.0, None), (5.0, 4.0), (6.0, None)]
-    assert len(before & set(features.inputFiles())) == 1
+    assert spark.read.parquet(*set(features.inputFiles()) - before).count() == 2
     with pytest.raises(ValueError, match="period_days"):
         catch_up(spark, "features", tmp_path, "--period-days=2")
 
 
+@pytest.mark.parametrize(("stream", "n_written"), [("load", 1), ("health", 2), ("features", 19)])
+def test_one_reading_writes_nothing_for_other_zones(spark, tmp_path, stream, n_written):
+    def n_stored():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet"))
+
+    rows = [(n, n // 24, hour(n % 24), 1.0, hour(30)) for n in range(50 * 24) if n % 24 >= 6]
+    deliver(tmp_path, "load_readings", rows)
+    catch_up(spark, stream, tmp_path)
+    before = n_stored()
+    deliver(tmp_path, "load_readings", [(9999, 7, hour(10), 2.0, hour(31))])
+    catch_up(spark, stream, tmp_path)
+    assert n_stored() - before == n_written
+
+
 def test_periods_extend_as_far_as_a_row_can_reach():
     assert Periods(3).extended({10}, 7 * DAY) == {10, 11, 12, 13}
     assert Periods(28).extended({10, 20}, -DAY) == {9, 10, 19, 20}
