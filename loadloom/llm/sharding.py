@@ -65,20 +65,23 @@ class Outline:
     def cuts(self, n_shards: int, capacity: int) -> list[int]:
         """Where the shards after the first begin.
 
-        Where the capacity leaves a choice, a shard takes an even share of what remains. Filling
-        each to the brim would leave the last ones empty whenever one group sets the capacity.
+        Filling each to the brim would leave the last ones empty whenever one group sets the
+        capacity. So where there is a choice, a shard takes an even share of what remains, as far as
+        that lets it and all later ones reach the greatest common minimum.
         """
-        earliest = [self.total]
+        minimum = self._greatest_minimum(n_shards)
+        earliest, ample = [self.total], [self.total]
         for _ in range(n_shards - 1):
             earliest.append(self._cuts_around(earliest[-1] - capacity)[1])
+            ample.append(self._cuts_around(ample[-1] - minimum)[0])
         cuts = [0]
         for n_later in range(n_shards - 1, 0, -1):
             start = cuts[-1]
-            even = start + max(1, (self.total - start) // (n_later + 1))
-            before, after = self._cuts_around(even)
-            nearest = before if before > start and even - before <= after - even else after
+            even = start + (self.total - start) // (n_later + 1)
+            nearest = min(self._cuts_around(even), key=lambda cut: abs(cut - even))
+            fair = max(min(nearest, ample[n_later]), self._cuts_around(start + minimum)[1])
             latest, _ = self._cuts_around(start + capacity)
-            cuts.append(min(max(nearest, earliest[n_later]), latest))
+            cuts.append(min(max(fair, earliest[n_later]), latest))
         return cuts[1:]
 
     def cells_cut_by(self, cuts: Iterable[int]) -> set[Cell]:
@@ -86,6 +89,17 @@ class Outline:
         found = ((cut, self._stretch_at(cut)) for cut in cuts)
         return {cell for cut, (start, end, cell) in found if cell and start < cut < end}
 
+    def _greatest_minimum(self, n_shards: int) -> int:
+        """The most bytes that every shard can have at once, or 1 if there are too few groups."""
+
+        def falls_short(minimum: int) -> bool:
+            reached = 0
+            for _ in range(n_shards - 1):
+                _, reached = self._cuts_around(reached + minimum)
+            return reached + minimum > self.total
+
+        return max(bisect_left(range(self.total + 1), True, key=falls_short) - 1, 1)
+
     def _cuts_around(self, offset: int) -> tuple[int, int]:
         offset = min(max(offset, 0), self.total)
         start, end, cell = self._stretch_at(offset)
