@@ -77,17 +77,17 @@ class MerkleForest:
         or ``missing`` if nothing starts at that offset, or ``differs``. Damage that all replicas
         share is no dispute; ``scan_archive`` shows it.
         """
-        place = ["file", "offset"]
+        place, replicas = ["file", "offset"], F.lit(list(self.replicas))
         leaves = self.disputed_leaves().withColumn(
             "n_holders", F.count("*").over(Window.partitionBy(*place, "digest"))
         )
-        trust = F.struct("n_holders", -F.array_position(F.lit(list(self.replicas)), F.col("replica")))
+        trust = F.struct("n_holders", -F.array_position(replicas, F.col("replica")))
         copy = F.struct("replica", "length", "target_uri", "digest", "fault")
         disputes = leaves.groupBy(place).agg(
             F.max_by(copy, F.when(F.col("fault").isNull(), trust)).alias("trusted"),
             F.map_from_entries(F.collect_list(F.struct("replica", copy))).alias("copies"),
         )
-        each = disputes.withColumn("replica", F.explode(F.lit(list(self.replicas))))
+        each = disputes.withColumn("replica", F.explode(replicas))
         own, trusted = F.try_element_at("copies", "replica"), F.col("trusted")
         finding = (
             F.when(own["fault"].isNotNull(), own["fault"])

@@ -94,8 +94,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those it keeps."""
     cut = settings.PASSAGE_DEDUP.remove_repeats(_documents(spark, data_dir))
-    kept_words = F.trim(F.regexp_replace(whole_text(), BLANKS, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(F.regexp_replace(whole_text(), BLANKS, " ")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ class SuffixTree:
 
     @classmethod
     def of(cls, suffixes: np.ndarray) -> SuffixTree:
-        """Build from one row of word numbers per suffix. ``NO_WORD`` ends a row and matches none."""
+        """Build from one row of word numbers per suffix. ``NO_WORD`` pads and matches none."""
         ended = np.pad(suffixes, ((0, 0), (0, 1)), constant_values=NO_WORD)
         leaves = np.argsort(ended.view(f"V{ended.shape[1] * ended.itemsize}").ravel())
         in_order = ended[leaves]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +62,8 @@ def fit_toxicity(
 
     sample = texts.join(F.broadcast(store(drawn, "toxicity-sample")), "draw")
     sample = sample.select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
-    return ToxicityModel.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+    toxic = sample["toxic"].to_numpy()
+    return ToxicityModel.train(sample["text"].combine_chunks(), toxic, settings)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
-import os
 import re
 import uuid
 import zlib
@@ -28,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadloom.llm.shuffles import store
+from loadloom.sources.task_files import BUFFER_BYTES, locate, published
 
 SUFFIX = ".warc.gz"
 RECORDS = "file string, offset long, length long, digest binary, target_uri string, fault string"
@@ -37,7 +37,6 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES = 1 << 13
-_BUFFER_BYTES = 1 << 20
 _RECORDS_PER_BATCH = 4096
 
 
@@ -66,26 +65,17 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime) -> DataF
             name = f"pages-{TaskContext.get().partitionId():06d}{SUFFIX}"
             records = (_record(**page, date=date) for page in chain([first], rows))
             members = (zlib.compress(record, 1, _GZIP_FORMAT) for record in records)
-            yield pa.record_batch({"file": [name], "n_bytes": [publish(folder, name, members)]})
+            with published(folder, name) as stream:
+                n_bytes = sum(map(stream.write, members))
+            yield pa.record_batch({"file": [name], "n_bytes": [n_bytes]})
 
     content = pages.select("page_id", "url", F.col("html").cast("binary"))
     return store(content.mapInArrow(write, "file string, n_bytes long"), "archive-files")
 
 
-def publish(folder: str, name: str, pieces: Iterator[bytes]) -> int:
-    """From inside a task, create a file so that it appears whole or not at all; give its size."""
-    file_system, path = _locate(folder)
-    file_system.create_dir(path)
-    draft = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
-        n_bytes = sum(map(stream.write, pieces))
-    file_system.move(draft, f"{path}/{name}")
-    return n_bytes
-
-
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file`` name and ``uri`` of the archives in a folder, packed into tasks by size."""
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     if file_system.get_file_info(path).type == fs.FileType.NotFound:
         return spark.createDataFrame([], "file string, uri string")
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
@@ -94,8 +84,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_file(uri: str) -> BinaryIO:
     """Open a file that ``list_files`` names."""
-    file_system, path = _locate(uri)
-    return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
+    file_system, path = locate(uri)
+    return io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES)
 
 
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +96,8 @@ def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(listed["uri"]) as stream:
                 for some in batched(scan_file(stream), _RECORDS_PER_BATCH):
-                    yield pa.record_batch([[listed["file"]] * len(some), *zip(*some)], schema=schema)
+                    names = [listed["file"]] * len(some)
+                    yield pa.record_batch([names, *zip(*some)], schema=schema)
 
     return list_files(spark, folder).mapInArrow(scan, RECORDS)
 
@@ -117,7 +108,8 @@ def scan_file(stream: BinaryIO) -> Iterator[Stored]:
     while offset < size:
         found = _read_member(stream, offset)
         if found is None:
-            end = next((at for at in _magic_after(stream, offset) if _read_member(stream, at)), size)
+            starts = (at for at in _magic_after(stream, offset) if _read_member(stream, at))
+            end = next(starts, size)
             found = Stored(offset, end - offset, _digest(stream, offset, end), None, "unreadable")
         yield found
         offset += found.length
@@ -176,7 +168,8 @@ def _read_member(stream: BinaryIO, offset: int) -> Stored | None:
             return None
         stored.update(data[: len(data) - len(inflater.unused_data)])
     length = stream.tell() - len(inflater.unused_data) - offset
-    return Stored(offset, length, stored.digest(), check.header.get("warc-target-uri"), check.fault())
+    target_uri = check.header.get("warc-target-uri")
+    return Stored(offset, length, stored.digest(), target_uri, check.fault())
 
 
 def _magic_after(stream: BinaryIO, offset: int) -> Iterator[int]:
@@ -190,8 +183,8 @@ def _magic_after(stream: BinaryIO, offset: int) -> Iterator[int]:
 def _digest(stream: BinaryIO, start: int, end: int) -> bytes:
     digest = hashlib.sha256()
     stream.seek(start)
-    for at in range(start, end, _BUFFER_BYTES):
-        digest.update(stream.read(min(_BUFFER_BYTES, end - at)))
+    for at in range(start, end, BUFFER_BYTES):
+        digest.update(stream.read(min(BUFFER_BYTES, end - at)))
     return digest.digest()
 
 
@@ -211,8 +204,3 @@ def _record(page_id: int | None, url: str | None, html: bytes | None, date: str)
         f"Content-Length: {len(block)}",
     )
     return "\r\n".join(header).encode() + _BLANK_LINE + block + _BLANK_LINE
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    has_scheme = re.match(r"\w+:/", location)
-    return fs.FileSystem.from_uri(location if has_scheme else os.path.abspath(location))
