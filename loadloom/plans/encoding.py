@@ -90,12 +90,13 @@ def vectorize_table(spark: SparkSession, data_dir: str, output: str | None = Non
     employees = read_table(spark, data_dir, "employees")
     vectorizer = TableVectorizer(spare=(EMPLOYEE_ID, SALARY)).fit(employees)
     save_fitted(spark, output or new_folder(spark, "vectorizer"), vectorizer)
+    rows, part_cols = vectorizer.with_parts(spread(employees, EMPLOYEE_ID))
     parts = {
-        name: F.struct(F.lit(route.name), route.encode(F.col(name)))
+        name: F.struct(F.lit(route.name), part_cols[name])
         for name, route in vectorizer.routes.items()
     }
     part_type = "struct<route: string, features: array<double>>"
-    encoded = cells(spread(employees, EMPLOYEE_ID), [EMPLOYEE_ID], parts, part_type)
+    encoded = cells(rows, [EMPLOYEE_ID], parts, part_type)
     width = F.size("value.features").alias("width")
     return encoded.select(EMPLOYEE_ID, "column_name", "value.route", width, "value.features")
 

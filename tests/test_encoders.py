@@ -173,7 +173,7 @@ def test_job_title_encodings_keep_distances_and_variance(spark, small_dir, tmp_p
     assert rows_of(replayed, "encoding") == [(encodings[0],)]
 
 
-@pytest.mark.parametrize("texts", [["a", "A ", "藍 bc", None, " "], [None, ""]])
+@pytest.mark.parametrize("texts", [["a", "A ", "藍 bc", None, " "], [None, ""], ["sfw", "sfw msfw"]])
 def test_few_texts_are_encoded_without_loss_and_padded_with_zeros(spark, texts):
     table = frame(spark, "id int, text string", list(enumerate(texts)))
     found = matrix_of(StringEncoder("text").fit(table).transform(table), "id", "encoding")
@@ -184,6 +184,20 @@ def test_few_texts_are_encoded_without_loss_and_padded_with_zeros(spark, texts):
     )
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_encoding(spark, monkeypatch):
+    texts = [*[f"title {n * n} of {n % 7}" for n in range(90)], "title 0 of 0", "", None, "unseen"]
+    table = frame(spark, "id int, text string", list(enumerate(texts)))
+
+    def encodings():
+        model = StringEncoder("text", n_directions=5).fit(table.where("id < 93"))
+        return matrix_of(model.transform(table), "id", "encoding")
+
+    broadcast = encodings()
+    monkeypatch.setattr("loadloom.encoders.strings.MAX_BROADCAST_BYTES", 0)
+    np.testing.assert_allclose(encodings(), broadcast, atol=1e-9)
+    assert broadcast[:91].any(axis=1).all() and not broadcast[91:].any()
+
+
 def test_each_staff_column_takes_the_route_of_its_kind(spark, small_dir, tmp_path):
     found = encoding.vectorize_table(spark, small_dir, str(tmp_path))
     n = read_table(spark, small_dir, "employees").count()
