@@ -46,6 +46,12 @@ class StudySettings:
     horizon: int = 24
     covariate_horizons: tuple[int, ...] = (1, 24)
     open_ended: bool = False
+    earlier_horizons: tuple[int, ...] = ()
+
+    @property
+    def horizons(self) -> tuple[int, ...]:
+        """The hours ahead for which the feature table holds a target."""
+        return (*self.earlier_horizons, self.horizon)
 
     @property
     def target(self) -> str:

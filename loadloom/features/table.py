@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.features import load
-from loadloom.features.settings import StudySettings
+from loadloom.features.settings import StudySettings, target_name
 from loadloom.functions.arrays import vector_of
 from loadloom.functions.calendar import date_parts
 from loadloom.functions.missing import finite_or_null
@@ -74,10 +74,11 @@ class FeatureTable:
 
         An hour that a city lacks gives nulls, rather than costing every zone that origin.
         """
-        series = load.with_targets(load.filled_series(hourly), [settings.horizon])
+        series = load.with_targets(load.filled_series(hourly), settings.horizons)
         series = load.mark_origins(series, 0 if settings.open_ended else settings.horizon)
         origins = load.keep_origins(load.with_load_features(series))
-        origins = origins.select(*ZONE_ORIGINS.columns, *load.LOAD_FEATURES, settings.target)
+        targets = map(target_name, settings.horizons)
+        origins = origins.select(*ZONE_ORIGINS.columns, *load.LOAD_FEATURES, *targets)
 
         sides = [weather_features(weather, settings), calendar_features(holidays, settings)]
         covariates = side_by_side(sides, ["time_utc"], "full").withColumnRenamed("time_utc", _TIME)

@@ -12,6 +12,7 @@ from loadloom.plans import (
     backtests,
     encoding,
     features,
+    forests,
     ingest,
     linear_forecasts,
     profiling,
@@ -27,6 +28,7 @@ _MODULES = (
     features,
     linear_forecasts,
     backtests,
+    forests,
     study,
     assessment,
     profiling,
