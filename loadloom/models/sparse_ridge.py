@@ -1,13 +1,18 @@
-"""Exact ridge regression on numbers and on one-hot columns with very many categories."""
+"""Exact ridge regression on numbers and on one-hot columns with any number of categories.
+
+One pass sums the non-zero entries of the normal equations. The weights of the numbers and of the
+most frequent categories, a head of fixed size, are nearly collinear and cause almost all of the
+ill-conditioning, so they are eliminated exactly. The equations that remain for the long tail are
+well conditioned, and conjugate gradients solve them in a few dozen steps at any size. The tail's
+vectors and the fitted weights are tables throughout.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +20,14 @@ from loadloom.encoders.numbers import FEATURES
 from loadloom.functions.arrays import array_literal
 from loadloom.functions.names import column
 from loadloom.models.ridge import dot
-from loadloom.operators.matrices import Partial, reduce_arrays
+from loadloom.operators.joins import MAX_BROADCAST_BYTES, attach
 from loadloom.stages import FittedStage, NoTrainingRows, Stage
 from loadloom.storage import materialize
 
-MAX_WEIGHTS = 1 << 23
-_DENSE_BLOCK = 1024
-_TOLERANCE = 1e-13
-_MAX_ITERATIONS = 5000
-
-EntrySum = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-"""A function of the rows, columns and values of some matrix entries that adds up over parts."""
+HEAD_WEIGHTS = 1024
+_TOLERANCE = 1e-9
+_MAX_STEPS = 1000
+_BYTES_PER_WEIGHT = 32
 
 
 def _nonzeros(n_numbers: int, widths: dict[str, int]) -> dict[str, Column]:
@@ -45,45 +47,60 @@ def _nonzeros(n_numbers: int, widths: dict[str, int]) -> dict[str, Column]:
 
 @dataclass(eq=False)
 class SparseRidgeModel(FittedStage):
-    """Adds the ``prediction`` of a linear model on numbers and one-hot positions."""
+    """Adds the ``prediction`` of a linear model whose ``weights`` are a table of slots."""
 
     n_numbers: int
     widths: dict[str, int]
-    weights: np.ndarray
+    weights: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        row, weights = _nonzeros(self.n_numbers, self.widths), array_literal(self.weights)
-        own_weights = F.transform(row["_slots"], lambda slot: weights[slot])
-        return rows.withColumn("prediction", dot(own_weights, row["_values"]))
+        row, n_dense = _nonzeros(self.n_numbers, self.widths), 1 + self.n_numbers
+        known = dict(self.weights.where(F.col("slot") < n_dense).collect())
+        dense = array_literal([known.get(slot, 0.0) for slot in range(n_dense)])
+        rows = rows.withColumn("prediction", dot(dense, F.slice(row["_values"], 1, n_dense)))
+
+        lookup = self.weights.toDF("_slot", "_weight")
+        offsets = accumulate(self.widths.values(), initial=n_dense)
+        for (name, width), offset in zip(self.widths.items(), offsets):
+            keyed = rows.withColumn("_slot", column(name) + offset)
+            own = lookup.where(F.col("_slot").between(offset, offset + width - 1))
+            if width * _BYTES_PER_WEIGHT <= MAX_BROADCAST_BYTES:
+                found = keyed.join(F.broadcast(own), "_slot", "left")
+            else:
+                found = attach(keyed, own, ["_slot"], "left")
+            rows = found.withColumn("prediction", F.col("prediction") + F.zeroifnull("_weight"))
+            rows = rows.drop(*lookup.columns)
+        return rows
 
 
 @dataclass(eq=False)
 class SparseRidge(Stage):
     """Ridge regression on the numeric vector and on columns from a ``OneHotEncoderModel``.
 
-    One pass sums the non-zero entries of the normal equations, which conjugate gradients then
-    solve: in memory up to ``max_local_entries``, and beyond that with one Spark job per product.
+    ``head_weights`` shapes the work, not the result.
     """
 
     label: str
     n_numbers: int
     widths: dict[str, int]
     alpha: float = 1.0
-    max_local_entries: int = 1 << 22
+    head_weights: int = HEAD_WEIGHTS
 
     def _fit(self, rows: DataFrame) -> SparseRidgeModel:
         size = 1 + self.n_numbers + sum(self.widths.values())
-        if size > MAX_WEIGHTS:
-            raise ValueError(
-                f"{size} weights are too many; give the widest columns to StringEncoder"
-            )
         entries = materialize(self._upper_entries(rows, size), "normal-equations")
-        n_entries = entries.count()
-        if not n_entries:
+        if entries.isEmpty():
             raise NoTrainingRows("Ridge regression needs at least one row")
-        fits_in_memory = n_entries <= self.max_local_entries
-        sum_over = _in_memory(entries) if fits_in_memory else _on_spark(entries)
-        return SparseRidgeModel(self.n_numbers, self.widths, _solve(sum_over, size, self.alpha))
+        penalty = F.when(F.col("row") > 0, self.alpha).otherwise(0.0)
+        slots = entries.groupBy("row").agg(
+            (F.expr("sum(if(column = row, value, 0))") + penalty).alias("diagonal"),
+            F.expr(f"sum(if(column = {size}, value, 0))").alias("target"),
+        )
+        links = entries.where(f"column NOT IN (row, {size})").selectExpr(
+            "stack(2, row, column, column, row) AS (slot, other)", "value"
+        )
+        weights = _solve(slots.withColumnRenamed("row", "slot"), links, self.head_weights)
+        return SparseRidgeModel(self.n_numbers, self.widths, materialize(weights, "weights"))
 
     def _upper_entries(self, rows: DataFrame, size: int) -> DataFrame:
         """Sums of products of a row's few non-zero features, with the label as column ``size``."""
@@ -105,57 +122,80 @@ class SparseRidge(Stage):
         return by_entry.agg(F.sum("value").alias("value"))
 
 
-def _in_memory(entries: DataFrame) -> Callable[[EntrySum], np.ndarray]:
-    row, col, value = (values.to_numpy() for values in entries.toArrow().columns)
-    row, col = row.astype(np.intp), col.astype(np.intp)
-    return lambda function: function(row, col, value)
-
-
-def _on_spark(entries: DataFrame) -> Callable[[EntrySum], np.ndarray]:
-    def sum_over(function: EntrySum) -> np.ndarray:
-        def partials(batch: pa.RecordBatch) -> Iterator[Partial]:
-            yield (), function(*(values.to_numpy() for values in batch.columns))
-
-        return reduce_arrays(entries, partials)[()]
-
-    return sum_over
-
-
-def _solve(sum_over: Callable[[EntrySum], np.ndarray], size: int, alpha: float) -> np.ndarray:
-    """Preconditioned conjugate gradients on the penalised normal equations.
-
-    The frequent categories are nearly collinear and cause almost all of the ill-conditioning, so
-    their block is inverted exactly, while the many rare ones are only scaled.
+def _solve(slots: DataFrame, links: DataFrame, head_size: int) -> DataFrame:
+    """The weights, given each slot's ``diagonal`` and ``target`` and the off-diagonal ``links``."""
+    head = slots.orderBy(F.desc("diagonal"), "slot").limit(head_size).toArrow()
+    places = head.select(["slot"]).append_column("place", [np.arange(len(head), dtype=np.int32)])
+    places = slots.sparkSession.createDataFrame(places)
+    links = links.join(F.broadcast(places), "slot", "left")
+    links = links.join(F.broadcast(places.toDF("other", "other_place")), "other", "left")
+    links = materialize(links, "links")
+
+    inside = links.select("place", "other_place", "value").dropna().toArrow()
+    *cells, values = (values.to_numpy() for values in inside.columns)
+    block = np.diag(head["diagonal"].to_numpy())
+    block[*cells] = values
+    inverse = np.linalg.inv(block)
+    head_weights = inverse @ head["target"].to_numpy()
+
+    from_tail = links.where("place IS NULL")
+    to_head = F.when(F.col("other_place").isNotNull(), F.struct("other_place", "value"))
+    ties = from_tail.groupBy("slot").agg(F.collect_list(to_head).alias("to_head"))
+    tail = slots.join(F.broadcast(places), "slot", "left_anti").join(ties, "slot", "left")
+    tail = tail.withColumn("residual", F.col("target") - _times_head(head_weights))
+    tail_weights, correction = _descend(materialize(tail, "tail"), from_tail, inverse)
+    own_weight = array_literal(head_weights + correction)[F.col("place")]
+    return places.select("slot", own_weight.alias("weight")).unionByName(tail_weights)
+
+
+def _times_head(vector: np.ndarray) -> Column:
+    """A tail slot's links to the head, times a vector over the head."""
+    known = array_literal(vector)
+    products = F.transform("to_head", lambda link: link["value"] * known[link["other_place"]])
+    return F.zeroifnull(F.aggregate(products, F.lit(0.0), lambda total, term: total + term))
+
+
+def _descend(
+    tail: DataFrame, links: DataFrame, inverse: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """The tail's weights, and how far they move those of the head.
+
+    These are conjugate gradients in the form of Chronopoulos and Gear (1989), in which a step needs
+    one product with the matrix and one round of sums.
     """
-    penalty = np.append(0.0, np.full(size - 1, alpha))
-    diagonal = sum_over(lambda i, j, x: np.bincount(i, x * (i == j), size + 1))[:size]
-    target = sum_over(lambda i, j, x: np.bincount(i, x * (j == size), size + 1))[:size]
-
-    frequent = np.argsort(-diagonal, kind="stable")[:_DENSE_BLOCK]
-    side = len(frequent) + 1
-    place = np.full(size + 1, side - 1)
-    place[frequent] = np.arange(side - 1)
-    block = sum_over(lambda i, j, x: np.bincount(place[i] * side + place[j], x, side * side))
-    block = block.reshape(side, side)[:-1, :-1]
-    inverse = np.linalg.inv(block + block.T + np.diag((penalty - diagonal)[frequent]))
-
-    def times_matrix(vector: np.ndarray) -> np.ndarray:
-        v = np.append(vector, 0.0)
-        both_halves = sum_over(
-            lambda i, j, x: np.bincount(i, x * v[j], size + 1) + np.bincount(j, x * v[i], size + 1)
+    tail = tail.withColumns(dict.fromkeys(["weight", "direction", "image"], F.lit(0.0)))
+    correction = head_direction = np.zeros(len(inverse))
+    eased = F.col("residual") / F.col("diagonal")
+    goal, previous, length = None, np.inf, 1.0
+    for _ in range(_MAX_STEPS):
+        sent = links.join(tail.select("slot", eased.alias("eased")), "slot")
+        products = sent.groupBy(F.col("other").alias("slot"), F.col("other_place").alias("place"))
+        products = products.agg(F.sum(F.col("value") * F.col("eased")).alias("product"))
+        both = materialize(tail.join(products, "slot", "full").fillna(0, ["product"]), "tail")
+        progress, curvature, at_head = both.agg(
+            F.zeroifnull(F.sum(F.col("residual") * eased)),
+            F.sum((F.col("residual") + F.col("product")) * eased),
+            F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "product"))),
+        ).first()
+        goal = _TOLERANCE**2 * progress if goal is None else goal
+        if progress <= goal:
+            return tail.select("slot", "weight"), correction
+
+        pushed = np.zeros(len(inverse))
+        for place, product in at_head:
+            pushed[place] = product
+        yielded, keep = inverse @ pushed, progress / previous
+        length = progress / (curvature - pushed @ yielded - keep * progress / length)
+        head_direction, previous = keep * head_direction - yielded, progress
+        correction = correction + length * head_direction
+
+        direction = eased + keep * F.col("direction")
+        image = F.col("residual") + F.col("product") - _times_head(yielded) + keep * F.col("image")
+        tail = both.where("place IS NULL").withColumns({"direction": direction, "image": image})
+        tail = tail.drop("place", "product").withColumns(
+            {
+                "weight": F.col("weight") + float(length) * F.col("direction"),
+                "residual": F.col("residual") - float(length) * F.col("image"),
+            }
         )
-        return both_halves[:size] + (penalty - diagonal) * vector
-
-    weights, residual = np.zeros(size), target
-    direction, previous = np.zeros(size), 1.0
-    for _ in range(_MAX_ITERATIONS):
-        if np.linalg.norm(residual) <= _TOLERANCE * np.linalg.norm(target):
-            return weights
-        eased = residual / (diagonal + penalty)
-        eased[frequent] = inverse @ residual[frequent]
-        progress = residual @ eased
-        direction, previous = eased + direction * (progress / previous), progress
-        image = times_matrix(direction)
-        step = progress / (direction @ image)
-        weights, residual = weights + step * direction, residual - step * image
-    raise ArithmeticError(f"Ridge regression did not converge in {_MAX_ITERATIONS} iterations")
+    raise ArithmeticError(f"Ridge regression did not converge in {_MAX_STEPS} steps")

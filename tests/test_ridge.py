@@ -137,12 +137,15 @@ def test_salaries_from_one_hot_text(spark, request, tables):
     np.testing.assert_allclose(found, ridge(x[trains], salary[trains], alpha=1)(x), rtol=1e-8)
 
 
-def test_sparse_ridge_is_the_same_when_its_equations_stay_on_the_cluster(spark):
-    rows = [([n / 9, None], n % 3 or None, float(n % 7)) for n in range(30)]
-    table = frame(spark, "features array<double>, kind int, y double", rows)
-    local = SparseRidge("y", 2, {"kind": 3}).fit(table)
-    distributed = SparseRidge("y", 2, {"kind": 3}, max_local_entries=0).fit(table)
-    np.testing.assert_allclose(distributed.weights, local.weights, atol=1e-10)
+def test_sparse_ridge_is_exact_with_a_long_tail_and_joined_weights(spark, monkeypatch):
+    monkeypatch.setattr("loadloom.models.sparse_ridge.MAX_BROADCAST_BYTES", 0)
+    rows = [(n, [n / 9, None], n % 3 or None, n % 4, float(n % 7)) for n in range(30)]
+    table = frame(spark, "n int, features array<double>, kind int, team int, y double", rows)
+    model = SparseRidge("y", 2, {"kind": 3, "team": 4}, head_weights=2).fit(table)
+    n = np.arange(30)
+    x = np.c_[n / 9, np.eye(3)[n % 3, 1:], np.eye(4)[n % 4]]
+    found = [prediction for _, prediction in rows_of(model.transform(table), "n", "prediction")]
+    np.testing.assert_allclose(found, ridge(x, n % 7, alpha=1)(x), rtol=1e-8)
 
 
 def test_the_automatic_salary_model_generalises(spark, medium_dir):
