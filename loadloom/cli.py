@@ -78,8 +78,9 @@ def _ingest_city_files(spark: SparkSession, arguments: argparse.Namespace) -> No
 
 def _review(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the forecasts at the zones and origins that a Parquet table lists, beside the load."""
-    tables = (read_table(spark, arguments.data, name) for name in ("horizon_forecasts", "load_readings"))
-    lines = review_origins(*tables, spark.read.parquet(arguments.origins))
+    forecasts = read_table(spark, arguments.data, "horizon_forecasts")
+    readings = read_table(spark, arguments.data, "load_readings")
+    lines = review_origins(forecasts, readings, spark.read.parquet(arguments.origins))
     StoredTable(spark, arguments.output).write(lines)
 
 

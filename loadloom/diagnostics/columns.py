@@ -36,6 +36,11 @@ class ForecastColumns:
 LOAD = ForecastColumns()
 
 
+def merged_time_range() -> list[Column]:
+    """The aggregates that make one ``time_range`` of several."""
+    return [F.min("_first_time").alias("_first_time"), F.max("_last_time").alias("_last_time")]
+
+
 def with_fold_label(
     summary: DataFrame, keys: Sequence[str], first_number: int, columns: ForecastColumns = LOAD
 ) -> DataFrame:

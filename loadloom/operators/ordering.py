@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loadloom.operators.joins import join_null_safe
+from loadloom.storage import input_bytes
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 1_000_000
@@ -22,6 +23,9 @@ SLICES_PER_CORE = 8
 MAX_SLICES = 1 << 14
 PROBES_PER_SLICE = 32
 
+_TYPICAL_ROW_BYTES = 12
+_PROBE_SLACK = 6
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -42,21 +46,18 @@ class Slices:
         order: Sequence[str],
         rows_per_slice: int = ROWS_PER_SLICE,
     ) -> Slices:
-        """Find even cuts the way a range partitioner does, from a bounded number of probes."""
-        n_rows = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(SLICES_PER_CORE * cores, n_rows / rows_per_slice), MAX_SLICES)
-        n_slices = 1 << math.ceil(math.log2(wanted))
-        share = min(1.0, n_slices * PROBES_PER_SLICE / max(n_rows, 1))
+        """Find even cuts the way a range partitioner does, from a bounded number of probes.
+
+        One pass does it if the size of the input files gives a fair guess of the number of rows.
+        Only if that draws far too few or too many probes are the rows counted first.
+        """
         # Groups may follow each other in any order, and a hash is the cheapest to compare.
         key = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
-        probes = rows.select(key.alias("key")).sample(share, seed=0)
-        in_order = probes.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        cuts = F.transform(
-            F.sequence(F.lit(1), F.lit(n_slices - 1)),
-            lambda cut: F.to_json(F.get("keys", (cut / n_slices * F.size("keys")).cast("int"))),
-        )
-        return cls(key, tuple(in_order.select(F.array_compact(cuts)).first()[0]))
+        guess = input_bytes(rows) / _TYPICAL_ROW_BYTES
+        cuts, fullness = _probe(rows, key, guess, rows_per_slice) if guess else ((), 0)
+        if not 1 / _PROBE_SLACK <= fullness < _PROBE_SLACK:
+            cuts, _ = _probe(rows, key, rows.count(), rows_per_slice)
+        return cls(key, cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, by a binary search that stays inside generated code."""
@@ -72,6 +73,25 @@ class Slices:
         return rows.drop("_key")
 
 
+def _probe(
+    rows: DataFrame, key: Column, n_rows: float, rows_per_slice: int
+) -> tuple[tuple[str, ...], float]:
+    """The cuts for about so many rows, and how many times the expected probes were drawn."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(SLICES_PER_CORE * cores, n_rows / rows_per_slice), MAX_SLICES)
+    n_slices = 1 << math.ceil(math.log2(wanted))
+    n_probes = max(min(n_slices * PROBES_PER_SLICE, n_rows), 1)
+    probes = rows.select(key.alias("key")).sample(n_probes / max(n_rows, 1), seed=0)
+    probes = probes.limit(math.ceil(_PROBE_SLACK * n_probes))
+    in_order = probes.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    cuts = F.transform(
+        F.sequence(F.lit(1), F.lit(n_slices - 1)),
+        lambda cut: F.to_json(F.get("keys", (cut / n_slices * F.size("keys")).cast("int"))),
+    )
+    found, n_drawn = in_order.select(F.array_compact(cuts), F.size("keys")).first()
+    return tuple(found), n_drawn / n_probes
+
+
 def join_slice_context(sliced: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``context``, one row per group and slice, where a group spans slices; else nulls.
 

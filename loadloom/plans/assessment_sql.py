@@ -278,7 +278,8 @@ FROM expected JOIN shown USING (zone_id, prediction_time)"""
 CHOSEN_ORIGIN_REVIEW = f"""
 WITH {_EXPECTED_LOADS},
 weekly AS (
-    SELECT zone_id, unnest(generate_series(min(prediction_time), max(prediction_time), to_hours(168)))
+    SELECT zone_id,
+           unnest(generate_series(min(prediction_time), max(prediction_time), to_hours(168)))
            AS prediction_time
     FROM horizon_forecasts GROUP BY zone_id
 ),

@@ -11,9 +11,10 @@ from loadloom.features.settings import STUDY
 from loadloom.functions.time import utc_hour
 from loadloom.models import autoregression
 from loadloom.operators.folds import assign_folds
+from loadloom.operators.quantiles import value_counts
 from loadloom.plans.series import hourly_feed_table
 from loadloom.sources.store import StoredTable
-from loadloom.storage import materialize, new_folder
+from loadloom.storage import new_folder
 
 TESTED_ORIGINS_PER_ZONE = 24
 MIN_LAG_CHOICES = (0, 3, 6)
@@ -30,7 +31,8 @@ def naive_backtest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
         utc_hour(F.col("prediction_time")).alias("hour_of_day"),
         (F.col("load_mw") - F.col(STUDY.target)).alias("residual"),
     )
-    return summarize_residuals(materialize(residuals, "residuals"), ["fold_idx", "hour_of_day"])
+    groups = ["fold_idx", "hour_of_day"]
+    return summarize_residuals(value_counts(residuals, groups, "residual"), groups)
 
 
 def ridge_backtest_scores(

@@ -77,7 +77,8 @@ class Batch:
 
     def revise(self, derived: KeptTable, rows: DataFrame) -> None:
         """Let these rows replace what earlier batches derived for their keys."""
-        self.output.open(derived).upsert(rows.withColumn(_REVISED_IN, F.lit(self.number).cast("long")))
+        revised = rows.withColumn(_REVISED_IN, F.lit(self.number).cast("long"))
+        self.output.open(derived).upsert(revised)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,9 @@ LOOKBACK_DAYS = math.ceil(LOOKBACK_HOURS * HOUR / DAY)
 
 LOAD = KeptTable("load", "time_utc", current_readings)
 FORECASTS = KeptTable("forecasts", "prediction_time", current_forecasts)
-SEEN_READINGS = KeptTable("seen_readings", "time_utc", lambda rows: rows.dropDuplicates(["reading_id"]))
+SEEN_READINGS = KeptTable(
+    "seen_readings", "time_utc", lambda rows: rows.dropDuplicates(["reading_id"])
+)
 HEALTH = KeptTable.derived("health", "day_utc")
 FEATURES = KeptTable.derived("features", "time_utc")
 ERRORS = KeptTable.derived("errors", "day_utc")
@@ -37,7 +39,7 @@ def _upsert_load(batch: Batch) -> None:
 
 
 def _update_health(batch: Batch) -> None:
-    """Copies of a reading share its zone and time, so a redelivery meets the original on its day."""
+    """Copies of a reading share its zone and time, so they all meet on the same day."""
     seen, readings = batch.output.open(SEEN_READINGS), batch.rows("load_readings")
     seen.upsert(readings)
     touched = ZoneDays.of(readings, "time_utc", seen.periods)

@@ -46,7 +46,8 @@ def test_upserts_compact_small_layers_and_spare_the_large_one(spark, tmp_path):
     table.upsert(frame(spark, "load_readings", [(n, n, hour(0), n, hour(0)) for n in range(5000)]))
     large = set(table.read().inputFiles())
     for number in range(1, 6):
-        table.upsert(frame(spark, "load_readings", [(number, 0, hour(0), -number, hour(number % 5))]))
+        correction = (number, 0, hour(0), -number, hour(number % 5))
+        table.upsert(frame(spark, "load_readings", [correction]))
 
     assert rows_of(table.read().where("zone_id < 2"), "zone_id", "load_mw") == [(0, -4), (1, 1)]
     assert [len(layers) for layers in stored.layers().values()] == [3]
