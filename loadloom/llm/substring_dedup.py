@@ -36,7 +36,7 @@ _BATCH_BYTES = 8 << 20
 _MIN_PREFIX_SUFFIXES = 256
 _BYTES_PER_PREFIX = 16
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
-_LEAVES = "array<struct<start: int, lead: int, words: string>>"
+_LEAVES = "array<struct<start: int, lead_in: string, suffix: string>>"
 
 
 class Anchors(NamedTuple):
@@ -130,7 +130,7 @@ class SubstringDedup:
                 )
 
     def _leaves(self, texts: DataFrame) -> DataFrame:
-        """Per recurring anchor, the ``words`` of its windows, of which ``lead`` come before it."""
+        """Per recurring anchor, its ``start`` and its windows' words before it and from it on."""
         anchors = texts.select("doc", "text").mapInArrow(
             self._list_anchors, "meeting long, doc long, number int, recurs boolean"
         )
@@ -138,13 +138,16 @@ class SubstringDedup:
         recurring = anchors.withColumn("n_met", n_met).where("recurs OR n_met > 1")
         wanted = recurring.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
 
-        def leaves_of(text: bytes, numbers: np.ndarray) -> list[tuple[int, int, bytes]]:
+        def leaves_of(text: bytes, numbers: np.ndarray) -> list[tuple[int, bytes, bytes]]:
             words = text.split()
             _, positions, bounds = self._anchors(words)
             numbers = np.sort(numbers[numbers < len(positions)])
-            starts, ends = bounds[numbers], bounds[numbers + 1] + self.window_words - 1
-            found = zip(starts.tolist(), (positions[numbers] - starts).tolist(), ends.tolist())
-            return [(start, lead, b" ".join(words[start:end])) for start, lead, end in found]
+            ends = bounds[numbers + 1] + self.window_words - 1
+            extents = bounds[numbers], positions[numbers], ends
+            return [
+                (start, b" ".join([*words[first:start], b""]), b" ".join(words[start:end]))
+                for first, start, end in np.transpose(extents).tolist()
+            ]
 
         @F.arrow_udf(_LEAVES)
         def leaves(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -165,12 +168,9 @@ class SubstringDedup:
         n_subtrees = max(math.ceil(n_leaves / self.subtree_leaves), 4 * shuffle_partitions(leaves))
         limit = min(max(n_leaves // n_subtrees, _MIN_PREFIX_SUFFIXES), self.subtree_leaves)
         doublings = range(math.ceil(math.log2(self.anchor_words)) + 1)
-        words = F.split("words", " ")
-        prefixes = [
-            F.xxhash64(F.slice(words, F.col("lead") + 1, min(2**n, self.anchor_words)))
-            for n in doublings
-        ]
-        prefixed = leaves.withColumn("prefixes", F.array(*prefixes))
+        lengths = [min(2**n, self.anchor_words) for n in doublings]
+        prefixes = [F.substring_index("suffix", " ", length) for length in lengths]
+        prefixed = leaves.withColumn("prefixes", F.array(*map(F.xxhash64, prefixes)))
         counts = prefixed.select(F.explode("prefixes").alias("crowded")).groupBy("crowded").count()
         crowded = store(counts.where(F.col("count") > limit).drop("count"), "crowded-prefixes")
         crowded = broadcast_if_small(crowded, crowded.count() * _BYTES_PER_PREFIX)
@@ -178,16 +178,19 @@ class SubstringDedup:
         placed = prefixed.withColumn("subtree", F.lit(None).cast("long"))
         for prefix in (F.col("prefixes")[n] for n in reversed(doublings)):
             own_subtree = F.when(F.col("crowded").isNull(), F.pmod(prefix, F.lit(n_subtrees)))
+            shortest = F.coalesce(own_subtree, "subtree")
             placed = placed.join(crowded, prefix == F.col("crowded"), "left")
-            placed = placed.withColumn("subtree", F.coalesce(own_subtree, "subtree")).drop("crowded")
+            placed = placed.withColumn("subtree", shortest).drop("crowded")
         return placed.drop("prefixes")
 
     def _search_subtree(self, leaves: pa.Table) -> pa.Table:
         """The spans of a subtree's repeated windows, with consecutive ones joined."""
         leaves = _in_corpus_order(leaves)
-        split = pc.split_pattern(leaves["words"].combine_chunks(), " ")
-        words, bounds = split.values.dictionary_encode().indices.to_numpy(), split.offsets.to_numpy()
-        leads = leaves["lead"].to_numpy()
+        passages = pc.binary_join_element_wise(leaves["lead_in"], leaves["suffix"], "")
+        split = pc.split_pattern(passages.combine_chunks(), " ")
+        words = split.values.dictionary_encode().indices.to_numpy()
+        bounds = split.offsets.to_numpy()
+        leads = pc.count_substring(leaves["lead_in"], " ").to_numpy()
 
         def words_at(steps: np.ndarray) -> np.ndarray:
             places = (bounds[:-1] + leads)[:, None] + steps
@@ -202,7 +205,7 @@ class SubstringDedup:
             is_repeat[rows, max_lead - lead] = True
 
         rows, edges = np.nonzero(np.diff(is_repeat, prepend=False, append=False))
-        edges = ((leaves["start"].to_numpy() + leads - max_lead)[rows] + edges).astype(np.int32)
+        edges = ((leaves["start"].to_numpy() - max_lead)[rows] + edges).astype(np.int32)
         starts, ends = edges[::2], edges[1::2] + self.window_words - 1
         return pa.table({"key": leaves["key"].take(rows[::2]), "start": starts, "end": ends})
 
@@ -211,7 +214,11 @@ class SubstringDedup:
 
         Such a subtree is a single deep node, whose earliest leaf an aggregate finds at any size.
         """
-        split = leaves.withColumn("words", F.split("words", " "))
+        split = leaves.selectExpr(
+            "key",
+            "split(lead_in || suffix, ' ') AS words",
+            "start - regexp_count(lead_in, ' ') AS start",
+        )
         shifts = F.sequence(F.lit(0), F.size("words") - self.window_words)
         window = F.array_join(F.slice("words", F.col("shift") + 1, self.window_words), " ")
         windows = split.withColumn("shift", F.explode(shifts)).select(
@@ -223,7 +230,7 @@ class SubstringDedup:
 
 
 def _leaves_type() -> pa.DataType:
-    return pa.list_(pa.struct({"start": pa.int32(), "lead": pa.int32(), "words": pa.string()}))
+    return pa.list_(pa.struct({"start": pa.int32(), "lead_in": pa.string(), "suffix": pa.string()}))
 
 
 def _in_corpus_order(leaves: pa.Table) -> pa.Table:
