@@ -52,8 +52,17 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids``, of which a null or empty text has none."""
-    encoded = docs.withColumn("token_ids", settings.codec(spark).encode(F.col("text")))
+    """Replace each row's text by its ``token_ids``, of which a null or empty text has none.
+
+    Spark reads files in any order, so ``training_order`` keeps where a row stood in the mix.
+    """
+    place = F.struct(
+        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("part"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    placed = docs.withColumn("training_order", place)
+    encoded = placed.withColumn("token_ids", settings.codec(spark).encode(F.col("text")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
