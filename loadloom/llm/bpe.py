@@ -10,9 +10,7 @@ is the layout that training jobs map into memory.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -27,16 +25,20 @@ from loadloom.llm.arrow_text import (
     bytes_and_offsets,
     hash_strings,
     offsets_of,
+    scramble,
     split_at_spaces,
     strings_between,
 )
+from loadloom.llm.byte_merges import NO_TOKEN, merge_many, merge_one
 from loadloom.llm.perfect_hash import MinimalPerfectHash
 
 # The pre-tokens of the public byte-level vocabularies. None runs from a word into a space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 4 << 20
-REMEMBERED_MERGES = 1 << 18
+BATCH_BYTES = 6 << 20
+
+_HEAP_WIDTHS = (8, 16, 32, 128)
+_BYTES_PER_MERGE = 1 << 15
 _ROWS_PER_DECODE = 512
 _PACKED_ID = np.dtype("<i4")
 
@@ -52,8 +54,14 @@ class Vocabulary:
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         keys = hash_strings(pa.array(ranks.keys(), pa.binary()))
         self._slot_of = MinimalPerfectHash.of(keys)
-        self._rank_in_slot = np.empty(len(keys), np.int32)
-        self._rank_in_slot[self._slot_of(keys)] = list(ranks.values())
+        self._rank_in_slot = self._slot_of.arrange(keys, np.fromiter(ranks.values(), np.int32))
+
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        left, right, joined = np.array([(NO_TOKEN,) * 3, *self._merges()]).T
+        pairs = _pair_keys(left, right)
+        self._pair_slot_of = MinimalPerfectHash.of(pairs)
+        self._pair_in_slot = self._pair_slot_of.arrange(pairs, pairs)
+        self._joined_in_slot = self._pair_slot_of.arrange(pairs, joined)
 
     @classmethod
     def read(cls, file: str | Path) -> Vocabulary:
@@ -66,6 +74,18 @@ class Vocabulary:
         ranks = self._rank_in_slot[self._slot_of(hash_strings(strings))]
         return np.where(pc.equal(self._tokens.take(ranks), strings), ranks, -1)
 
+    def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token: its own if it is a token, else those that merging leaves."""
+        ranks = self.find(pre_tokens)
+        size_classes = 1 + np.searchsorted(_HEAP_WIDTHS, pc.binary_length(pre_tokens))
+        kinds = np.where(ranks >= 0, 0, size_classes).astype(np.int8)
+        by_kind = [_lists_of(ranks[ranks >= 0, None])]
+        for kind, width in enumerate(_HEAP_WIDTHS, start=1):
+            by_kind += self._merge_short(pre_tokens.filter(kinds == kind), width)
+        long = pre_tokens.filter(kinds > len(_HEAP_WIDTHS)).to_pylist()
+        by_kind.append(pa.array([merge_one(data, self.ranks) for data in long], by_kind[0].type))
+        return _interleave(by_kind, kinds)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or has an unknown id."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -74,6 +94,25 @@ class Vocabulary:
         tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null())
         return pc.binary_join(tokens, b"")
 
+    def _merges(self) -> Iterator[tuple[int, int, int]]:
+        """The ranks of every two tokens that make a third, and of that one."""
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in self.ranks and token[cut:] in self.ranks:
+                    yield self.ranks[token[:cut]], self.ranks[token[cut:]], rank
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = _pair_keys(left, right)
+        slots = self._pair_slot_of(pairs)
+        return np.where(self._pair_in_slot[slots] == pairs, self._joined_in_slot[slots], NO_TOKEN)
+
+    def _merge_short(self, pre_tokens: pa.Array, width: int) -> Iterator[pa.ListArray]:
+        for some in balanced_batches(pre_tokens, _BYTES_PER_MERGE):
+            data, offsets = bytes_and_offsets(some)
+            byte_ids = np.full((len(some), width), NO_TOKEN)
+            byte_ids[np.arange(width) < np.diff(offsets)[:, None]] = self._byte_ids[data]
+            yield _lists_of(merge_many(byte_ids, self._pair_ranks))
+
 
 class BytePairCodec:
     """Column functions that encode and decode with one broadcast vocabulary."""
@@ -90,10 +129,9 @@ class BytePairCodec:
 
         @F.arrow_udf("binary" if packed else "array<int>")
         def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merge = lru_cache(REMEMBERED_MERGES)(partial(merge_bytes, vocabulary.value.ranks))
             for texts in columns:
                 for batch in balanced_batches(texts, batch_bytes):
-                    ids = _encode_texts(batch, vocabulary.value, merge)
+                    ids = _encode_texts(batch, vocabulary.value)
                     yield _pack(ids) if packed else ids
 
         # Otherwise Catalyst would copy the encoding into every function that takes its result.
@@ -116,54 +154,42 @@ class BytePairCodec:
         return decoded(ids)
 
 
-def merge_bytes(ranks: Mapping[bytes, int], data: bytes) -> tuple[int, ...]:
-    """Join the two neighbours that make the lowest rank, leftmost first, until none make a token.
-
-    A part is known by its first byte and linked to the parts around it. A merge on the heap is
-    stale once its two parts no longer end where they did.
-    """
-    size, rank_of = len(data), ranks.get
-    following, preceding = list(range(1, size + 3)), list(range(-1, size))
-    heap = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(data[start : start + 2])) is not None
-    ]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        if following[middle] != end:
-            continue
-        following[start], following[middle], preceding[end] = end, size + 1, start
-        before, after = preceding[start], following[end]
-        if start > 0 and (rank := rank_of(data[before:end])) is not None:
-            heappush(heap, (rank, before, end))
-        if end < size and (rank := rank_of(data[start:after])) is not None:
-            heappush(heap, (rank, start, after))
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[data[start : following[start]]])
-        start = following[start]
-    return tuple(ids)
-
-
-def _encode_texts(
-    texts: pa.Array, vocabulary: Vocabulary, merge: Callable[[bytes], tuple[int, ...]]
-) -> pa.ListArray:
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Each distinct piece between spaces is split once, and each distinct pre-token is encoded."""
     pieces, text_bounds = split_at_spaces(texts)
-    find_pre_tokens = regex.compile(SPLIT_PATTERN).findall
-    split = pa.array(map(find_pre_tokens, pieces.dictionary.to_pylist()), pa.list_(pa.binary()))
+    split = _pre_tokenize(pieces.dictionary)
     pre_tokens = split.values.dictionary_encode()
-
-    distinct = pre_tokens.dictionary
-    found = zip(vocabulary.find(distinct).tolist(), distinct.to_pylist())
-    ids = [(rank,) if rank >= 0 else merge(pre_token) for rank, pre_token in found]
-    by_piece = _join_lists(pa.array(ids, pa.list_(pa.int32())), pre_tokens.indices, split.offsets)
+    ids = vocabulary.encode(pre_tokens.dictionary)
+    by_piece = _join_lists(ids, pre_tokens.indices, split.offsets)
     return _join_lists(by_piece, pieces.indices, pa.array(text_bounds))
 
 
+def _pre_tokenize(pieces: pa.Array) -> pa.ListArray:
+    """Most pieces are one word in Latin letters, which the pattern would leave whole."""
+    is_word = np.asarray(pc.match_substring_regex(pieces, "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"))
+    words = pieces.filter(is_word).cast(pa.binary())
+    others = map(regex.compile(SPLIT_PATTERN).findall, pieces.filter(~is_word).to_pylist())
+    whole = pa.ListArray.from_arrays(np.arange(len(words) + 1), words)
+    return _interleave([pa.array(others, whole.type), whole], is_word)
+
+
+def _interleave(by_kind: Sequence[pa.ListArray], kinds: np.ndarray) -> pa.ListArray:
+    """Restore the order of results that were computed kind by kind, for ascending kinds."""
+    places = np.empty(len(kinds), np.intp)
+    places[np.argsort(kinds, kind="stable")] = np.arange(len(kinds))
+    return pa.concat_arrays(by_kind).take(places)
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return scramble((left << 32 | right).view(np.uint64))
+
+
+def _lists_of(ids: np.ndarray) -> pa.ListArray:
+    is_token = ids != NO_TOKEN
+    bounds = offsets_of(is_token.sum(axis=1))
+    return pa.ListArray.from_arrays(bounds, ids[is_token].astype(np.int32))
+
+
 def _join_lists(lists: pa.ListArray, picks: pa.Array, bounds: pa.Array) -> pa.ListArray:
     """Pick lists by number, and join those between each two bounds into one."""
     picked = lists.take(picks)

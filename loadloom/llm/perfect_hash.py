@@ -12,7 +12,7 @@ from loadloom.llm.arrow_text import scramble
 
 @dataclass(frozen=True)
 class MinimalPerfectHash:
-    """Maps n known 64-bit keys one to one onto 0 to n - 1, and any other key to one of those.
+    """Maps n known, well mixed 64-bit keys one to one onto 0 to n - 1, and others to any of those.
 
     A key picks one of n buckets. A bucket of several keys holds the displacement that sends them
     all to slots of their own. A bucket of one key names a slot outright, as its complement.
@@ -26,7 +26,7 @@ class MinimalPerfectHash:
         n_keys = len(keys)
         if not n_keys or len(np.unique(keys)) < n_keys:
             raise ValueError("A perfect hash needs at least one key, and none twice")
-        buckets = (keys % n_keys).astype(np.intp)
+        buckets = _scaled(keys, n_keys)
         sizes = np.bincount(buckets, minlength=n_keys)
         displacements, is_taken = np.zeros(n_keys, np.int32), np.zeros(n_keys, bool)
         for size in range(sizes.max(), 1, -1):
@@ -41,11 +41,20 @@ class MinimalPerfectHash:
         displacements[sizes == 1] = ~np.flatnonzero(~is_taken)
         return cls(displacements)
 
+    def arrange(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The values of all known keys, in the order of their slots."""
+        return values[np.argsort(self(keys))]
+
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         n_slots = len(self.displacements)
-        entries = self.displacements[keys % n_slots]
+        entries = self.displacements[_scaled(keys, n_slots)]
         return np.where(entries < 0, ~entries, _displaced(keys, entries, n_slots))
 
 
 def _displaced(keys: np.ndarray, displacements: np.ndarray, n_slots: int) -> np.ndarray:
-    return (scramble(keys + displacements.astype(np.uint64)) % n_slots).astype(np.intp)
+    return _scaled(scramble(keys + displacements.astype(np.uint64)), n_slots)
+
+
+def _scaled(keys: np.ndarray, n_slots: int) -> np.ndarray:
+    """From 64 bits to a slot, without the cost of a division."""
+    return ((keys >> 32) * n_slots >> 32).view(np.int64)
