@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.llm.arrow_text import scramble
 from loadloom.llm.shuffles import store
 
+_PROPOSALS = "node long, label long, turn long"
+_BATCHES_IN_MEMORY = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``(a, b)`` with a ``label`` that just its component has.
 
-    In every step each node moves to the neighbour, or itself, that is first in a fresh random
-    order, and the links follow. A constant share of the nodes vanishes each time, so the steps are
-    logarithmic in the size of a component, even of a chain. The neighbours of a hub are reduced
-    before the shuffle, and adaptive execution splits its side of a join.
+    In every step the nodes get a fresh random order. Each moves to the first node that it can reach
+    over the links in any one task, and the links follow. At least a constant share of the nodes
+    vanishes each time, so the steps are logarithmic in the size of a component, even of a chain. A
+    hub's proposals are reduced before the shuffle, and adaptive execution splits it in a join.
     """
     moves = []
     links = store(links.where("a != b"), "links")
     while not links.isEmpty():
-        ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        first = F.min_by("other", F.xxhash64(F.lit(len(moves)), "other"))
-        moves.append(store(ends.groupBy("node").agg(first.alias("label")), "moves"))
+        proposals = links.mapInArrow(partial(_propose_moves, len(moves)), _PROPOSALS)
+        first = F.min_by("label", "turn").alias("label")
+        moves.append(store(proposals.groupBy("node").agg(first), "moves"))
         for end in ("a", "b"):
             links = _follow(links, end, moves[-1])
         remaining = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -34,6 +43,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return store(labels, "components")
 
 
+def _propose_moves(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_IN_MEMORY):
+        ends = np.concatenate([batch[end] for end in ("a", "b") for batch in some])
+        hashes = scramble(scramble(ends.view(np.uint64)) + step).view(np.int64)
+        turns, example, items = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, roots = ends[example], np.arange(len(turns))
+        unite(roots, *np.split(items, 2))
+        yield pa.record_batch({"node": nodes, "label": nodes[roots], "turn": turns[roots]})
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     moved = rows.join(moves.toDF(column, "moved_to"), column, "left")
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
