@@ -21,7 +21,7 @@ from xxhash import xxh64_digest
 
 from loadloom.llm.bk_tree import BITS, BkTree
 from loadloom.llm.components import connected_components, unite
-from loadloom.llm.documents import carry, document_key, id_of, text_bytes, unpack
+from loadloom.llm.documents import CARRIED, carry, document_key, id_of, text_bytes, unpack
 from loadloom.llm.shuffles import broadcast_if_small, salted_lookup, shuffle_partitions, store
 
 HASH_SEED = 42
@@ -76,9 +76,9 @@ class SimHashDedup:
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """One row of every component, with all its columns: that with the least id."""
         leaders = self._leaders(self._fingerprints(docs)).where("first = leader")
-        keyed = docs.select(carry(), document_key().alias("leader"))
-        kept = keyed.join(leaders, "leader", "left_semi")
-        return unpack(kept.dropDuplicates(["leader"]))
+        keys = leaders.select("leader.*")
+        keyed = docs.select(carry(), document_key().alias("key")).select(CARRIED, "key.*")
+        return unpack(keyed.dropDuplicates(keys.columns).join(keys, keys.columns, "left_semi"))
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect a stored table's distinct ``fingerprint`` values."""
