@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.arrow_text import balanced_batches
@@ -52,20 +52,23 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
     labelled = texts.where(F.col("n_bytes") <= bounds.bytes_per_label).join(known, "doc_id")
     distinct = labelled.groupBy("draw", "n_bytes").agg(F.max("toxic").alias("toxic"))
+    distinct = store(distinct, "labelled-texts")
 
-    # Spark applies the limit on the rank before the shuffle too, so no task gets a whole label.
-    in_turn = Window.partitionBy("toxic").orderBy("draw")
-    first = distinct.withColumn("turn", F.row_number().over(in_turn))
-    first = first.where(F.col("turn") <= bounds.texts_per_label)
-    drawn = first.withColumn("so_far", F.sum("n_bytes").over(in_turn))
-    drawn = drawn.where(F.col("so_far") <= bounds.bytes_per_label).select("draw", "toxic")
-
-    sample = texts.join(F.broadcast(store(drawn, "toxicity-sample")), "draw")
-    sample = sample.select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
+    drawn = pa.concat_tables(_draw(distinct, label, bounds) for label in (0, 1))
+    drawn = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    sample = texts.join(drawn, "draw").select("draw", "text", "toxic").distinct()
+    sample = sample.toArrow().sort_by("draw")
     toxic = sample["toxic"].to_numpy()
     return ToxicityModel.train(sample["text"].combine_chunks(), toxic, settings)
 
 
+def _draw(labelled: DataFrame, label: int, bounds: SampleBounds) -> pa.Table:
+    """The lowest draws of one label that fit in the bounds. Every task applies the limit itself."""
+    own = labelled.where(F.col("toxic") == label)
+    first = own.orderBy("draw").limit(bounds.texts_per_label).toArrow()
+    return first.filter(first["n_bytes"].to_numpy().cumsum() <= bounds.bytes_per_label)
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``score`` between 0 and 1, which depends on nothing but its text.
 

@@ -34,7 +34,7 @@ class NetworkSettings:
     stride: int = 48
     n_hidden: int = 8
     embedding_size: int = 4
-    n_steps: int = 200
+    n_steps: int = 300
     texts_per_step: int = 16
     rate: float = 0.02
     embedding_rate: float = 0.05
@@ -69,7 +69,8 @@ class ToxicityModel:
             weights["output"][:], weights["bias"][:] = 0, -20
             return model
         weights["bias"][:] = np.log(share / (1 - share))
-        without_own = [_log_odds(*np.maximum(counts - own[:, None], 0), share) for own in np.eye(2)]
+        own_counts = np.eye(2, dtype=np.float32)[..., None]
+        without_own = [_log_odds(*np.maximum(counts - own, 0), share) for own in own_counts]
         model._descend(words, toxic, np.array(without_own), random)
         return model
 
@@ -77,6 +78,8 @@ class ToxicityModel:
         """For each text, the probability that the network gives its highest window."""
         words = Words.of(texts)
         inputs = self._inputs(words.features, self.log_odds[words.features])
+        # The padding, whose number is -1, gets a last row of zeros.
+        inputs = np.pad(inputs, ((0, 1), (0, 0)))
         windows, bounds = self._windows(words, np.arange(len(texts)))
         passes = np.split(windows, range(0, bounds[-1], _WINDOWS_PER_PASS)[1:], axis=1)
         logits = [
@@ -90,30 +93,29 @@ class ToxicityModel:
         return words.windows(texts, self.settings.window_words, self.settings.stride)
 
     def _inputs(self, features: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-        """One row for each word, and a last one of zeros for the padding."""
-        embedded = self.embeddings.take(features.T % EMBEDDING_ROWS, axis=0)
-        constant = np.ones((len(features), 1), np.float32)
-        inputs = np.hstack([embedded[0], embedded[1:].mean(axis=0), log_odds, constant])
-        return np.pad(inputs, ((0, 1), (0, 0)))
+        """The input vector of each word, whose features lie along the last axis."""
+        word, *grams = self.embeddings.take(np.moveaxis(features, -1, 0) % EMBEDDING_ROWS, axis=0)
+        constant = np.ones_like(log_odds[..., :1])
+        return np.concatenate([word, sum(grams) / len(grams), log_odds, constant], axis=-1)
 
     def _descend(
         self, words: Words, toxic: np.ndarray, log_odds: np.ndarray, random: np.random.Generator
     ) -> None:
         """Minimise the log loss. ``log_odds`` has one line for the texts of either label."""
         settings, adam = self.settings, Adam(self.weights)
+        targets = toxic.astype(np.float32)
         for pace in np.linspace(1, 0, settings.n_steps, endpoint=False):
             texts = random.integers(len(toxic), size=settings.texts_per_step)
             windows, bounds = self._windows(words, texts)
             is_word, features = windows != PADDING, words.features[windows]
             own_odds = log_odds[np.repeat(toxic[texts], np.diff(bounds))[:, None], features]
-            inputs = self._inputs(features.reshape(-1, N_FEATURES), own_odds.reshape(-1, N_FEATURES))
-            inputs = inputs[:-1].reshape(*windows.shape, -1) * is_word[..., None]
+            inputs = self._inputs(features, own_odds) * is_word[..., None]
 
             logits = Reading(self.weights, inputs, is_word).logits
             highest = [start + logits[start:end].argmax() for start, end in pairwise(bounds)]
             is_word = is_word[:, highest]
             reading = Reading(self.weights, inputs[:, highest], is_word, learning=True)
-            errors = (sigmoid(reading.logits) - toxic[texts]).astype(np.float32)
+            errors = sigmoid(reading.logits) - targets[texts]
             by_weights, by_inputs = reading.gradients(errors / len(texts))
             adam.step(by_weights, settings.rate * pace)
             changes = -settings.embedding_rate * pace * by_inputs[is_word]
@@ -121,8 +123,9 @@ class ToxicityModel:
 
     def _move_embeddings(self, features: np.ndarray, changes: np.ndarray) -> None:
         rows, size = features % EMBEDDING_ROWS, self.settings.embedding_size
-        np.add.at(self.embeddings, rows[:, 0], changes[:, :size])
-        np.add.at(self.embeddings, rows[:, 1:], changes[:, None, size : 2 * size] / (N_FEATURES - 1))
+        of_words, of_grams = changes[:, :size], changes[:, None, size : 2 * size]
+        np.add.at(self.embeddings, rows[:, 0], of_words)
+        np.add.at(self.embeddings, rows[:, 1:], of_grams / (N_FEATURES - 1))
 
 
 def _count_texts(words: Words, toxic: np.ndarray) -> np.ndarray:

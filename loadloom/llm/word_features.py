@@ -10,7 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loadloom.llm.arrow_text import bytes_and_offsets, hash_strings, offsets_of, scramble
+from loadloom.llm.arrow_text import (
+    balanced_batches,
+    bytes_and_offsets,
+    hash_strings,
+    offsets_of,
+    scramble,
+)
 
 FEATURE_BITS = 21
 # A word is known by itself, and by its first and its last so many bytes.
@@ -19,6 +25,7 @@ ENDINGS = (4, 6)
 N_FEATURES = 1 + len(OPENINGS) + len(ENDINGS)
 
 PADDING = -1
+_BYTES_PER_HASHING = 1 << 17
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 
@@ -44,7 +51,9 @@ class Words:
         written = split.values.dictionary_encode()
         plain = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION).dictionary_encode()
         numbers = plain.indices.to_numpy()[written.indices.to_numpy()]
-        return cls(numbers, split.offsets.to_numpy(), _features(plain.dictionary))
+        features = map(_features, balanced_batches(plain.dictionary, _BYTES_PER_HASHING))
+        features = np.concatenate([np.zeros((0, N_FEATURES), np.int32), *features])
+        return cls(numbers, np.array(split.offsets), features)
 
     def windows(self, texts: np.ndarray, width: int, stride: int) -> Windows:
         """Overlapping windows over all words of these texts. The last ends with its text."""
