@@ -153,6 +153,20 @@ class BytePairCodec:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A text's packed ``ids`` and the bytes ``decoded`` from them, from one Python worker."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in columns:
+                for batch in balanced_batches(texts, BATCH_BYTES):
+                    ids = _pack(_encode_texts(batch, vocabulary.value))
+                    decoded = vocabulary.value.decode(_unpack(ids))
+                    yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return token_ids.asNondeterministic()(F.coalesce(text, F.lit("")))
+
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Each distinct piece between spaces is split once, and each distinct pre-token is encoded."""

@@ -111,12 +111,11 @@ def bpe_round_trip(
     """Encode every text and decode it again, and return digests of the ids and of the bytes."""
     codec = settings.codec(spark, tokenizer_dir)
     docs = _documents(spark, data_dir)
-    encoded = docs.select("doc_id", codec.encode(F.col("text"), packed=True).alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids"), packed=True), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
