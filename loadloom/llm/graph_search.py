@@ -7,23 +7,28 @@ query is finished when a step brings nothing new into the front of its beam.
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.arrays import array_literal
 from loadloom.llm.nn_descent import NnDescent, nearest
 from loadloom.llm.shuffles import broadcast_if_small, store
+from loadloom.operators.matrices import to_matrix
+from loadloom.operators.rows import union_all
 
-BEAM_WIDTH = 200
-N_ENTRY_NODES = 256
+logger = logging.getLogger(__name__)
 
-# Longer sums would exceed the size of a method that the JVM compiles.
-_MAX_UNROLLED_DIMENSION = 64
+BEAM_WIDTH = 300
+MIN_RECALL = 0.9
+N_AUDITED_QUERIES = 100
+N_ENTRY_NODES = 256
 
 
 @dataclass(frozen=True)
@@ -53,23 +58,40 @@ class GraphIndex:
         adjacency = around.agg(F.collect_list("node")).toDF("node", "neighbours")
         return cls(dimension, nodes, members, store(adjacency, "adjacency"))
 
-    def search(self, queries: DataFrame, count: int, beam_width: int = BEAM_WIDTH) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        count: int,
+        beam_width: int = BEAM_WIDTH,
+        min_recall: float = MIN_RECALL,
+    ) -> DataFrame:
         """The ``count`` nearest ids found for each query but its own, ties to the smaller id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and as ``score`` the Euclidean distance in
         double precision. An id with several vectors counts with the nearest of them.
+
+        Recall is measured against brute force for ``N_AUDITED_QUERIES`` of the queries. While it is
+        below ``min_recall`` and still rising, the search is repeated with a beam twice as wide.
         """
         if not 0 < count < beam_width:
             raise ValueError("The beam must be wider than the number of results")
         asked = _usable(queries).where(F.size("vector") == self.dimension)
         asked = asked.selectExpr("vec_id AS query_id", "node AS query", "vector AS wanted")
         targets = store(asked.select("query", "wanted").distinct(), "query-vectors")
-        found = self._walk(targets, beam_width, front=max(count + 1, beam_width // 8))
 
-        # One more than the count, as a query's own id may be among them.
+        # One more than the count is needed, as a query's own id may be among them.
+        recalls = [-1.0]
+        while True:
+            found = self._walk(targets, beam_width, front=max(count + 1, beam_width // 8))
+            recalls.append(self._recall(targets, found, count + 1))
+            logger.info("A beam of %d reached a recall of %.3f", beam_width, recalls[-1])
+            if not recalls[-2] < recalls[-1] < min_recall:
+                break
+            beam_width *= 2
+
         smallest_ids = nearest(self.members, "node", ["vec_id"], count + 1).drop("rank")
-        shortlist = nearest(found.join(smallest_ids, "node"), "query", ["score", "vec_id"], beam_width)
-        pairs = shortlist.join(asked.select("query", "query_id").distinct(), "query")
+        ids = nearest(found.join(smallest_ids, "node"), "query", ["score", "vec_id"], beam_width)
+        pairs = ids.join(asked.select("query", "query_id").distinct(), "query")
         others = pairs.where("vec_id != query_id").groupBy("query_id", "vec_id")
         scored = others.agg(F.min("score").alias("score"))
         best = nearest(scored, "query_id", ["score", "vec_id"], count)
@@ -77,49 +99,64 @@ class GraphIndex:
 
     def _walk(self, targets: DataFrame, beam_width: int, front: int) -> DataFrame:
         """The final beams. A walk starts at some random nodes and at the query's own, if any."""
-        n_bytes = 8 * (self.dimension + 2) * targets.count()
-        distance = _distance("vector", "wanted", self.dimension)
+        wanted = broadcast_if_small(targets, 8 * (self.dimension + 2) * targets.count())
 
         def advance(beams: list[DataFrame], candidates: DataFrame) -> DataFrame:
-            pairs = candidates.join(self.nodes, "node")
-            pairs = pairs.join(broadcast_if_small(targets, n_bytes), "query")
-            seen = pairs.select("query", "node", distance.alias("score"), F.lit(True).alias("is_new"))
-            seen = reduce(DataFrame.unionByName, beams, seen).groupBy("query", "node", "score")
-            distinct = seen.agg(F.every("is_new").alias("is_new"))
-            return store(nearest(distinct, "query", ["score", "node"], beam_width), "beams")
-
-        entries = [row.node for row in self.nodes.select("node").orderBy("node").take(N_ENTRY_NODES)]
-        starts = F.array_append(array_literal(entries, "bigint"), F.col("query"))
+            pairs = candidates.join(self.nodes, "node").join(wanted, "query")
+            seen = _measure(pairs).withColumn("is_new", F.lit(True))
+            distinct = union_all([seen, *beams]).groupBy("query", "node")
+            best = distinct.agg(F.expr("min(score) AS score"), F.expr("every(is_new) AS is_new"))
+            return store(nearest(best, "query", ["score", "node"], beam_width), "beams")
+
+        starts = F.array_append(_least(self.nodes, "node", N_ENTRY_NODES), F.col("query"))
         beams, finished = advance([], targets.select("query", F.explode(starts).alias("node"))), []
         while True:
             moving = beams.where(F.col("is_new") & (F.col("rank") <= front)).select("query")
             finished.append(beams.join(moving, "query", "left_anti"))
             if moving.isEmpty():
-                return reduce(DataFrame.unionByName, finished).select("query", "node", "score")
+                return store(union_all(finished).where(F.col("rank") <= front), "found")
             beams = beams.join(moving, "query", "left_semi").drop("rank")
             visits = beams.where("is_new").join(self.adjacency, "node")
             candidates = visits.select("query", F.explode("neighbours").alias("node"))
             beams = advance([beams.withColumn("is_new", F.lit(False))], candidates)
 
+    def _recall(self, targets: DataFrame, found: DataFrame, count: int) -> float:
+        """The share of the audited queries' truly nearest nodes, bar their own, that was found."""
+        audited = _least(targets, "query", N_AUDITED_QUERIES)
+        is_audited = F.array_contains(audited, F.col("query"))
+        best = found.where(is_audited & (F.col("rank") <= count))
+        probes = F.broadcast(targets.where(is_audited))
+        pairs = self.nodes.withColumn("query", F.explode(audited)).join(probes, "query")
+        truth = nearest(_measure(pairs), "query", ["score", "node"], count)
+        hits = best.select("query", "node", F.lit(1).alias("hit"))
+        judged = truth.where("node != query").join(hits, ["query", "node"], "left")
+        return judged.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
+def _least(rows: DataFrame, hashes: str, count: int) -> Column:
+    """A repeatable random choice from a column of hashes, as a constant array."""
+    drawn = rows.select(hashes).orderBy(hashes).take(count)
+    return array_literal([value for (value,) in drawn], "bigint")
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     """The rows that take part, each with the hash of its vector as its ``node``."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda number: number != 0)
-    return rows.where(is_usable).select(
+    has_length = F.exists(vector, lambda number: number != 0)
+    return rows.where(F.col("vec_id").isNotNull() & is_finite & has_length).select(
         F.col("vec_id").cast("long"), vector.alias("vector"), F.xxhash64(vector).alias("node")
     )
 
 
-def _distance(left: str, right: str, dimension: int) -> Column:
-    """The Euclidean distance, summed in order. A written-out sum runs in generated code."""
+def _measure(pairs: DataFrame) -> DataFrame:
+    """Each ``query`` and ``node`` with the distance between their vectors as its ``score``."""
 
-    def squared_gap(one: Column, other: Column) -> Column:
-        return F.pow(one.cast("double") - other.cast("double"), 2)
+    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            gaps = np.subtract(to_matrix(batch["vector"]), to_matrix(batch["wanted"]), dtype=float)
+            scores = pa.array(np.linalg.norm(gaps, axis=1))
+            yield batch.select(["query", "node"]).append_column("score", scores)
 
-    if dimension <= _MAX_UNROLLED_DIMENSION:
-        gaps = (squared_gap(F.get(left, axis), F.get(right, axis)) for axis in range(dimension))
-        return F.sqrt(reduce(add, gaps))
-    gaps = F.zip_with(left, right, squared_gap)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+    vectors = pairs.select("query", "node", "vector", "wanted")
+    return vectors.mapInArrow(distances, "query long, node long, score double")
