@@ -6,6 +6,7 @@ however long a text is, and a piece that recurs in a batch is encoded only once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -86,22 +87,23 @@ def with_token_counts(
     """Add ``n_tokens``, the length of the whole text under a ``.json`` or ``.model`` tokenizer.
 
     Null and empty texts have no tokens. Special strings in a text count as the tokenizer's library
-    counts them by default. Every row is kept, and nothing is shuffled. The file is read here and
-    broadcast. A tokenizer whose tokens may span words gets its texts unsplit.
+    counts them by default. Every row is kept, and nothing is shuffled. The tokenizer is broadcast,
+    so a worker loads it once. One whose tokens may span words gets its texts unsplit.
     """
     file = Path(tokenizer_file)
     if file.suffix not in COUNTERS:
         raise ValueError(f"A tokenizer file must end in one of {list(COUNTERS)}, unlike {file}")
-    load_counter = COUNTERS[file.suffix]
-    model = docs.sparkSession.sparkContext.broadcast(file.read_bytes())
-    count = _count_in_pieces if load_counter(model.value).can_split() else _count
+    loaded = COUNTERS[file.suffix](file.read_bytes())
+    count = _count_in_pieces if loaded.can_split() else _count
+    counter = docs.sparkSession.sparkContext.broadcast(loaded)
 
     @F.arrow_udf("long")
     def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = load_counter(model.value)
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for texts in filter(len, columns):
             batches = balanced_batches(texts, batch_bytes)
-            yield pa.array(np.concatenate([count(counter, batch) for batch in batches]))
+            yield pa.array(np.concatenate([count(counter.value, batch) for batch in batches]))
 
     return docs.withColumn("n_tokens", n_tokens(whole_text()))
 
