@@ -1,9 +1,10 @@
 """Near-duplicate detection with SimHash (Charikar, 2002) and sharded BK-trees.
 
 Fingerprints within r bits agree in at least one of r + 1 bands, so each band deals the distinct
-fingerprints into shards and only fellows of a shard can match. A shard is held by BK-trees of
-bounded size, which are sent to the tasks that probe them. A task reports a spanning forest of its
-matches, never all pairs, and the forests are joined into connected components.
+fingerprints into buckets and only fellows of a bucket can match. A crowded bucket is dealt again by
+bands of its other bits. Buckets are gathered into shards, each held by BK-trees of bounded size,
+which are sent to the tasks that probe them. A task reports a spanning forest of its matches, never
+all pairs, and the forests are joined into connected components.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise, repeat
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from loadloom.llm.bk_tree import BITS, BkTree
 from loadloom.llm.components import connected_components, unite
 from loadloom.llm.documents import CARRIED, carry, document_key, id_of, text_bytes, unpack
 from loadloom.llm.shuffles import broadcast_if_small, salted_lookup, shuffle_partitions, store
+from loadloom.operators.rows import union_all
 
 HASH_SEED = 42
+TREES_PER_BUCKET = 8
 
 _SHINGLES_PER_VOTE = 1 << 15
 _PROBES_PER_SEARCH = 512
@@ -82,13 +85,35 @@ class SimHashDedup:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect a stored table's distinct ``fingerprint`` values."""
-        n_nodes = fingerprints.count() * (self.max_distance + 1)
-        trees = store(self._plant(fingerprints, n_nodes), "bk-trees")
+        members = self.buckets(fingerprints)
+        n_nodes = members.count()
+        trees = store(self._plant(members, n_nodes), "bk-trees")
         probes = trees.selectExpr("shard", "part AS home", "tree.fingerprints AS probes")
         probes = probes.repartition(shuffle_partitions(trees), "shard", "home")
         visits = probes.join(broadcast_if_small(trees, n_nodes * _BYTES_PER_NODE), "shard")
         return visits.where("home <= part").mapInArrow(self._probe, "a long, b long")
 
+    def buckets(self, fingerprints: DataFrame) -> DataFrame:
+        """Rows ``(fingerprint, bucket)`` in which any two linked fingerprints share a bucket.
+
+        A bucket that would fill over ``TREES_PER_BUCKET`` trees is split, as long as bands of its
+        other bits are wide enough to divide it by more than they multiply its rows.
+        """
+        n_bands, n_bits, settled = self.max_distance + 1, BITS, []
+        waiting = fingerprints.selectExpr("fingerprint", "0L AS bucket", "fingerprint AS bits")
+        while True:
+            dealt = waiting.select("fingerprint", F.inline(_bands(n_bands, n_bits // n_bands)))
+            n_bits -= n_bits // n_bands
+            if 2 ** (n_bits // n_bands) <= 2 * n_bands:
+                break
+            is_crowded = F.col("count") > TREES_PER_BUCKET * self.tree_size
+            crowded = store(dealt.groupBy("bucket").count().where(is_crowded), "crowded-buckets")
+            if crowded.isEmpty():
+                break
+            settled.append(dealt.join(crowded, "bucket", "left_anti"))
+            waiting = store(dealt.join(crowded, "bucket", "left_semi"), "crowds")
+        return union_all([*settled, dealt]).select("fingerprint", "bucket")
+
     def _fingerprints(self, docs: DataFrame) -> DataFrame:
         @F.arrow_udf("long")
         def fingerprint(texts: pa.Array) -> pa.Array:
@@ -107,25 +132,16 @@ class SimHashDedup:
         everyone = firsts.join(linked, "fingerprint", "left")
         return everyone.selectExpr("fingerprint", "first", "coalesce(leader, first) AS leader")
 
-    def _plant(self, fingerprints: DataFrame, n_nodes: int) -> DataFrame:
+    def _plant(self, members: DataFrame, n_nodes: int) -> DataFrame:
         """An average shard fills half a tree. A crowded one is split over as many as it needs."""
-        n_shards = max(math.ceil(2 * n_nodes / self.tree_size), shuffle_partitions(fingerprints))
-        shards = [F.pmod(band, F.lit(n_shards)) for band in self._band_hashes()]
-        dealt = fingerprints.select(
-            "fingerprint", F.explode(F.array_distinct(F.array(*shards))).alias("shard")
-        )
+        n_shards = max(math.ceil(2 * n_nodes / self.tree_size), shuffle_partitions(members))
+        dealt = members.select("fingerprint", F.pmod("bucket", F.lit(n_shards)).alias("shard"))
         n_parts = F.ceil(F.count("*") / self.tree_size).alias("n_parts")
         crowded = dealt.groupBy("shard").agg(n_parts).where("n_parts > 1")
         part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_parts", F.lit(1)))
         parts = dealt.join(crowded, "shard", "left").withColumn("part", part)
         return parts.groupBy("shard", "part").applyInArrow(_grow_tree, _TREES)
 
-    def _band_hashes(self) -> Iterator[Column]:
-        n_bands = self.max_distance + 1
-        for low, high in pairwise(band * BITS // n_bands for band in range(n_bands + 1)):
-            band = F.shiftrightunsigned(F.shiftleft("fingerprint", low), BITS - (high - low))
-            yield F.xxhash64(F.lit(low), band)
-
     def _probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for probes, tree in zip(batch["probes"], batch["tree"]):
@@ -133,8 +149,20 @@ class SimHashDedup:
                 yield _spanning_forest(BkTree.from_record(tree.as_py()), probes, self.max_distance)
 
 
+def _bands(n_bands: int, width: int) -> Column:
+    """For each band of a row's ``bits``: a finer ``bucket``, and the ``bits`` without that band."""
+    bands = []
+    for low in range(0, n_bands * width, width):
+        from_band = F.shiftrightunsigned("bits", low)
+        bucket = F.xxhash64("bucket", F.lit(low), F.shiftleft(from_band, BITS - width))
+        above = F.shiftleft(F.shiftrightunsigned(from_band, width), low)
+        below = F.col("bits").bitwiseAND((1 << low) - 1)
+        bands.append(F.struct(bucket.alias("bucket"), above.bitwiseOR(below).alias("bits")))
+    return F.array(*bands)
+
+
 def _grow_tree(members: pa.Table) -> pa.Table:
-    tree = BkTree.of(np.sort(members["fingerprint"].to_numpy().view(np.uint64)))
+    tree = BkTree.of(np.unique(members["fingerprint"].to_numpy().view(np.uint64)))
     return members.select(["shard", "part"])[:1].append_column("tree", [[tree.to_record()]])
 
 

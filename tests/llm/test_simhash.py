@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from loadloom.llm.bk_tree import BkTree
 from loadloom.llm.components import connected_components
 from loadloom.llm.jobs import simhash_components
-from loadloom.llm.simhash import SimHashDedup
+from loadloom.llm.simhash import TREES_PER_BUCKET, SimHashDedup
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import in_order, words_of
 
@@ -76,6 +76,23 @@ def test_tiny_trees_lose_no_link(spark, fingerprints, monkeypatch, radius, broad
     assert groups_of(rows_of(links)) == groups_of(signed[near_pairs(fingerprints, radius)].tolist())
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2])
+def test_a_crowd_of_near_copies_is_split_without_losing_a_link(spark, fingerprints, radius):
+    random = np.random.default_rng(4)
+    unsteady = np.uint64(1) << np.arange(33, 64, 2, dtype=np.uint64)
+    flips = np.bitwise_xor.reduce(unsteady * (random.random((900, len(unsteady))) < 0.5), axis=1)
+    crowd = np.unique(np.append(fingerprints, fingerprints[0] ^ flips))
+    signed, pairs = crowd.view(np.int64), near_pairs(crowd, radius)
+    rows = frame(spark, "fingerprint long", [(value,) for value in signed.tolist()])
+    dedup = SimHashDedup(max_distance=radius, tree_size=16)
+
+    members = dedup.buckets(rows).toPandas()
+    assert members.bucket.value_counts().max() <= TREES_PER_BUCKET * dedup.tree_size
+    buckets_of = members.groupby("fingerprint").bucket.agg(set).to_dict()
+    assert all(buckets_of[a] & buckets_of[b] for a, b in signed[pairs].tolist())
+    assert groups_of(rows_of(dedup.links(rows))) == groups_of(signed[pairs].tolist())
+
+
 def test_a_long_chain_and_a_hub_are_components(spark):
     links = [*[(n, n + 1) for n in range(150)], *[(n, -1) for n in range(200, 300)], (400, 401)]
     labels = connected_components(frame(spark, "a long, b long", links * 2)).toPandas()
