@@ -16,9 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from loadloom.llm.arrow_text import (
     balanced_batches,
@@ -179,10 +180,15 @@ def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 
 def _pre_tokenize(pieces: pa.Array) -> pa.ListArray:
-    """Most pieces are one word in Latin letters, which the pattern would leave whole."""
+    """Most pieces are one word in Latin letters, which the pattern would leave whole.
+
+    The others go to the pattern engine of ``tokenizers``. Its Unicode tables agree with tiktoken's,
+    whereas newer ones would take recently assigned characters for letters.
+    """
     is_word = np.asarray(pc.match_substring_regex(pieces, "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"))
     words = pieces.filter(is_word).cast(pa.binary())
-    others = map(regex.compile(SPLIT_PATTERN).findall, pieces.filter(~is_word).to_pylist())
+    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    others = ([match for match, _ in split(piece)] for piece in pieces.filter(~is_word).to_pylist())
     whole = pa.ListArray.from_arrays(np.arange(len(words) + 1), words)
     return _interleave([pa.array(others, whole.type), whole], is_word)
 

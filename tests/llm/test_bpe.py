@@ -62,6 +62,15 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, docs, ranks):
         assert decoded == (text or "").encode()
 
 
+def test_characters_of_every_script_and_age_split_like_the_library(spark, vocabulary):
+    codes = [*range(0xD800), *range(0xE000, 0x40000, 7)]
+    # The ending stays whole after a letter or digit, and loses its apostrophe to anything else.
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    ids = BytePairCodec(spark, vocabulary).encode(F.col("text"))
+    [(found,)] = rows_of(frame(spark, "text string", [(text,)]).select(ids))
+    assert np.array_equal(found, library_encoder(vocabulary)(text))
+
+
 def test_the_job_digests_packed_ids_and_encodes_once(spark, corpus, corpus_dir, vocabulary, capsys):
     encode, expected = library_encoder(vocabulary), []
     for doc in corpus:
