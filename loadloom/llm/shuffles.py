@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.storage import materialize
 
-SALT_VALUES = 256
+MIN_SALT_VALUES = 256
 MAX_BROADCAST_BYTES = 16 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,7 +39,7 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
 
     A group is salted by its values, so no task sees more of it than one minimum per salt.
     """
-    salted = rows.withColumn("_salt", _salt_of(value))
+    salted = rows.withColumn("_salt", _salt_of(rows, value))
     minima = salted.groupBy(key, "_salt").agg(F.min(value).alias(name))
     minima = minima.withColumn(name, F.min(name).over(Window.partitionBy(key)))
     return salted.join(minima, [key, "_salt"]).drop("_salt")
@@ -50,10 +50,11 @@ def salted_lookup(rows: DataFrame, entries: DataFrame, key: str, salt_by: str) -
 
     An entry is repeated only for the salts that its rows have, so rare keys cost nothing extra.
     """
-    salted = rows.withColumn("_salt", _salt_of(salt_by))
+    salted = rows.withColumn("_salt", _salt_of(rows, salt_by))
     wanted = salted.select(key, "_salt").distinct().join(entries, key)
     return salted.join(wanted, [key, "_salt"]).drop("_salt")
 
 
-def _salt_of(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(SALT_VALUES))
+def _salt_of(rows: DataFrame, column: str) -> Column:
+    """There are enough salts for one key to reach every partition, however large the cluster."""
+    return F.pmod(F.xxhash64(column), F.lit(max(MIN_SALT_VALUES, shuffle_partitions(rows))))
