@@ -4,6 +4,9 @@ Toxic documents go first, then all near copies but one, then passages that repea
 is left is mixed by the curriculum and encoded. Every stage is written as Parquet and read again by
 the next, so the loss of an executor never costs more than part of one stage.
 
+Any stage may also be given raw documents. Each reads whole texts, however long, and gives no rows
+for no rows. Further columns pass through unchanged, nulls included, whatever their names.
+
 Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
@@ -24,17 +27,29 @@ from loadloom.sources.tables import read_table
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity network rejects. Without toxic labels all stay."""
+    """Drop the documents that the toxicity network rejects. Without toxic labels all stay.
+
+    Only the text decides, so repeated rows stay or go together. A null text scores like an empty
+    one, and a score equal to the threshold rejects.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies. Texts without words are one such group."""
+    """Keep one row of each group of near copies: that with the least id, null last.
+
+    Equal ids are ordered by a hash of the text, and one of some repeated rows stays. Texts that are
+    null or have no words are one group.
+    """
     return settings.NEAR_DEDUP.keep_one(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages from the texts and count ``n_chars`` anew. Every row stays."""
+    """Cut passages that occur earlier, by id with null last, and count ``n_chars`` anew.
+
+    Every row stays, with an empty text if it loses all words. A row that loses none is unchanged,
+    even if its text is null. Rows that repeat both id and text are one document and fare alike.
+    """
     cut = settings.PASSAGE_DEDUP.remove_repeats(docs.select("doc_id", "text", carry()))
     is_cut = F.col("n_removed") > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col(CARRIED)["n_chars"])
@@ -45,7 +60,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document, in training order.
 
-    Documents without words are never taken.
+    Texts that are null or have no words are never taken. A null source is a source of its own,
+    repeated rows are separate documents, and a seeded hash orders those with equal positions.
     """
     mixed = settings.CURRICULUM.mix(docs.select("doc_id", "text", "source", carry()))
     return unpack(mixed)
@@ -54,7 +70,8 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids``, of which a null or empty text has none.
 
-    Spark reads files in any order, so ``training_order`` keeps where a row stood in the mix.
+    Spark reads files in any order, so ``training_order`` keeps where a row stood in the mix, and
+    tells repeated rows apart. It replaces a column of that name, as do the ids and ``n_tokens``.
     """
     place = F.struct(
         F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("part"),
