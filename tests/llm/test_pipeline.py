@@ -75,6 +75,36 @@ def test_the_order_of_the_mix_survives_the_encoding(tables):
     assert [doc_id for (doc_id,) in encoded.collect()] == mixed
 
 
+def test_the_cutting_stage_takes_raw_documents(spark, docs, corpus, corpus_dir):
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, corpus_dir)
+    rows = rows_of(cut)
+    assert cut.dtypes == docs.dtypes and {value for row in rows for value in row[5:]} == {"mine"}
+    before, after = Counter(corpus), Counter(Doc(*row[:5]) for row in rows)
+    untouched = [doc for doc in before if before[doc] > 1 or not words_of(doc.text)]
+    assert after.total() == before.total() and all(after[doc] == before[doc] for doc in untouched)
+    first, *later = sorted(doc for doc in corpus if doc.text == prose(42, 80))
+    assert first in after and all(doc._replace(text="", n_chars=0) in after for doc in later)
+
+
+def test_the_mixing_stage_takes_raw_documents(spark, docs, corpus_dir):
+    mixed = corpus_pipeline.mix_by_curriculum(spark, docs, corpus_dir)
+    given, taken = Counter(rows_of(docs)), Counter(rows_of(mixed))
+    assert mixed.dtypes == docs.dtypes
+    assert all(words_of(row[1]) and taken[row] <= 2 * given[row] for row in taken)
+    assert {row[3] for row in taken} == {row[3] for row in given if words_of(row[1])}
+
+
+def test_the_encoding_stage_takes_raw_documents(spark, docs, corpus, corpus_dir):
+    clashing = dict.fromkeys(["training_order", "token_ids", "n_tokens"], F.lit("mine"))
+    encoded = corpus_pipeline.encode_tokens(spark, docs.withColumns(clashing), corpus_dir)
+    rows = encoded.withColumn("decoded", codec(spark).decode(F.col("token_ids"))).collect()
+    assert Counter((row.doc_id, row.decoded.decode()) for row in rows) == Counter(
+        (doc.doc_id, doc.text or "") for doc in corpus
+    )
+    assert all(row.n_tokens == len(row.token_ids) for row in rows)
+    assert len({row.training_order for row in rows}) == len(corpus)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_table(tmp_path, "documents", [], SCHEMA)
     write_table(tmp_path, "labels", [], LABELS)
