@@ -127,8 +127,9 @@ class SimHashDedup:
         """Per distinct fingerprint, the keys of its ``first`` document and of its component's."""
         firsts = store(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")
         labels = connected_components(self.links(firsts)).withColumnRenamed("node", "fingerprint")
-        leaders = firsts.join(labels, "fingerprint").groupBy("label").agg(F.min("first"))
-        linked = labels.join(leaders.toDF("label", "leader"), "label")
+        members = firsts.join(labels, "fingerprint")
+        leaders = members.groupBy("label").agg(F.min("first").alias("leader"))
+        linked = salted_lookup(labels, leaders, "label", salt_by="fingerprint")
         everyone = firsts.join(linked, "fingerprint", "left")
         return everyone.selectExpr("fingerprint", "first", "coalesce(leader, first) AS leader")
 
