@@ -1,27 +1,31 @@
-"""Approximate nearest neighbours by greedy search on one NN-descent graph of all vectors.
+"""Approximate nearest neighbours by greedy search on an NN-descent graph of all vectors.
 
-Every query keeps a beam of the nearest nodes that it has seen. A step joins the beam's unvisited
-nodes with their neighbours in the graph and keeps the nearest again, for all queries at once. A
-query is finished when a step brings nothing new into the front of its beam.
+Every query keeps a beam of the nearest nodes that it has seen. A step measures the neighbours of
+the beam's unvisited nodes and keeps the nearest again. A walk is finished when a step brings
+nothing new into the front of its beam.
+
+The graph comes in shards of bounded size that no edge leaves. Spark brings batches of queries to
+each shard, so a walk runs to its end in one task, and then merges the fronts of each query.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.arrays import array_literal
+from loadloom.llm.graph_shards import Shards
 from loadloom.llm.nn_descent import NnDescent, nearest
-from loadloom.llm.shuffles import broadcast_if_small, store
+from loadloom.llm.shuffles import store
 from loadloom.operators.matrices import to_matrix
-from loadloom.operators.rows import union_all
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +33,14 @@ BEAM_WIDTH = 300
 MIN_RECALL = 0.9
 N_AUDITED_QUERIES = 100
 N_ENTRY_NODES = 256
+QUERIES_PER_TASK = 2048
+
+_FOUND = "query long, node long, score double"
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """Stored tables: the distinct vectors, the ids that have each, and the graph between them.
+    """Stored tables: the distinct vectors with their neighbours, and the ids that have each.
 
     Rows with a null ``vec_id`` take no part, as members or as queries, nor do those whose
     ``embedding`` is null, zero, holds a null or non-finite number, or has not the commonest length.
@@ -43,7 +50,7 @@ class GraphIndex:
     dimension: int
     nodes: DataFrame
     members: DataFrame
-    adjacency: DataFrame
+    shards: Shards
 
     @classmethod
     def build(cls, rows: DataFrame, descent: NnDescent = NnDescent()) -> GraphIndex:
@@ -55,8 +62,9 @@ class GraphIndex:
         nodes = store(vectors.select("node", "vector").distinct(), "nodes")
         members = store(vectors.select("node", "vec_id").distinct(), "members")
         around = descent.neighbourhoods(descent.build(nodes)).groupBy(F.col("centre"))
-        adjacency = around.agg(F.collect_list("node")).toDF("node", "neighbours")
-        return cls(dimension, nodes, members, store(adjacency, "adjacency"))
+        adjacency = around.agg(F.collect_set("node")).toDF("node", "neighbours")
+        linked = store(nodes.join(adjacency, "node", "left"), "graph")
+        return cls(dimension, linked, members, descent.shards(nodes.count()))
 
     def search(
         self,
@@ -80,10 +88,14 @@ class GraphIndex:
         targets = store(asked.select("query", "wanted").distinct(), "query-vectors")
 
         # One more than the count is needed, as a query's own id may be among them.
+        audited = targets.orderBy("query").limit(N_AUDITED_QUERIES)
+        truth = self._ask_shards(audited, _scan, count + 1)
+        n_batches = math.ceil(targets.count() / QUERIES_PER_TASK)
         recalls = [-1.0]
         while True:
-            found = self._walk(targets, beam_width, front=max(count + 1, beam_width // 8))
-            recalls.append(self._recall(targets, found, count + 1))
+            walk = partial(_walk, beam_width=beam_width, n_entries=N_ENTRY_NODES)
+            found = self._ask_shards(targets, walk, max(count + 1, beam_width // 8), n_batches)
+            recalls.append(_recall(truth, found.where(F.col("rank") <= count + 1)))
             logger.info("A beam of %d reached a recall of %.3f", beam_width, recalls[-1])
             if not recalls[-2] < recalls[-1] < min_recall:
                 break
@@ -97,46 +109,21 @@ class GraphIndex:
         best = nearest(scored, "query_id", ["score", "vec_id"], count)
         return best.select("query_id", "rank", "vec_id", "score")
 
-    def _walk(self, targets: DataFrame, beam_width: int, front: int) -> DataFrame:
-        """The final beams. A walk starts at some random nodes and at the query's own, if any."""
-        wanted = broadcast_if_small(targets, 8 * (self.dimension + 2) * targets.count())
+    def _ask_shards(
+        self, targets: DataFrame, find: Callable[..., pa.Table], count: int, n_batches: int = 1
+    ) -> DataFrame:
+        """The ``count`` nearest nodes of each query, among as many that each shard finds."""
+        everywhere = targets.withColumn("shard", self.shards.each)
+        visit = partial(find, count=count)
+        found = self.shards.meet(self.nodes, everywhere, "query", visit, _FOUND, n_batches)
+        return store(nearest(found, "query", ["score", "node"], count), "found")
 
-        def advance(beams: list[DataFrame], candidates: DataFrame) -> DataFrame:
-            pairs = candidates.join(self.nodes, "node").join(wanted, "query")
-            seen = _measure(pairs).withColumn("is_new", F.lit(True))
-            distinct = union_all([seen, *beams]).groupBy("query", "node")
-            best = distinct.agg(F.expr("min(score) AS score"), F.expr("every(is_new) AS is_new"))
-            return store(nearest(best, "query", ["score", "node"], beam_width), "beams")
 
-        starts = F.array_append(_least(self.nodes, "node", N_ENTRY_NODES), F.col("query"))
-        beams, finished = advance([], targets.select("query", F.explode(starts).alias("node"))), []
-        while True:
-            moving = beams.where(F.col("is_new") & (F.col("rank") <= front)).select("query")
-            finished.append(beams.join(moving, "query", "left_anti"))
-            if moving.isEmpty():
-                return store(union_all(finished).where(F.col("rank") <= front), "found")
-            beams = beams.join(moving, "query", "left_semi").drop("rank")
-            visits = beams.where("is_new").join(self.adjacency, "node")
-            candidates = visits.select("query", F.explode("neighbours").alias("node"))
-            beams = advance([beams.withColumn("is_new", F.lit(False))], candidates)
-
-    def _recall(self, targets: DataFrame, found: DataFrame, count: int) -> float:
-        """The share of the audited queries' truly nearest nodes, bar their own, that was found."""
-        audited = _least(targets, "query", N_AUDITED_QUERIES)
-        is_audited = F.array_contains(audited, F.col("query"))
-        best = found.where(is_audited & (F.col("rank") <= count))
-        probes = F.broadcast(targets.where(is_audited))
-        pairs = self.nodes.withColumn("query", F.explode(audited)).join(probes, "query")
-        truth = nearest(_measure(pairs), "query", ["score", "node"], count)
-        hits = best.select("query", "node", F.lit(1).alias("hit"))
-        judged = truth.where("node != query").join(hits, ["query", "node"], "left")
-        return judged.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
-
-
-def _least(rows: DataFrame, hashes: str, count: int) -> Column:
-    """A repeatable random choice from a column of hashes, as a constant array."""
-    drawn = rows.select(hashes).orderBy(hashes).take(count)
-    return array_literal([value for (value,) in drawn], "bigint")
+def _recall(truth: DataFrame, found: DataFrame) -> float:
+    """The share of the audited queries' truly nearest nodes, bar their own, that was found."""
+    hits = found.select("query", "node", F.lit(1).alias("hit"))
+    judged = truth.where("node != query").join(hits, ["query", "node"], "left")
+    return judged.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -149,14 +136,75 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _measure(pairs: DataFrame) -> DataFrame:
-    """Each ``query`` and ``node`` with the distance between their vectors as its ``score``."""
+def _walk(
+    shard: pa.Table, targets: pa.Table, count: int, beam_width: int, n_entries: int
+) -> pa.Table:
+    """The front of each final beam. A walk starts at some random nodes and at the query's own."""
+    nodes, vectors = shard["node"].to_numpy(), _matrix(shard["vector"])
+    links = _links(shard)
 
-    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            gaps = np.subtract(to_matrix(batch["vector"]), to_matrix(batch["wanted"]), dtype=float)
-            scores = pa.array(np.linalg.norm(gaps, axis=1))
-            yield batch.select(["query", "node"]).append_column("score", scores)
-
-    vectors = pairs.select("query", "node", "vector", "wanted")
-    return vectors.mapInArrow(distances, "query long, node long, score double")
+    def front(query: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        beam, scores, is_seen = np.zeros(0, np.intp), np.zeros(0), np.zeros(len(nodes), bool)
+        is_reached = nodes == query
+        is_reached[:n_entries] = True
+        while True:
+            fresh = np.flatnonzero(is_reached & ~is_seen)
+            beam = np.concatenate([beam, fresh])
+            scores = np.concatenate([scores, _distances(vectors.take(fresh, axis=0), wanted)])
+            beam, scores = _least(beam, scores, beam_width)
+            is_new = ~is_seen[beam]
+            if not is_new[:count].any():
+                return beam[:count], scores[:count]
+            is_seen[fresh] = True
+            is_reached[links[beam[is_new]]] = True
+
+    fronts = map(front, targets["query"].to_numpy(), _matrix(targets["wanted"]))
+    return _as_found(shard, targets, fronts)
+
+
+def _scan(shard: pa.Table, targets: pa.Table, count: int) -> pa.Table:
+    """The truly nearest nodes of each query, by brute force."""
+    places, vectors = np.arange(len(shard)), _matrix(shard["vector"])
+    scores = (_distances(vectors, wanted) for wanted in _matrix(targets["wanted"]))
+    return _as_found(shard, targets, (_least(places, own, count) for own in scores))
+
+
+def _links(shard: pa.Table) -> np.ndarray:
+    """The places of each node's neighbours, filled up with its own."""
+    lists = shard["neighbours"].combine_chunks()
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    links = np.arange(len(shard))[:, None].repeat(lengths.max(), axis=1)
+    is_listed = np.arange(links.shape[1]) < lengths[:, None]
+    links[is_listed] = pc.index_in(lists.flatten(), shard["node"]).to_numpy()
+    return links
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return to_matrix(vectors.combine_chunks())
+
+
+def _distances(vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    gaps = vectors.astype(float)
+    gaps -= wanted.astype(float)
+    return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+
+
+def _least(places: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places with the lowest scores, and those scores, in order. Ties go to the first place."""
+    last = min(count, len(scores)) - 1
+    near = np.flatnonzero(scores <= np.partition(scores, last)[last])
+    near = near[np.lexsort((places[near], scores[near]))[:count]]
+    return places[near], scores[near]
+
+
+def _as_found(
+    shard: pa.Table, targets: pa.Table, per_query: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.Table:
+    places, scores = zip(*per_query)
+    return pa.table(
+        {
+            "query": targets["query"].to_numpy().repeat([len(own) for own in places]),
+            "node": shard["node"].take(np.concatenate(places)),
+            "score": np.concatenate(scores),
+        }
+    )

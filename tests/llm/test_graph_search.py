@@ -55,6 +55,19 @@ def test_a_beam_that_misses_too_much_is_widened(spark, caplog, monkeypatch):
     assert measured[0] < 0.85 <= measured[-1] == pytest.approx(true_recall)
 
 
+def test_edges_stay_in_bounded_shards_and_the_search_merges_all_of_them(spark, monkeypatch):
+    monkeypatch.setattr("loadloom.llm.graph_search.QUERIES_PER_TASK", 20)
+    vectors = np.random.default_rng(2).normal(size=(1500, 8)).astype(np.float32)
+    rows = frame(spark, SCHEMA, list(enumerate(vectors.tolist())))
+    index = GraphIndex.build(rows, NnDescent(degree=10, seed_group=100, shard_nodes=500))
+    nodes = index.nodes.select("node", index.shards.of_node, "neighbours").collect()
+    shard_of = {node: shard for node, shard, _ in nodes}
+    assert len(shard_of) == 1500 and np.bincount(list(shard_of.values())).max() < 600
+    assert all(shard_of[other] == shard for _, shard, listed in nodes for other in listed)
+    found = index.search(rows.where("vec_id < 40"), 10, beam_width=30)
+    assert recall(rows_of(found, "query_id", "vec_id"), distances_between(vectors), 10) > 0.97
+
+
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 1.0, 1.0]]
     rows = [
