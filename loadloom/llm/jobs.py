@@ -56,10 +56,21 @@ def winnow_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the curriculum takes of every document, beside its source's target."""
-    plan = settings.CURRICULUM.plan(read_table(spark, data_dir, "documents"), ["doc_id"])
-    taken = F.col("size") * F.size("positions")
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "positions")
+    """Mix all documents into training order, and tell how many words of each it holds and where."""
+    mixture = settings.CURRICULUM.build(read_table(spark, data_dir, "documents"), ["doc_id"])
+    uses = mixture.stream.groupBy("row_key").agg(
+        F.sum("size").alias("taken"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+        F.sort_array(F.collect_list("step")).alias("steps"),
+    )
+    return mixture.documents.join(uses, "row_key", "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("taken").alias("taken"),
+        *[F.coalesce(name, F.array()).alias(name) for name in ("positions", "steps")],
+    )
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadloom.functions.arrays import array_literal
 from loadloom.llm.documents import Columns, carry, unpack, whole_text, words_of
 from loadloom.llm.shuffles import shuffle_partitions, store
 from loadloom.operators.ordering import running_sums, with_position
@@ -36,6 +37,18 @@ def schedules_in_turn(cycle: Sequence[Sequence[float]]) -> Schedules:
     return deal
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """All ``documents``, and the ``stream`` that has a row for each time that one is taken.
+
+    ``step`` counts the stream from 0 in training order. ``row_key`` links the two tables, and tells
+    repeated rows apart.
+    """
+
+    documents: DataFrame
+    stream: DataFrame
+
+
 @dataclass(frozen=True)
 class Curriculum:
     """A mix of ``budget`` times the corpus, in which no source runs over ``max_epochs`` times.
@@ -64,9 +77,17 @@ class Curriculum:
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """The rows that are taken, with ``epoch`` and ``position``, range-sorted by position."""
-        taken = F.posexplode("positions").alias("epoch", "position")
-        draws = self._place(docs, ["*"]).select("*", taken)
-        return unpack(draws.orderBy("position", "ticket"), "epoch", "position")
+        return unpack(_in_training_order(self._place(docs, ["*"])), "epoch", "position")
+
+    def build(self, docs: DataFrame, keep: Columns = ("*",)) -> Mixture:
+        """Store the ``plan`` and the ``mix`` that follows from it, and number the mix's rows."""
+        keyed = self._place(docs, keep).withColumn("row_key", F.monotonically_increasing_id())
+        placed = store(keyed, "plan")
+        stream = _with_steps(_in_training_order(placed))
+        return Mixture(
+            unpack(placed, "row_key", "size", "source_size", "target"),
+            unpack(stream, "row_key", "size", "epoch", "position", "step"),
+        )
 
     def _place(self, docs: DataFrame, keep: Columns) -> DataFrame:
         """A queue is cut into legs by the top bits of its tickets, so no task holds a source."""
@@ -120,6 +141,25 @@ class Curriculum:
         return weighted.select("queue", "source_size", "schedule", "demand", target.alias("target"))
 
 
+def _in_training_order(placed: DataFrame) -> DataFrame:
+    """One row per position, range-sorted, which interleaves the sources."""
+    taken = F.posexplode("positions").alias("epoch", "position")
+    return placed.select("*", taken).orderBy("position", "ticket", "queue")
+
+
+def _with_steps(in_order: DataFrame) -> DataFrame:
+    """Store sorted rows and count them through. Only the size of each range is collected."""
+    marks = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = store(in_order.withColumns(marks), "mix")
+    ranges = sorted(stored.groupBy("range").agg(F.min("serial"), F.count("*")).collect())
+    shifts, n_before = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
+    for number, first_serial, n_rows in ranges:
+        shifts[number] = n_before - first_serial
+        n_before += n_rows
+    shift = array_literal(shifts, "bigint")[F.col("range")]
+    return stored.withColumn("step", F.col("serial") + shift)
+
+
 def _sum_before(order: WindowSpec) -> Column:
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")

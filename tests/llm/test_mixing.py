@@ -48,6 +48,18 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, corpus,
     assert_no_python(result, capsys)
 
 
+def test_the_job_counts_its_words_in_the_sorted_mix(spark, corpus_dir):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    try:
+        rows = mix_sources(spark, corpus_dir).collect()
+    finally:
+        spark.conf.unset(coalescing)
+    steps, positions = zip(*sorted(use for row in rows for use in zip(row.steps, row.positions)))
+    assert steps == tuple(range(len(steps))) and list(positions) == sorted(positions)
+    assert all(row.taken == row.size * len(row.steps) for row in rows)
+
+
 def test_the_training_order_follows_the_integrated_schedules(spark):
     schedules = {
         "fading": [2.0, 0.0],
