@@ -10,7 +10,7 @@ from loadloom.functions.names import unescaped
 from loadloom.functions.parsing import parse_plain_number, parse_span_start
 from loadloom.operators.grids import TimeGrid
 from loadloom.operators.joins import attach
-from loadloom.operators.rows import latest, spread
+from loadloom.operators.rows import latest, rebalance, spread
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import SCHEMAS, ZONE_SERIES
 from loadloom.sources.upserts import Periods, UpsertTable
@@ -79,11 +79,13 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     """Write export lines as CSV files into a new folder, with one subfolder per file name.
 
     Each line keeps its origin and number beside it, so an export of any length can be written
-    and read in pieces by many tasks.
+    and read in pieces by many tasks. A task sorts its lines by name, so the pieces are dealt out
+    anew: one split of a well compressed table can hold gigabytes of text.
     """
     portable = F.regexp_replace("file_name", r"[^A-Za-z0-9 ().-]", "_")
     short = F.regexp_replace(portable, r"\A(.{100}).+(.{20})\z", "$1_$2")
-    pieces = spread(lines, "file_id", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    pieces = lines.withColumn("_piece", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    pieces = rebalance(pieces, "file_id", "_piece").drop("_piece")
     landed = pieces.withColumns({"exported_at": F.unix_micros("exported_at"), "name": short})
     writer = landed.write.options(**_VERBATIM_CSV, maxRecordsPerFile=_LINES_PER_FILE)
     writer.partitionBy("name").csv(folder)

@@ -69,6 +69,20 @@ def test_landing_keeps_every_line_of_every_export_as_it_is(spark, awkward_dir, t
     assert rows_of(landed) == rows_of(lines.where("file_id <= 4"))
 
 
+def test_a_large_split_of_lines_is_landed_by_several_tasks(spark, tmp_path):
+    lines = spark.range(200_000, numPartitions=1).selectExpr(
+        "1L AS file_id",
+        "7L AS zone_id",
+        "'Total Load - Day Ahead.csv' AS file_name",
+        "timestamp_seconds(0) AS exported_at",
+        "int(id) AS line_no",
+        "md5(string(id)) AS line_text",
+    )
+    load_exports.land_lines(lines, str(tmp_path / "landing"))
+    landed = load_exports.read_landed(spark, str(tmp_path / "landing"))
+    assert len(landed.inputFiles()) > 1 and landed.count() == 200_000
+
+
 def test_a_second_load_ingest_leaves_the_same_table(spark, awkward_dir, tmp_path):
     first = rows_of(ingest.load_csv_ingest(spark, awkward_dir, str(tmp_path)))
     assert rows_of(ingest.load_csv_ingest(spark, awkward_dir, str(tmp_path))) == first
