@@ -62,27 +62,42 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> set[int]:
         """Add the winners among ``rows``, and name the periods that they fall in."""
-        touched = self._add_layer(rows, replacing=[])
+        return self.upsert_winners(self.resolve(rows))
+
+    def upsert_winners(self, winners: DataFrame) -> set[int]:
+        """``upsert`` for rows with distinct keys, which saves the shuffle that resolves them."""
+        touched = self._add_layer(winners, replacing=[])
         layers = self.stored.layers()
         due = [name for period in touched for name in self._due_for_compaction(layers[period])]
         if due:
-            self._add_layer(self.stored.read(due), replacing=due)
+            self._add_layer(self.resolve(self.stored.read(due)), replacing=due)
         self.stored.expire(self.retention)
         return touched
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The current rows of some periods, or of all."""
-        return self.resolve(self.versions(periods))
+    def read(
+        self,
+        periods: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows of some periods or of all, with the keys that ``narrow`` keeps.
+
+        A layer holds only winners, so a period with a single one needs no resolving.
+        """
+        layers = self.stored.layers()
+        wanted = set(layers) if periods is None else set(layers) & set(periods)
+        settled = {period for period in wanted if len(layers[period]) == 1}
+        resolved = self.resolve(narrow(self.versions(wanted - settled)))
+        return resolved.unionByName(narrow(self.versions(settled))) if settled else resolved
 
     def versions(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The stored rows before ``resolve``, for a reader that first narrows them to some keys."""
+        """The stored rows of some periods, or of all, before ``resolve``."""
         layers = self.stored.layers()
         wanted = layers if periods is None else periods
         return self.stored.read(name for period in wanted for name in layers.get(period, []))
 
     def _add_layer(self, rows: DataFrame, replacing: Sequence[str]) -> set[int]:
         period = self.periods.of(day_number(rows, self.time))
-        return self.stored.add_layer(self.resolve(rows), period, replacing)
+        return self.stored.add_layer(rows, period, replacing)
 
     def _due_for_compaction(self, layers: Sequence[str]) -> Sequence[str]:
         if len(layers) >= MIN_LAYERS_TO_COMPACT:

@@ -76,9 +76,9 @@ class Batch:
         return self.tagged_rows.where(F.col("_table") == name).select(f"{name}.*")
 
     def revise(self, derived: KeptTable, rows: DataFrame) -> None:
-        """Let these rows replace what earlier batches derived for their keys."""
+        """Let these rows, one per key, replace what earlier batches derived for their keys."""
         revised = rows.withColumn(_REVISED_IN, F.lit(self.number).cast("long"))
-        self.output.open(derived).upsert(revised)
+        self.output.open(derived).upsert_winners(revised)
 
 
 @dataclass(frozen=True)

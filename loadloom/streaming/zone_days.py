@@ -2,43 +2,61 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.time import DAY
+from loadloom.operators.joins import MAX_BROADCAST_BYTES
 from loadloom.sources.upserts import Periods, UpsertTable, day_number
 
+# The days of a zone are joined as bit masks, one for each stretch of 64 days.
+_DAYS_PER_MASK, _BYTES_PER_MASK = 64, 32
+_STRETCH, _BIT = "shiftright(_day, 6)", "shiftleft(1L, int(_day & 63))"
+
 
 @dataclass(frozen=True)
 class ZoneDays:
-    """A table of ``(zone_id, _day)``, with its periods and its range of zones to prune scans by."""
+    """A table of ``(zone_id, _day)``, with its periods and its range of zones to prune scans by.
+
+    ``n_masks`` is a generous estimate of how many bit masks the days fill.
+    """
 
     days: DataFrame
     layout: Periods
     periods: set[int]
     in_zone_range: Column
+    n_masks: int
 
     @classmethod
     def of(cls, rows: DataFrame, time: str, layout: Periods) -> ZoneDays:
         """The UTC days on which each zone has rows. The calendar bounds what is collected."""
         days = rows.select("zone_id", day_number(rows, time).alias("_day"))
         extent = F.collect_set(layout.of(F.col("_day"))), F.min("zone_id"), F.max("zone_id")
-        periods, *zones = days.agg(*extent).first()
-        return cls(days.distinct(), layout, set(periods), F.col("zone_id").between(*zones))
+        masks = F.approx_count_distinct(F.xxhash64("zone_id", F.expr(_STRETCH)))
+        periods, *zones, n_masks = days.agg(*extent, masks).first()
+        return cls(days.distinct(), layout, set(periods), F.col("zone_id").between(*zones), n_masks)
 
     def extended(self, n_days: int) -> ZoneDays:
         """These days and so many after each, or before each if the number is negative."""
         reached = F.explode(F.sequence("_day", F.col("_day") + n_days)).alias("_day")
         days = self.days.select("zone_id", reached).distinct()
-        return replace(self, days=days, periods=self.layout.extended(self.periods, n_days * DAY))
+        periods = self.layout.extended(self.periods, n_days * DAY)
+        n_masks = self.n_masks * (1 + math.ceil(abs(n_days) / _DAYS_PER_MASK))
+        return replace(self, days=days, periods=periods, n_masks=n_masks)
 
     def keep(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows that fall on these days of their zone."""
+        """The rows that fall on these days of their zone; unshuffled while the masks are few."""
+        masks = self.days.groupBy("zone_id", F.expr(_STRETCH).alias("_stretch"))
+        masks = masks.agg(F.bit_or(F.expr(_BIT)).alias("_mask"))
+        if self.n_masks * _BYTES_PER_MASK <= MAX_BROADCAST_BYTES:
+            masks = F.broadcast(masks)
         dated = rows.where(self.in_zone_range).withColumn("_day", day_number(rows, time))
-        return dated.join(self.days, ["zone_id", "_day"], "left_semi").select(rows.columns)
+        masked = dated.withColumn("_stretch", F.expr(_STRETCH)).join(masks, ["zone_id", "_stretch"])
+        return masked.where(f"(_mask & {_BIT}) != 0").select(rows.columns)
 
     def read(self, table: UpsertTable) -> DataFrame:
         """The current rows of a table on these days."""
-        return table.resolve(self.keep(table.versions(self.periods), table.time))
+        return table.read(self.periods, lambda rows: self.keep(rows, table.time))

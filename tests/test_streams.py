@@ -14,8 +14,10 @@ from loadloom.functions.time import DAY, EPOCH, HOUR
 from loadloom.plans import streams_sql
 from loadloom.sources.store import StoredTable
 from loadloom.sources.upserts import Periods
+from loadloom.streaming import zone_days
+from loadloom.streaming.inbox import Batch, KeptTable, Output
 from tests import awkward_tables
-from tests.helpers import arrow_table, assert_same_rows, hour, rows_of, run_sql
+from tests.helpers import arrow_table, assert_same_rows, frame, hour, rows_of, run_sql
 
 ROWS = {
     "load_readings": awkward_tables.readings,
@@ -109,3 +111,24 @@ def test_a_withdrawn_load_takes_back_its_score(spark, tmp_path):
     assert rows_of(catch_up(spark, "errors", tmp_path)) == [(1, PERIOD_START.date(), 1, 0.1, 10.0)]
     deliver(tmp_path, "load_readings", [(2, 1, PERIOD_START, None, hour(1))])
     assert rows_of(catch_up(spark, "errors", tmp_path)) == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_masks_keep_exactly_the_touched_days(spark, monkeypatch, broadcast_bytes):
+    def days(pairs):
+        rows = [(zone, EPOCH + day * DAY) for zone, day in pairs]
+        return frame(spark, "zone_id long, time_utc timestamp", rows)
+
+    monkeypatch.setattr(zone_days, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    touched = zone_days.ZoneDays.of(days([(1, -1), (2, 63)]), "time_utc", Periods(28)).extended(1)
+    every_day = days((zone, day) for zone in (1, 2) for day in range(-130, 130))
+    expected = days([(1, -1), (1, 0), (2, 63), (2, 64)])
+    assert rows_of(touched.keep(every_day, "time_utc")) == rows_of(expected)
+
+
+def test_derived_rows_are_stored_without_being_resolved_again(spark, tmp_path):
+    table = KeptTable("derived", "time_utc", lambda _: pytest.fail("The rows were resolved"))
+    rows = frame(spark, "zone_id long, time_utc timestamp", [(1, hour(0))])
+    output = Output(spark, str(tmp_path), Periods(28))
+    Batch(0, rows, output).revise(table, rows)
+    assert rows_of(output.open(table).versions()) == [(1, hour(0), 0)]
