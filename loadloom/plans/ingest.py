@@ -22,7 +22,7 @@ def weather_ingest(spark: SparkSession, data_dir: str, output: str | None = None
     responses = read_table(spark, data_dir, "weather_responses")
     cities = read_table(spark, data_dir, "cities")
     stored = weather.ingest_weather(responses, cities, output or new_folder(spark, "weather"))
-    return stored.read().select(*weather.WEATHER_COLUMNS)
+    return weather.read_weather(stored)
 
 
 def weather_ingest_resume(

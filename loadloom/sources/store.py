@@ -12,7 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadloom.storage import OwnFolder, folder_size, latest_json, list_names, publish_json
+from loadloom.storage import (
+    OwnFolder,
+    folder_size,
+    latest_json,
+    list_names,
+    listing_per_core,
+    publish_json,
+)
 
 _COMMITS = "_commits"
 _WRITE = "table_write"
@@ -52,16 +59,23 @@ class StoredTable:
             f"{self.folder}/{path}" for name, path in commit["parts"].items() if name in wanted
         ]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).drop(_WRITE, _PART)
+        with listing_per_core(self.spark):
+            return reader.parquet(*paths).drop(_WRITE, _PART)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as read back."""
         self._commit(rows.schema, {"all": self._write_files(rows)})
         return self.read()
 
-    def put_part(self, name: str | int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add one part or replace it, so repeating the call doubles nothing."""
-        location = self._write_files(rows, partition_by)
+    def put_part(self, name: str | int, rows: DataFrame, name_col: str | None = None) -> None:
+        """Add one part or replace it, so repeating the call doubles nothing.
+
+        The part has a subfolder per value of ``name_col``, a column made by ``folder_name``.
+        """
+        if name_col:
+            location = self._own(OwnFolder.write_per_name(rows, self._next_path(), name_col))
+        else:
+            location = self._write_files(rows)
         self._commit(rows.schema, self._locations() | {str(name): location})
 
     def add_layer(self, rows: DataFrame, stack: Column, replacing: Iterable[str] = ()) -> set[int]:
@@ -109,10 +123,14 @@ class StoredTable:
         return [f"{self.folder}/{name}" for name in written if name not in in_use]
 
     def _write_files(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        location = f"{_WRITE}={max(self._write_numbers(), default=0) + 1}"
-        written = OwnFolder.write(rows, f"{self.folder}/{location}", partition_by)
+        return self._own(OwnFolder.write(rows, self._next_path(), partition_by))
+
+    def _next_path(self) -> str:
+        return f"{self.folder}/{_WRITE}={max(self._write_numbers(), default=0) + 1}"
+
+    def _own(self, written: OwnFolder) -> str:
         _OWN_WRITES[self.folder][written.path] = written
-        return location
+        return written.path.rpartition("/")[2]
 
     def _write_numbers(self) -> list[int]:
         return sorted(map(int, _values_of(_WRITE, list_names(self.spark, self.folder))))

@@ -1,4 +1,4 @@
-"""Files that tasks write themselves, in formats that Spark cannot write."""
+"""Files that tasks write themselves, where Spark lacks the format or is slow per file."""
 
 from __future__ import annotations
 
@@ -7,9 +7,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 BUFFER_BYTES = 1 << 20
 
@@ -29,3 +35,25 @@ def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
     with file_system.open_output_stream(draft, None, BUFFER_BYTES) as stream:
         yield stream
     file_system.move(draft, f"{path}/{name}")
+
+
+def write_partitioned(rows: DataFrame, folder: str, by: str) -> None:
+    """Write Parquet files as ``partitionBy`` lays them out. Values must be safe as folder names."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+        coded, others = pc.run_end_encode(batch[by]), batch.drop_columns(by)
+        pieces = (others[start:end] for start, end in pairwise([0, *coded.run_ends.to_pylist()]))
+        return zip(coded.values.to_pylist(), pieces)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05}.parquet"
+        for value, pieces in groupby(chain.from_iterable(map(runs, batches)), itemgetter(0)):
+            _, first = next(pieces)
+            with published(f"{folder}/{by}={value}", name) as stream:
+                with pq.ParquetWriter(stream, first.schema, write_page_checksum=True) as writer:
+                    writer.write_batch(first)
+                    for _, piece in pieces:
+                        writer.write_batch(piece)
+        return iter(())
+
+    rows.sortWithinPartitions(by).mapInArrow(write, "unused int").collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -18,6 +19,8 @@ from loadloom.sources.tables import CITY_SERIES, WEATHER_VARIABLES
 
 WEATHER_COLUMNS = (*CITY_SERIES.columns, *WEATHER_VARIABLES)
 _EPOCH_LIMIT = 2**32
+_FOLDER = "city_folder"
+_TASKS_PER_CORE = 3
 
 
 def defect() -> Column:
@@ -57,11 +60,15 @@ def judge(responses: DataFrame, cities: DataFrame) -> DataFrame:
     return judged.drop("_is_listed")
 
 
-def current_weather(judged: DataFrame) -> DataFrame:
-    """Per city and time, all values from the usable response that was fetched last."""
+def current_weather(judged: DataFrame, *of_city: str) -> DataFrame:
+    """Per city and time, all values from the usable response that was fetched last.
+
+    ``of_city`` names further columns to keep, which must follow from the city.
+    """
     version = ["fetched_at", "response_id"]
-    rows = decode(judged.where(F.col("reason").isNull()), "city", *version)
-    return latest(rows, CITY_SERIES.columns, version).select(*WEATHER_COLUMNS)
+    rows = decode(judged.where(F.col("reason").isNull()), "city", *of_city, *version)
+    # With the time first, sorting compares numbers and seldom has to look at the names.
+    return latest(rows, ["time_utc", "city", *of_city], version).select(*WEATHER_COLUMNS, *of_city)
 
 
 def ingest_weather(responses: DataFrame, cities: DataFrame, output: str) -> StoredTable:
@@ -77,21 +84,27 @@ def ingest_weather(responses: DataFrame, cities: DataFrame, output: str) -> Stor
     rejected = judged.where(F.col("reason").isNotNull()).drop("city")
     StoredTable(spark, f"{output}/quarantine").write(rejected.dropDuplicates(["response_id"]))
 
+    judged = judged.withColumn(_FOLDER, folder_name(F.col("city")))
     if weather.exists():
-        finished = weather.read().select("city", F.lit(True).alias("_is_finished")).distinct()
-        judged = attach(judged, finished, ["city"], "left").where(F.col("_is_finished").isNull())
-    rows = current_weather(judged).withColumns(
-        {"city_folder": folder_name(F.col("city")), "_year": F.year(utc_date(F.col("time_utc")))}
-    )
-    by_city_and_year = rebalance(rows, "city_folder", "_year").drop("_year")
-    weather.put_part(len(weather.parts()) + 1, by_city_and_year, ["city_folder"])
+        finished = weather.read().select(_FOLDER, F.lit(True).alias("_is_finished")).distinct()
+        judged = attach(judged, finished, [_FOLDER], "left").where(F.col("_is_finished").isNull())
+    rows = current_weather(judged, _FOLDER).withColumn("_year", F.year(utc_date(F.col("time_utc"))))
+    by_city_and_year = rebalance(rows, _FOLDER, "_year").drop("_year")
+    weather.put_part(len(weather.parts()) + 1, by_city_and_year, _FOLDER)
     return weather
 
 
+def read_weather(weather: StoredTable, runs: Iterable[str] | None = None) -> DataFrame:
+    """The stored rows. Spark would start a task for every few cities, however small their files."""
+    n_tasks = _TASKS_PER_CORE * weather.spark.sparkContext.defaultParallelism
+    return weather.read(runs).select(*WEATHER_COLUMNS).coalesce(n_tasks)
+
+
 def summarize_runs(weather: StoredTable) -> DataFrame:
     """Per stored city, the run that wrote it and the extent of its rows."""
     runs = [
-        weather.read([run]).withColumn("written_in_run", F.lit(int(run))) for run in weather.parts()
+        read_weather(weather, [run]).withColumn("written_in_run", F.lit(int(run)))
+        for run in weather.parts()
     ]
     return (
         union_all(runs)

@@ -18,7 +18,8 @@ from loadloom.sources.holidays import french_holidays, with_holiday_flag
 from loadloom.sources.store import StoredTable
 from loadloom.sources.tables import WEATHER_VARIABLES, read_table
 from tests.awkward_tables import export_line, response
-from tests.helpers import frame, hour, rows_of
+from tests.helpers import frame, hour, rows_of, write_table
+from tests.test_scale import events_during
 
 
 def test_downloaded_files_become_a_filled_series(spark, tmp_path):
@@ -177,3 +178,18 @@ def test_holidays_go_by_the_local_date_and_never_double_a_row(spark):
     day = wall_clock(F.col("time"), "Europe/Paris").cast("date")
     flags = rows_of(with_holiday_flag(times, day, holidays, "is_holiday"))
     assert flags == list(zip(instants, [True, True, False, True]))
+
+
+def test_many_cities_get_a_folder_each_but_not_a_task_each(spark, tmp_path):
+    names, found = [f"city {number}/é" for number in range(150)], []
+    responses = [response(number, name, 1, 0, [1.0, 2.0]) for number, name in enumerate(names)]
+    write_table(tmp_path, "cities", [(name, None, None) for name in names])
+    write_table(tmp_path, "weather_responses", responses)
+
+    def run():
+        stored = ingest.weather_ingest(spark, str(tmp_path), f"file:{tmp_path}/out put")
+        found.extend(rows_of(stored, "city", "cloud_cover"))
+
+    assert sum(event["Event"] == "SparkListenerTaskEnd" for event in events_during(spark, run)) < 75
+    assert found == sorted((name, value) for name in names for value in (1.0, 2.0))
+    assert len(list(tmp_path.glob("out put/weather/*/city_folder=*"))) == len(names)
