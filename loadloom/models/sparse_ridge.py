@@ -4,7 +4,8 @@ One pass sums the non-zero entries of the normal equations. The weights of the n
 most frequent categories, a head of fixed size, are nearly collinear and cause almost all of the
 ill-conditioning, so they are eliminated exactly. The equations that remain for the long tail are
 well conditioned, and conjugate gradients solve them in a few dozen steps at any size. The tail's
-vectors and the fitted weights are tables throughout.
+vectors and the fitted weights are tables throughout. While the weights are few enough to
+broadcast, ``packed_ridge`` takes the same steps without a join in each.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ from pyspark.sql import functions as F
 from loadloom.encoders.numbers import FEATURES
 from loadloom.functions.arrays import array_literal
 from loadloom.functions.names import column
+from loadloom.models.packed_ridge import MAX_STEPS, TOLERANCE, solve_packed
 from loadloom.models.ridge import dot
 from loadloom.operators.joins import MAX_BROADCAST_BYTES, attach
 from loadloom.stages import FittedStage, NoTrainingRows, Stage
 from loadloom.storage import materialize
 
 HEAD_WEIGHTS = 1024
-_TOLERANCE = 1e-9
-_MAX_STEPS = 1000
 _BYTES_PER_WEIGHT = 32
 
 
@@ -88,6 +88,20 @@ class SparseRidge(Stage):
 
     def _fit(self, rows: DataFrame) -> SparseRidgeModel:
         size = 1 + self.n_numbers + sum(self.widths.values())
+        is_small = size * _BYTES_PER_WEIGHT <= MAX_BROADCAST_BYTES
+        weights = self._solve_packed(rows, size) if is_small else self._solve_joined(rows, size)
+        return SparseRidgeModel(self.n_numbers, self.widths, materialize(weights, "weights"))
+
+    def _solve_packed(self, rows: DataFrame, size: int) -> DataFrame:
+        row, n_dense = _nonzeros(self.n_numbers, self.widths), 1 + self.n_numbers
+        encoded = rows.select(
+            F.zeroifnull(column(self.label).cast("double")).alias("labels"),
+            F.slice(row["_values"], 1, n_dense).alias("numbers"),
+            F.slice(row["_slots"], n_dense + 1, len(self.widths)).cast("array<int>").alias("slots"),
+        )
+        return solve_packed(encoded, size, self.alpha, self.head_weights)
+
+    def _solve_joined(self, rows: DataFrame, size: int) -> DataFrame:
         entries = materialize(self._upper_entries(rows, size), "normal-equations")
         if entries.isEmpty():
             raise NoTrainingRows("Ridge regression needs at least one row")
@@ -99,8 +113,7 @@ class SparseRidge(Stage):
         links = entries.where(f"column NOT IN (row, {size})").selectExpr(
             "stack(2, row, column, column, row) AS (slot, other)", "value"
         )
-        weights = _solve(slots.withColumnRenamed("row", "slot"), links, self.head_weights)
-        return SparseRidgeModel(self.n_numbers, self.widths, materialize(weights, "weights"))
+        return _solve(slots.withColumnRenamed("row", "slot"), links, self.head_weights)
 
     def _upper_entries(self, rows: DataFrame, size: int) -> DataFrame:
         """Sums of products of a row's few non-zero features, with the label as column ``size``."""
@@ -167,7 +180,7 @@ def _descend(
     correction = head_direction = np.zeros(len(inverse))
     eased = F.col("residual") / F.col("diagonal")
     goal, previous, length = None, np.inf, 1.0
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         sent = links.join(tail.select("slot", eased.alias("eased")), "slot")
         products = sent.groupBy(F.col("other").alias("slot"), F.col("other_place").alias("place"))
         products = products.agg(F.sum(F.col("value") * F.col("eased")).alias("product"))
@@ -177,7 +190,7 @@ def _descend(
             F.sum((F.col("residual") + F.col("product")) * eased),
             F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "product"))),
         ).first()
-        goal = _TOLERANCE**2 * progress if goal is None else goal
+        goal = TOLERANCE**2 * progress if goal is None else goal
         if progress <= goal:
             return tail.select("slot", "weight"), correction
 
@@ -198,4 +211,4 @@ def _descend(
                 "residual": F.col("residual") - float(length) * F.col("image"),
             }
         )
-    raise ArithmeticError(f"Ridge regression did not converge in {_MAX_STEPS} steps")
+    raise ArithmeticError(f"Ridge regression did not converge in {MAX_STEPS} steps")

@@ -13,6 +13,7 @@ from loadloom.models.sparse_ridge import SparseRidge
 from loadloom.plans import linear_forecasts, tabular
 from loadloom.plans.series_sql import HOURLY_GAP_FILL
 from tests.helpers import frame, rows_of, run_sql
+from tests.test_scale import events_during
 
 LAGS = [0, 1, 2, 3, 24, 168]
 HOLDOUT = STUDY.holdout()
@@ -154,3 +155,18 @@ def test_the_automatic_salary_model_generalises(spark, medium_dir):
     assert np.isfinite(scored.predicted_salary).all()
     assert scored.salary.isna().equals(scored.split_name == "new")
     assert r2(test.salary, test.predicted_salary) > 0.75
+
+
+@pytest.mark.parametrize(
+    ("head", "widths"), [(2, {}), (2, {"a": 3, "b": 9}), (7, {"a": 3, "b": 9})]
+)
+def test_a_model_that_can_be_broadcast_is_exact_without_any_shuffle(spark, head, widths):
+    rows = [(n, [n / 90, None], n % 3 or None, n % 8, float(n % 7)) for n in range(60)]
+    table, models = frame(spark, "n int, features array<double>, a int, b int, y double", rows), []
+    stage = SparseRidge("y", 2, widths, head_weights=head)
+    events = events_during(spark, lambda: models.append(stage.fit(table)))
+    assert not any(event.get("Task Type") == "ShuffleMapTask" for event in events)
+    n = np.arange(60)
+    x = np.c_[n / 90, np.eye(3)[n % 3, 1:], np.eye(8)[n % 8]] if widths else np.c_[n / 90]
+    found = [value for _, value in rows_of(models[0].transform(table), "n", "prediction")]
+    np.testing.assert_allclose(found, ridge(x, n % 7, alpha=1)(x), rtol=1e-8)
