@@ -10,6 +10,7 @@ from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.storage import (
@@ -62,6 +63,14 @@ class StoredTable:
         with listing_per_core(self.spark):
             return reader.parquet(*paths).drop(_WRITE, _PART)
 
+    def subfolders(self, name_col: str) -> DataFrame:
+        """The names for which ``put_part`` has committed a subfolder. No file is opened."""
+        paths = [f"{self.folder}/{path}" for path in self._locations().values()]
+        with listing_per_core(self.spark):
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        name = F.regexp_extract("path", f"/{name_col}=([^/]+)/[^/]+$", 1).alias(name_col)
+        return files.select(name).coalesce(self.spark.sparkContext.defaultParallelism).distinct()
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as read back."""
         self._commit(rows.schema, {"all": self._write_files(rows)})

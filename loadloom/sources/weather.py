@@ -86,7 +86,7 @@ def ingest_weather(responses: DataFrame, cities: DataFrame, output: str) -> Stor
 
     judged = judged.withColumn(_FOLDER, folder_name(F.col("city")))
     if weather.exists():
-        finished = weather.read().select(_FOLDER, F.lit(True).alias("_is_finished")).distinct()
+        finished = weather.subfolders(_FOLDER).withColumn("_is_finished", F.lit(True))
         judged = attach(judged, finished, [_FOLDER], "left").where(F.col("_is_finished").isNull())
     rows = current_weather(judged, _FOLDER).withColumn("_year", F.year(utc_date(F.col("time_utc"))))
     by_city_and_year = rebalance(rows, _FOLDER, "_year").drop("_year")
